@@ -12,7 +12,8 @@ def _moment(value: str, pivot: str, power: int) -> str:
 
 def weighted_mean(value: str, pivot: str) -> str:
     """Aggregate: the mean."""
-    return f"IF(min({value}) = max({value}), min({value}), min({pivot}) + {_moment(value, pivot, 1)})"
+    mean = f"min({pivot}) + {_moment(value, pivot, 1)}"
+    return f"IF(min({value}) = max({value}), min({value}), {mean})"
 
 
 def weighted_deviation(value: str, pivot: str) -> str:

@@ -110,20 +110,27 @@ LIFECYCLE_STAGE = DecisionTable(
     },
 )
 
-# Personas, and the channels that reach them in order of preference.
+# Marketing personas.
 PERSONA = DecisionTable(
-    ["marketing_persona", "preferred_channels"],
+    ["marketing_persona"],
     {
-        "{price} > 100 AND {quantity} <= 5": [
-            "Quality Seeker",
-            ["Email", "Direct Mail", "Personal Consultation"],
-        ],
-        "{price} <= 25 AND {quantity} > 20": [
-            "Value Hunter",
-            ["SMS", "App Notifications", "Social Media"],
+        "{price} > 100 AND {quantity} <= 5": ["Quality Seeker"],
+        "{price} <= 25 AND {quantity} > 20": ["Value Hunter"],
+        "{purchase_value} > 500": ["High Spender"],
+        OTHERWISE: ["Average Consumer"],
+    },
+)
+
+# The channels that reach each persona, in order of preference.
+PERSONA_CHANNELS = DecisionTable(
+    ["preferred_channels"],
+    {
+        "{marketing_persona} = 'Quality Seeker'": [
+            ["Email", "Direct Mail", "Personal Consultation"]
         ],
-        "{purchase_value} > 500": ["High Spender", ["VIP Events", "Personal Account Manager"]],
-        OTHERWISE: ["Average Consumer", ["Email", "Website", "Social Media"]],
+        "{marketing_persona} = 'Value Hunter'": [["SMS", "App Notifications", "Social Media"]],
+        "{marketing_persona} = 'High Spender'": [["VIP Events", "Personal Account Manager"]],
+        OTHERWISE: [["Email", "Website", "Social Media"]],
     },
 )
 

@@ -36,8 +36,10 @@ def parse_number(text: str, allow_infinity: bool = False) -> str:
     A plain cast is too generous: it reads '1d', '0x1p3' and 'NaN' as numbers.
     """
     digits = f"(?:{_DECIMAL}|Infinity)" if allow_infinity else _DECIMAL
-    pattern = literal(rf"\A{_SPACE}([+-]?{digits}){_SPACE}\z")
-    return f"try_cast(nullif(regexp_extract({text}, {pattern}, 1), '') AS double)"
+    bare, padded = (literal(rf"\A{space}([+-]?{digits}){space}\z") for space in ("", _SPACE))
+    return f"""double(CASE
+        WHEN {text} RLIKE {bare} THEN {text}
+        WHEN {text} RLIKE {padded} THEN regexp_extract({text}, {padded}, 1) END)"""
 
 
 def plain_decimal(number: str, keep_point: bool = False) -> str:

@@ -124,10 +124,10 @@ def features_of_lines(lines: DataFrame, data_set: str) -> DataFrame:
     keep = [name for name in lines.columns if name != "line"]
     parsed, naming, chosen = {"_data_set": data_set}, {}, {}
     for feature, keys in _JSON_KEYS.items():
-        preferred, other = (parse_number(f"_keys['{key}']", allow_infinity=True) for key in keys)
+        preferred, other = (_json_number(f"_keys['{key}']") for key in keys)
         parsed[f"has_{feature}"] = f"array_contains(map_keys(_keys), '{keys[0]}')"
-        parsed[f"preferred_{feature}"] = or_zero(preferred)
-        parsed[f"other_{feature}"] = or_zero(other)
+        parsed[f"preferred_{feature}"] = preferred
+        parsed[f"other_{feature}"] = other
         naming[f"prefers_{feature}"] = f"any(has_{feature})"
         chosen[feature] = f"IF(prefers_{feature}, preferred_{feature}, other_{feature})"
     objects = with_json_object(lines, "line", "map<string, string>", "_keys")
@@ -136,6 +136,13 @@ def features_of_lines(lines: DataFrame, data_set: str) -> DataFrame:
     return lookup(numbers, namings, ["_data_set"]).select(*keep, *columns(**chosen))
 
 
+def _json_number(text: str) -> str:
+    # Read as text, a JSON number that is too large for a double comes out as a quoted word.
+    overflowed = f"""{text} IN ('"Infinity"', '"-Infinity"')"""
+    number = parse_number(text, allow_infinity=True)
+    return or_zero(f"""IF({overflowed}, double(btrim({text}, '"')), {number})""")
+
+
 def distinct_points(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``quantity`` and ``price`` of a group once, with its ``weight`` in rows; stored."""
     return materialize(features.groupBy(*by, *FEATURES).agg(*columns(weight="count(*)")))
@@ -201,7 +208,8 @@ def prepare_groups(points: DataFrame, key: str) -> DataFrame:
     ``price_stats``, the feature's two fences, ``mean_value`` and ``scale_value``.
     """
     by_feature = [key, "feature"]
-    quartiles = exact_quantiles(feature_values(points, [key]), by_feature, QUARTILES, points.count())
+    values = feature_values(points, [key])
+    quartiles = exact_quantiles(values, by_feature, QUARTILES, points.count())
     bounds = {
         f"{feature}_{name}": f"max(IF(feature = '{feature}', {sql}, NULL))"
         for feature in FEATURES

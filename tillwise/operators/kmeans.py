@@ -23,12 +23,15 @@ from tillwise.operators.joins import join_by_size, size_in_bytes
 from tillwise.session import materialize
 from tillwise.tasks.seeding import propose_centers
 
-# A point's place along one axis of the summary: 193 cells, the finest where most points lie.
-_CELL = "int(rint(16 * asinh(least(greatest({z}, -200), 200))))"
+# A point's place along one axis of the summary: 513 cells, the finest where most points lie.
+_CELL = "int(rint(64 * least(greatest(asinh({z}), -4), 4)))"
 
 # Points nearer to their centre than this, squared, are not worth a cluster of their own.
 _SAME_POINT = 1e-18
 
+# In very tight clusters even a tiny move matters, unless it gains under this share of inertia.
+_NEGLIGIBLE_GAIN = 1e-3
+
 _FIT = ("subset", "cluster_count", "first_start")
 _PROPOSALS = """subset string, cluster_count int, first_start int, starts array<int>,
     centers array<array<double>>"""
@@ -92,7 +95,8 @@ def fit_starts(
     """
     cluster_counts = list(cluster_counts or [settings.clusters])
     lacks_cluster = f"size(centers) < cluster_count AND remoteness > {literal(_SAME_POINT)}"
-    is_settled = f"shift <= {literal(settings.tolerance)} AND NOT ({lacks_cluster})"
+    is_settled = f"""shift <= {literal(settings.tolerance)} AND NOT ({lacks_cluster})
+        AND (gain <= {literal(_NEGLIGIBLE_GAIN)} * inertia OR shift <= {literal(_SAME_POINT)})"""
     next_centers = f"IF({lacks_cluster}, array_append(means, remotest), means)"
 
     pending = materialize(_propose(points, settings, cluster_counts))
@@ -171,10 +175,13 @@ def _iterate(paired: DataFrame, most_centers: int) -> DataFrame:
             )
         )
     )
+    shift = "(pow(mean[0] - center[0], 2) + pow(mean[1] - center[1], 2))"
     fits = clusters.groupBy(*_FIT, "starts").agg(
         *columns(
             clusters="sort_array(collect_list(struct(slot, center, mean, members, inertia)))",
-            shift="sum(pow(mean[0] - center[0], 2) + pow(mean[1] - center[1], 2))",
+            inertia="sum(inertia)",
+            shift=f"sum({shift})",
+            gain=f"sum(members * {shift})",
             remotest="max_by(remotest, remoteness)",
             remoteness="max(remoteness)",
         )

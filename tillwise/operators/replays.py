@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.sql import columns, with_columns, with_costly_columns
-from tillwise.operators.joins import lookup
-from tillwise.operators.records import FINGERPRINT, IS_BLANK
+from tillwise.functions.sql import columns, with_columns
+from tillwise.operators import joins
+from tillwise.operators.records import FIELD_NAMES, IS_BLANK
+from tillwise.session import materialize
 
 
 def mark_replays(lines: DataFrame) -> DataFrame:
@@ -13,25 +14,38 @@ def mark_replays(lines: DataFrame) -> DataFrame:
     Of the lines with equal fields, those of the earliest batch are real and all later ones are
     replays. Blank lines are never copies of each other.
 
-    Copies are counted before any shuffle, so a record may repeat any number of times, and only
-    the records that do have replays are joined back.
+    Hashes first clear the great majority of lines, which landed in one batch only. Just the rest
+    are compared field by field. Both steps count copies before they shuffle them, so one record
+    may repeat any number of times.
     """
-    marked = with_costly_columns(lines, fingerprint=FINGERPRINT)
-    replayed = (
-        marked.where(f"NOT {IS_BLANK}")
-        .groupBy("fingerprint", "processed_time")
+    screened = _with_suspicion(lines)
+    suspects = materialize(screened.where("is_suspect"))
+    records = (
+        suspects.groupBy(*FIELD_NAMES, "processed_time")
         .agg(*columns(copies="count(*)"))
-        .groupBy("fingerprint")
+        .groupBy(*FIELD_NAMES)
         .agg(
             *columns(
                 first_landed="min(processed_time)",
                 replay_count="sum(copies) - min_by(copies, processed_time)",
             )
         )
-        .where("replay_count > 0")
     )
-    return with_columns(
-        lookup(marked, replayed, ["fingerprint"], "left"),
-        is_replay="coalesce(processed_time > first_landed, false)",
-        replay_count="coalesce(replay_count, 0)",
-    ).drop("fingerprint", "first_landed")
+    names = [f"`{name}`" for name in lines.columns]
+    judged = joins.lookup(suspects, records, FIELD_NAMES).selectExpr(
+        *names, "processed_time > first_landed AS is_replay", "replay_count"
+    )
+    return judged.union(screened.where("is_suspect IS NULL").selectExpr(*names, "false", "0L"))
+
+
+def _with_suspicion(lines: DataFrame) -> DataFrame:
+    hashed = with_columns(lines, digest=f"IF({IS_BLANK}, NULL, xxhash64({', '.join(FIELD_NAMES)}))")
+    recurring = materialize(
+        hashed.groupBy("digest")
+        .agg(*columns(is_suspect="count(digest) > 0 AND min(processed_time) < max(processed_time)"))
+        .where("is_suspect")
+    )
+    size = joins.size_in_bytes(recurring)
+    screened = joins.join_by_size(hashed, recurring, ["digest"], size, "left")
+    # The result is read twice, which is cheap only if the join has not shuffled the lines.
+    return screened if size <= joins.BROADCAST_BYTES else materialize(screened)

@@ -62,7 +62,7 @@ def with_offer(rows: DataFrame) -> DataFrame:
 
 def with_persona(rows: DataFrame) -> DataFrame:
     """Purchases with their persona, its channels and the campaign style. Needs no model."""
-    return decide(rows, rules.PERSONA, rules.CAMPAIGN_STYLE)
+    return decide(decide(rows, rules.PERSONA), rules.PERSONA_CHANNELS, rules.CAMPAIGN_STYLE)
 
 
 def with_recommendation(rows: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def _cell(field: Field) -> str:
     index = f"int(array_position(headers, {literal(field.header)})) - 1"
     number = f"get(numbers, {index})"
     if field.name == "invoice_date":
-        return from_date_serial(number)
+        return from_date_serial(f"({number} + epoch_shift)")
     if field.name in ("quantity", "unit_price", "customer_id"):
         return number
     return f"coalesce(nullif(get(texts, {index}), {_NOT_AVAILABLE}), {plain_decimal(number)})"

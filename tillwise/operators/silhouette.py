@@ -72,7 +72,8 @@ def silhouettes(
     firsts = np.cumsum([0, *(len(clustering.centers) for clustering in clusterings)]).tolist()
     spans = [slice(first, following) for first, following in zip(firsts, firsts[1:])]
     labels = (
-        f"IF(subset = {literal(c.subset)}, {first} + {nearest_index(squared_distances(c.centers))}, -1)"
+        f"""IF(subset = {literal(c.subset)},
+            {first} + {nearest_index(squared_distances(c.centers))}, -1)"""
         for c, first in zip(clusterings, firsts)
     )
     cos, sin = literal(math.cos(_ANGLE)), literal(math.sin(_ANGLE))
@@ -167,4 +168,5 @@ def _score(parcels: DataFrame, strip_count: int, spans: list[slice], order: int)
         return pa.table({"members": [members], "sums": [np.concatenate(sums)]})
 
     by_strip = with_columns(parcels, strip="int(strip)").repartitionById(strip_count, "strip")
-    return by_strip.groupBy("strip").applyInArrow(score, "members array<bigint>, sums array<double>")
+    schema = "members array<bigint>, sums array<double>"
+    return by_strip.groupBy("strip").applyInArrow(score, schema)

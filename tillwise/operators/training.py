@@ -76,7 +76,7 @@ def fit_groups(
     """
     points = distinct_points(features, [key])
     trainable = [f"inlier_count >= {MIN_TRAINING_ROWS}"]
-    trainable += [is_finite(f"{name}_stats.mean_value * {name}_stats.scale_value") for name in FEATURES]
+    trainable += [is_finite(f"{n}_stats.mean_value * {n}_stats.scale_value") for n in FEATURES]
     groups = materialize(prepare_groups(points, key).where(" AND ".join(trainable)))
     groups_bytes = size_in_bytes(groups)
 

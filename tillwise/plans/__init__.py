@@ -4,3 +4,8 @@ Queries that exercise a job let it write under the cluster's shared folder, and
 read back. Where plain SQL can state a query's result, it stands beside the query as a constant in
 DuckDB's dialect. The library never runs that SQL; the tests compare the query with it.
 """
+
+from datetime import datetime, timezone
+
+# Where the queries that compare an earlier part of the history with the whole make their cut.
+MID_YEAR = datetime(2024, 7, 1, tzinfo=timezone.utc)

@@ -1,9 +1,12 @@
 """Queries that sum up the scored history for sales, marketing and retention."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.bundle import Bundle
 from tillwise.jobs.audiences import write_audiences
+from tillwise.plans import MID_YEAR
 from tillwise.plans import shared_sql as sql
 from tillwise.reports import clusters, customers, marketing, sales
 from tillwise.session import scratch_folder
@@ -26,6 +29,16 @@ SELECT customer_type, purchase_pattern, count(*) AS line_count, sum(quantity)::B
 FROM labelled GROUP BY ALL"""
 
 
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much trade each outcome of each scoring rule gets, to judge the fixed thresholds."""
+    return sales.rule_coverage(*_lines_and_bundle(spark, data_dir))
+
+
+RULE_COVERAGE_SQL = f"""WITH {sql.SCORED_LINES}
+SELECT rule, outcome, count(*) AS line_count, {sql.REVENUE} AS revenue
+FROM scored UNPIVOT (outcome FOR rule IN ({", ".join(sales.LABELS)})) GROUP BY ALL"""
+
+
 def invoice_spend_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend rules applied to whole invoices, showing where single lines understate a basket."""
     return sales.invoice_spend_tiers(LANDED_LINES.load(spark, data_dir))
@@ -127,6 +140,28 @@ SELECT customer_id, country,
 FROM latest JOIN spend USING (customer_id) WHERE churn_risk = 'High'"""
 
 
+def retention_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = MID_YEAR
+) -> DataFrame:
+    """Whether the customers known at ``cutoff`` came back as often as the rules assumed."""
+    return customers.retention_backtest(*_lines_and_bundle(spark, data_dir), cutoff)
+
+
+RETENTION_BACKTEST_SQL = f"""WITH {sql.SCORED_LINES},
+latest AS (
+    SELECT * FROM scored WHERE customer_id != '' AND processed_time < TIMESTAMPTZ '{MID_YEAR}'
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY processed_time DESC, line_id DESC) = 1),
+since AS (
+    SELECT customer_id, max(sign(v)) = 1 AS came_back, {sql.REVENUE} AS spend
+    FROM scored WHERE processed_time >= TIMESTAMPTZ '{MID_YEAR}' GROUP BY ALL)
+SELECT customer_cluster, churn_risk, count(*) AS customer_count, favg(r) AS assumed_retention,
+    avg(if(came_back, 1, 0)) AS observed_retention,
+    favg(if(came_back, 1 - r, r) ** 2) AS brier_score,
+    coalesce(sum(printf('%.2f', spend)::DECIMAL(38, 2)), 0)::DOUBLE AS later_revenue
+FROM latest LEFT JOIN since USING (customer_id) GROUP BY ALL"""
+
+
 def lifecycle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between lifecycle stages from one active month to the next."""
     return customers.lifecycle_transitions(LANDED_LINES.load(spark, data_dir))

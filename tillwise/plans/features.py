@@ -41,7 +41,8 @@ FROM stages"""
 
 def coerce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and price of every line of the landed files, under either naming, as numbers."""
-    return features.features_of_lines(archived_lines(BATCH_FILES.load(spark, data_dir)), DATA_SET)
+    files = BATCH_FILES.load(spark, data_dir, spread=True)
+    return features.features_of_lines(archived_lines(files), DATA_SET)
 
 
 _NUMBER = rf"'\s*({sql.DECIMAL_PATTERN}|[+-]?Infinity)\s*'"

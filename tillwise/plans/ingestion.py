@@ -22,18 +22,20 @@ from tillwise.sources.workbooks import sheet_cells
 
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks whose headers would silently turn into defaults, and the rows each would lose."""
-    return sheets.header_audit(sheet_cells(WORKBOOKS.load(spark, data_dir), tolerate_damage=True))
+    workbooks = WORKBOOKS.load(spark, data_dir, spread=True)
+    return sheets.header_audit(sheet_cells(workbooks, tolerate_damage=True))
 
 
 def normalize_aliased_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all workbooks, accepting the common other spellings of their headers."""
-    return sheets.sheet_records(sheet_cells(WORKBOOKS.load(spark, data_dir)), sheets.COMMON_ALIASES)
+    workbooks = WORKBOOKS.load(spark, data_dir, spread=True)
+    return sheets.sheet_records(sheet_cells(workbooks), sheets.COMMON_ALIASES)
 
 
 def publish_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exported invoice lines to a fresh topic, and decode what arrived there."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    publish.publish_table(INVOICE_LINES.load(spark, data_dir), topic)
+    publish.publish_table(INVOICE_LINES.load(spark, data_dir, spread=True), topic)
     return decode_messages(topic.read(spark)).select(*FIELD_NAMES)
 
 
@@ -70,7 +72,7 @@ FROM invoice_lines GROUP BY 1"""
 def message_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count topic messages by how well they fit the record, keeping the bad ones for repair."""
     output = scratch_folder(spark, "message-audit")
-    table = upkeep.quarantine_messages(TOPIC_MESSAGES.load(spark, data_dir), output)
+    table = upkeep.quarantine_messages(TOPIC_MESSAGES.load(spark, data_dir, spread=True), output)
     return traffic.message_quality(table.read())
 
 
@@ -103,7 +105,7 @@ QUALIFY missing_count > 0"""
 
 def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the many small landed files as a table split by day, and total each day."""
-    landed = decode_landed(archived_lines(BATCH_FILES.load(spark, data_dir)))
+    landed = decode_landed(archived_lines(BATCH_FILES.load(spark, data_dir, spread=True)))
     rows = landed.select("file_path", *FIELD_NAMES, "processed_time")
     return traffic.landed_days(upkeep.compact(rows, scratch_folder(spark, "compacted")).read())
 
@@ -117,7 +119,8 @@ FROM file_records GROUP BY ALL"""
 
 def drop_replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that remain once a restarted publisher's copies are set aside."""
-    table = upkeep.drop_replays(LANDED_LINES.load(spark, data_dir), scratch_folder(spark, "replays"))
+    lines = LANDED_LINES.load(spark, data_dir, spread=True)
+    table = upkeep.drop_replays(lines, scratch_folder(spark, "replays"))
     return table.read("kept").select("line_id", "invoice_no", "processed_time", "replay_count")
 
 

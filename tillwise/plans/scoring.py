@@ -8,28 +8,33 @@ from pyspark.sql import functions as F
 from tillwise.jobs import score
 from tillwise.operators import requests, scoring
 from tillwise.operators.scoring import flatten, purchases, with_cluster
+from tillwise.plans import MID_YEAR
 from tillwise.plans import shared_sql as sql
-from tillwise.plans.training import MID_YEAR
 from tillwise.reports import traffic
 from tillwise.session import scratch_folder
 from tillwise.sources.bundles import served_bundle
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SCORE_REQUESTS.load(spark, data_dir, spread=True)
+
+
 def _responses(spark: SparkSession, data_dir: str, service: scoring.Service) -> DataFrame:
-    asked, bundle = SCORE_REQUESTS.load(spark, data_dir), served_bundle(spark, data_dir)
+    asked, bundle = _requests(spark, data_dir), served_bundle(spark, data_dir)
     table = score.answer_requests(asked, service, bundle, scratch_folder(spark, service.name))
     return flatten(table.read("responses").select("request_id", service.name))
 
 
 def _clustered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_cluster(purchases(LANDED_LINES.load(spark, data_dir)), served_bundle(spark, data_dir))
+    lines, bundle = LANDED_LINES.load(spark, data_dir), served_bundle(spark, data_dir)
+    return with_cluster(purchases(lines), bundle)
 
 
 def validate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's quantity and price, or the reason for which it was quarantined."""
     output = scratch_folder(spark, "screened-requests")
-    table = score.screen_requests(SCORE_REQUESTS.load(spark, data_dir), output)
+    table = score.screen_requests(_requests(spark, data_dir), output)
     return table.read().select("request_id", "quantity", "price", "reject_reason")
 
 
@@ -39,7 +44,7 @@ SELECT request_id, q AS quantity, p AS price, reject_reason FROM requests"""
 
 def request_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic and rejection rates of each scoring endpoint."""
-    return traffic.request_outcomes_by_day(SCORE_REQUESTS.load(spark, data_dir))
+    return traffic.request_outcomes_by_day(_requests(spark, data_dir))
 
 
 REQUEST_OUTCOMES_BY_DAY_SQL = f"""WITH {sql.REQUESTS}
@@ -71,21 +76,15 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _responses(spark, data_dir, scoring.SEGMENT)
 
 
-SEGMENT_CUSTOMERS_SQL = f"""WITH {sql.SCORED_REQUESTS},
-banded AS (
-    SELECT *, 1 + (p > 25)::INT + (p > 100)::INT AS price_band,
-        1 + (q > 5)::INT + (q > 20)::INT AS volume_band
-    FROM scored WHERE endpoint = '/analyze/customer-segment')
-SELECT request_id, customer_cluster,
-    ['Budget', 'Mid-range', 'Premium'][price_band] AS price_category,
-    ['Low Volume', 'Medium Volume', 'High Volume'][volume_band] AS quantity_category,
+SEGMENT_CUSTOMERS_SQL = f"""WITH {sql.SCORED_REQUESTS}
+SELECT request_id, customer_cluster, price_category, quantity_category,
     ['High', 'Medium', 'Low'][price_band] AS price_sensitivity,
     ['Selective Buyer', 'Regular Buyer', 'Bulk Buyer'][volume_band] AS purchase_frequency,
     lifecycle_stage, marketing_persona, total_value,
     ['Low', 'Medium', 'High'][1 + (v > 50)::INT + (v > 1000)::INT] AS retention_priority,
-    ['Low', 'Medium', 'High'][1 + (v > 50)::INT + (v > 200)::INT] AS upsell_potential,
-    cross_sell_opportunity, preferred_channels, message_tone, promotion_type, model_used, confidence
-FROM banded"""
+    upsell_potential, cross_sell_opportunity, preferred_channels, message_tone, promotion_type,
+    model_used, confidence
+FROM scored WHERE endpoint = '/analyze/customer-segment'"""
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +101,13 @@ SELECT request_id, customer_cluster, total_value AS current_purchase_value, esti
         WHEN 'Silver' THEN 'Enhanced' ELSE 'Standard' END AS service_level,
     retention_actions,
     ['Low', 'Medium', 'High'][1 + (clv > 500)::INT + (clv > 1000)::INT] AS investment_priority,
-    least(15, greatest(2, trunc(clv / 100)))::INTEGER || '% of CLV' AS marketing_budget_allocation,
-    model_used, confidence
+    marketing_budget_allocation, model_used, confidence
 FROM scored WHERE endpoint = '/predict/customer-lifetime-value'"""
 
 
 def predict_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain cluster predictions, by the model that each request names or by the best one."""
-    asked = SCORE_REQUESTS.load(spark, data_dir).where(requests.ASKS_FOR_PREDICTION)
+    asked = _requests(spark, data_dir).where(requests.ASKS_FOR_PREDICTION)
     accepted = requests.validate(asked).where("reject_reason IS NULL")
     return requests.with_prediction(accepted, served_bundle(spark, data_dir)).selectExpr(
         "request_id",
@@ -123,7 +121,8 @@ def predict_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICT_BY_MODEL_SQL = f"""WITH {sql.REQUESTS}, {sql.MODELS},
 asked AS (
     SELECT *, CASE WHEN endpoint = '/predict/best' THEN (SELECT model_name FROM best)
-        WHEN endpoint SIMILAR TO '/predict/model[123]' THEN 'model_' || endpoint[-1] END AS model_used
+        WHEN endpoint SIMILAR TO '/predict/model[123]' THEN 'model_' || endpoint[-1]
+        END AS model_used
     FROM requests WHERE reject_reason IS NULL)
 SELECT request_id, model_used, ({sql.NEAREST}).cluster_no AS customer_cluster, q AS quantity,
     p AS price, silhouette_score
@@ -188,7 +187,7 @@ FROM scored"""
 
 def score_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole history with all three responses, and read back their main figures."""
-    lines, bundle = LANDED_LINES.load(spark, data_dir), served_bundle(spark, data_dir)
+    lines, bundle = LANDED_LINES.load(spark, data_dir, spread=True), served_bundle(spark, data_dir)
     scored = score.score_lines(lines, bundle, scratch_folder(spark, "scored-lines")).read("scored")
     return scored.select(
         "line_id",
@@ -241,9 +240,10 @@ WITH first_run AS (
     WITH model_scores AS (SELECT 'model_1' AS model_name, 1e0 AS silhouette_score),
     {sql.SCORED_LINES}
     SELECT line_id, customer_cluster AS previous_cluster, estimated_clv AS previous_clv
-    FROM scored WHERE processed_time < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+    FROM scored WHERE processed_time < TIMESTAMPTZ '{MID_YEAR}'),
 {sql.SCORED_LINES}
 SELECT line_id, CASE WHEN previous_cluster IS NULL THEN 'inserted'
-        WHEN previous_cluster = customer_cluster THEN 'unchanged' ELSE 'updated' END AS merge_action,
+        WHEN previous_cluster = customer_cluster THEN 'unchanged'
+        ELSE 'updated' END AS merge_action,
     previous_cluster, previous_clv, customer_cluster, estimated_clv, value_tier
 FROM scored LEFT JOIN first_run USING (line_id)"""

@@ -117,6 +117,11 @@ labelled AS (
             WHEN 'Value Hunter' THEN ['SMS', 'App Notifications', 'Social Media']
             WHEN 'High Spender' THEN ['VIP Events', 'Personal Account Manager']
             ELSE ['Email', 'Website', 'Social Media'] END AS preferred_channels,
+        1 + (p > 25)::INT + (p > 100)::INT AS price_band,
+        1 + (q > 5)::INT + (q > 20)::INT AS volume_band,
+        ['Budget', 'Mid-range', 'Premium'][price_band] AS price_category,
+        ['Low Volume', 'Medium Volume', 'High Volume'][volume_band] AS quantity_category,
+        ['Low', 'Medium', 'High'][1 + (v > 50)::INT + (v > 200)::INT] AS upsell_potential,
         if(p > 100, 'Exclusive', 'Value-focused') AS message_tone,
         if(p > 100, 'Quality-based', 'Discount-based') AS promotion_type
     FROM purchases)"""
@@ -141,7 +146,8 @@ adjusted AS (
     SELECT *,
         CASE WHEN v > 1000 THEN m0 * 1.5e0 WHEN v > 500 THEN m0 * 1.3e0
             WHEN v < 25 THEN m0 * 0.7e0 ELSE m0 END AS clv_multiplier,
-        CASE WHEN v > 1000 THEN least(0.95e0, r0 + 0.1e0) WHEN v > 500 THEN least(0.9e0, r0 + 0.05e0)
+        CASE WHEN v > 1000 THEN least(0.95e0, r0 + 0.1e0)
+            WHEN v > 500 THEN least(0.9e0, r0 + 0.05e0)
             WHEN v < 25 THEN greatest(0.4e0, r0 - 0.1e0) ELSE r0 END AS r,
         CASE WHEN v > 1000 THEN 'Very Low' WHEN v > 500 AND risk0 = 'High' THEN 'Medium'
             WHEN v < 25 THEN 'High' ELSE risk0 END AS churn_risk,
@@ -152,6 +158,7 @@ scored AS (
         printf('%.2f', v * purchase_frequency_per_year * 3 * (r * r))::DOUBLE AS three_year_value,
         CASE WHEN clv > 2000 THEN 'Platinum' WHEN clv > 1000 THEN 'Gold'
             WHEN clv > 500 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
+        least(15, greatest(2, trunc(clv / 100)))::INT || '% of CLV' AS marketing_budget_allocation,
         CASE churn_risk
             WHEN 'High' THEN ['Immediate discount offer', 'Personal outreach',
                 'Loyalty program enrollment', 'Product usage optimization']

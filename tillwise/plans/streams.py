@@ -26,7 +26,7 @@ ANSWER_SUMMARY = {
 
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return table.follow(spark, table.path(data_dir))
+    return table.follow(spark, table.path(data_dir), spread=True)
 
 
 def _folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -137,6 +137,7 @@ QUALIFY row_number() OVER (
 def stream_center_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the served centres follow the landed purchases month by month, without retraining."""
     folder = scratch_folder(spark, "online-centers")
-    lines, bundle = _stream(spark, data_dir, LANDED_LINES), served_bundle(spark, data_dir)
+    lines = LANDED_LINES.follow(spark, LANDED_LINES.path(data_dir))
+    bundle = served_bundle(spark, data_dir)
     centers.start_center_updates(lines, bundle, folder, interval=None).awaitTermination()
     return centers.read_center_history(spark, folder)

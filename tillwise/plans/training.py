@@ -1,6 +1,6 @@
 """Queries that train, store and judge cluster models."""
 
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.sql import columns, literal
 from tillwise.jobs import train
+from tillwise.plans import MID_YEAR
 from tillwise.plans import shared_sql as sql
 from tillwise.reports import customers, experiments, models
 from tillwise.session import scratch_folder
 from tillwise.sources.bundles import load_bundle, newest_bundle, save_bundle, served_bundle
 from tillwise.sources.tables import LANDED_LINES
 
-MID_YEAR = datetime(2024, 7, 1, tzinfo=timezone.utc)
-
 SCALER_COLUMNS = ("quantity_mean", "quantity_scale", "price_mean", "price_scale")
 
 
@@ -45,7 +44,8 @@ def retrain_and_replace_bundle(
     loaded = []
     for run_no, seen in enumerate([lines.where(F.col("processed_time") < cutoff), lines], 1):
         bundle = newest_bundle(spark, folder)[1] if train.train_from_table(seen, folder) else None
-        loaded.append(models.bundle_table(spark, bundle).select(*columns(run_no=literal(run_no)), "*"))
+        table = models.bundle_table(spark, bundle)
+        loaded.append(table.select(*columns(run_no=literal(run_no)), "*"))
     return reduce(DataFrame.union, loaded).select(
         "run_no",
         "model_name",
@@ -197,7 +197,8 @@ sums AS (
 renumbered AS (
     SELECT model_a, model_b, sum(if(x = numbers[y + 1], n, 0)) AS matched
     FROM (
-        SELECT *, unnest([[0, 1, 2], [0, 2, 1], [1, 0, 2], [1, 2, 0], [2, 0, 1], [2, 1, 0]]) AS numbers
+        SELECT *,
+            unnest([[0, 1, 2], [0, 2, 1], [1, 0, 2], [1, 2, 0], [2, 0, 1], [2, 1, 0]]) AS numbers
         FROM cells)
     GROUP BY model_a, model_b, numbers)
 SELECT model_a, model_b, line_count, same / line_count AS same_number_share,

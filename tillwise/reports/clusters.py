@@ -37,7 +37,7 @@ def cluster_profiles(lines: DataFrame, bundle: Bundle) -> DataFrame:
     )
     points = distinct_points(purchases(lines))
     values = feature_values(with_cluster(points, bundle), ["customer_cluster"])
-    by_feature = {f"median_{name}": f"max(IF(feature = '{name}', median, NULL))" for name in FEATURES}
+    by_feature = {f"median_{f}": f"max(IF(feature = '{f}', median, NULL))" for f in FEATURES}
     medians = (
         exact_quantiles(values, ["customer_cluster", "feature"], {"median": 0.5}, points.count())
         .groupBy("customer_cluster")

@@ -1,6 +1,7 @@
 """Lifetime value and retention, from single lines up to customers."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from tillwise.functions.sql import columns, literal, with_columns
 from tillwise.functions.times import sale_time, utc_month
 from tillwise.functions.values import identifier
 from tillwise.operators.ordering import with_rank
-from tillwise.operators.scoring import as_purchases, purchases, with_cluster, with_lifetime_value
+from tillwise.operators.scoring import (
+    as_purchases,
+    purchases,
+    with_cluster,
+    with_lifetime_value,
+    with_retention,
+)
 from tillwise.session import local_frame
 
 # Aggregate: the line that landed last. It is scored after aggregating, once per customer.
@@ -83,9 +90,10 @@ def retention_action_load(lines: DataFrame, bundle: Bundle) -> DataFrame:
         .groupBy("churn_risk")
         .agg(*columns(line_count="count(*)", customer_count=customers))
     )
+    # A plain posexplode would add a test for empty lists, which Catalyst then runs on every line.
     return (
         decide(risks, rules.RETENTION_ACTIONS)
-        .selectExpr("*", "posexplode(retention_actions) AS (place, retention_action)")
+        .selectExpr("*", "posexplode_outer(retention_actions) AS (place, retention_action)")
         .selectExpr("churn_risk", "place + 1 AS action_no", "retention_action", *risks.columns[1:])
     )
 
@@ -171,6 +179,42 @@ def lifecycle_transitions(lines: DataFrame) -> DataFrame:
     return with_columns(moves, from_share=f"transition_count / {leaving}")
 
 
+def retention_backtest(lines: DataFrame, bundle: Bundle, cutoff: datetime) -> DataFrame:
+    """The retention that the rules assumed at ``cutoff``, beside what customers then did.
+
+    Customers are scored on their latest line before the cutoff, and grouped by its cluster and
+    churn risk. One counts as retained if a purchase of positive value has landed since.
+    """
+    latest = _LATEST_LINE.format(more="")
+    known = purchases(lines).where("customer_id != ''")
+    split = known.withColumn("is_early", F.col("processed_time") < cutoff)
+    customers = (
+        with_columns(split, later_value="IF(is_early, 0, purchase_value)")
+        .groupBy("customer_id")
+        .agg(
+            *columns(
+                latest=f"{latest} FILTER (WHERE is_early)",
+                is_retained="max(later_value) > 0",
+                later_spend=money.subtotal("later_value"),
+            )
+        )
+        .where("latest IS NOT NULL")
+    )
+    return (
+        _with_latest_scores(customers, bundle)
+        .groupBy("customer_cluster", "churn_risk")
+        .agg(
+            *columns(
+                customer_count="count(*)",
+                assumed_retention="avg(retention_probability)",
+                observed_retention="count_if(is_retained) / count(*)",
+                brier_score="avg(pow(retention_probability - int(is_retained), 2))",
+                later_revenue=money.grand_total("later_spend"),
+            )
+        )
+    )
+
+
 def _with_latest_scores(customers: DataFrame, bundle: Bundle) -> DataFrame:
     latest = as_purchases(customers.select("*", "latest.*"))
-    return decide(with_cluster(latest, bundle), rules.CHURN_RISK)
+    return with_retention(with_cluster(latest, bundle))

@@ -171,7 +171,8 @@ def customer_clusters(lines: DataFrame, settings: KMeansSettings = DEFAULT_SETTI
 def _with_centers(rows: DataFrame, scaler: Scaler, centers: Sequence) -> DataFrame:
     points = with_columns(rows, **standardized(scaler))
     clustered = with_columns(points, customer_cluster=nearest_index(squared_distances(centers)))
-    return with_columns(clustered, center=f"{literal(map(scaler.restore, centers))}[customer_cluster]")
+    in_original_units = literal(map(scaler.restore, centers))
+    return with_columns(clustered, center=f"{in_original_units}[customer_cluster]")
 
 
 def _cluster_table(spark: SparkSession, fit: Fit | None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions import money
+from tillwise.functions import money, rules
+from tillwise.functions.decisions import decide
 from tillwise.functions.sql import columns
 from tillwise.functions.times import utc_month
 from tillwise.functions.values import identifier
@@ -30,13 +31,15 @@ def country_persona_mix(lines: DataFrame) -> DataFrame:
 
 def channel_contacts(lines: DataFrame) -> DataFrame:
     """Lines and spend per ``channel``, tone and customer. Unknown customers share a null id."""
+    customer = columns(customer_id=identifier("customer_id"))
     per_persona = (
         with_persona(purchases(lines))
-        .groupBy("preferred_channels", "message_tone", *columns(customer_id=identifier("customer_id")))
+        .groupBy("marketing_persona", "message_tone", *customer)
         .agg(*columns(line_count="count(*)", spend=money.subtotal("purchase_value")))
     )
     return (
-        per_persona.selectExpr("*", "explode(preferred_channels) AS channel")
+        decide(per_persona, rules.PERSONA_CHANNELS)
+        .selectExpr("*", "explode_outer(preferred_channels) AS channel")
         .groupBy("channel", "message_tone", "customer_id")
         .agg(*columns(line_count="sum(line_count)", spend=money.merged_subtotal("spend")))
     )

@@ -57,7 +57,8 @@ def silhouette_by_cluster(lines: DataFrame, bundle: Bundle) -> DataFrame:
         for index, number in enumerate(bundle.best.centers)
         if silhouette.members[index]
     ]
-    schema = "customer_cluster int, members bigint, mean_silhouette double, overall_silhouette double"
+    schema = """customer_cluster int, members bigint, mean_silhouette double,
+        overall_silhouette double"""
     return local_frame(lines.sparkSession, rows, schema)
 
 

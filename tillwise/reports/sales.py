@@ -8,7 +8,23 @@ from tillwise.functions import money, rules
 from tillwise.functions.decisions import decide
 from tillwise.functions.sql import columns
 from tillwise.operators.ordering import top_rows
-from tillwise.operators.scoring import purchases, with_cluster
+from tillwise.operators.scoring import SERVICES, purchases, with_cluster
+
+# The leading label of each rule that sorts purchases into bands.
+LABELS = (
+    "customer_type",
+    "purchase_pattern",
+    "price_category",
+    "quantity_category",
+    "lifecycle_stage",
+    "marketing_persona",
+    "message_tone",
+    "upsell_potential",
+    "cross_sell_opportunity",
+    "churn_risk",
+    "value_tier",
+    "marketing_budget_allocation",
+)
 
 
 def revenue_by_tier_and_pattern(lines: DataFrame) -> DataFrame:
@@ -24,6 +40,26 @@ def revenue_by_tier_and_pattern(lines: DataFrame) -> DataFrame:
     )
 
 
+def rule_coverage(lines: DataFrame, bundle: Bundle) -> DataFrame:
+    """Lines and revenue per ``outcome`` of each scoring ``rule``, to spot bands that hardly occur.
+
+    The rules run once per distinct quantity and price, not once per line.
+    """
+    scored = with_cluster(
+        purchases(lines)
+        .groupBy("quantity", "price", "purchase_value")
+        .agg(*columns(lines="count(*)", spend=money.subtotal("purchase_value"))),
+        bundle,
+    )
+    for service in SERVICES:
+        scored = service.apply(scored)
+    return (
+        scored.unpivot(["lines", "spend"], list(LABELS), "rule", "outcome")
+        .groupBy("rule", "outcome")
+        .agg(*columns(line_count="sum(lines)", revenue=money.grand_total("spend")))
+    )
+
+
 def invoice_spend_tiers(lines: DataFrame) -> DataFrame:
     """The tier and stage of each whole invoice, beside the tier that its largest line earns."""
     invoices = (
@@ -56,7 +92,9 @@ def top_products_per_cluster(lines: DataFrame, bundle: Bundle, count: int = 10)
     wordings = (
         with_cluster(purchases(lines).where("stock_code IS NOT NULL"), bundle)
         .groupBy("customer_cluster", "stock_code", "description")
-        .agg(*columns(uses="count(*)", units="sum(quantity)", spend=money.subtotal("purchase_value")))
+        .agg(
+            *columns(uses="count(*)", units="sum(quantity)", spend=money.subtotal("purchase_value"))
+        )
     )
     commonest = "min(struct(-uses, description)) FILTER (WHERE description IS NOT NULL)"
     products = wordings.groupBy("customer_cluster", "stock_code").agg(

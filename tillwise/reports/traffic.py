@@ -15,7 +15,9 @@ def losses_by_missing_columns(lines: DataFrame) -> DataFrame:
     """Lines and their value per set of ``missing_columns``; complete lines have the empty set."""
     losses = materialize(
         lines.groupBy(*columns(missing_columns="coalesce(missing_columns, '')")).agg(
-            *columns(line_count="count(*)", purchase_value=f"sum(IF({IS_SCORABLE}, {LINE_VALUE}, 0))")
+            *columns(
+                line_count="count(*)", purchase_value=f"sum(IF({IS_SCORABLE}, {LINE_VALUE}, 0))"
+            )
         )
     )
     all_lines = losses.selectExpr("sum(line_count)").scalar()
@@ -138,7 +140,7 @@ def landing_lag_by_day(lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
 
 def request_outcomes_by_day(requests: DataFrame) -> DataFrame:
     """Requests per day and endpoint, and how many were rejected for each reason."""
-    reasons = {f"{reason}_count": f"count_if(reject_reason = '{reason}')" for reason in REJECT_REASONS}
+    reasons = {f"{name}_count": f"count_if(reject_reason = '{name}')" for name in REJECT_REASONS}
     return (
         validate(requests)
         .groupBy(*columns(request_day=utc_day("received_at")), "endpoint")

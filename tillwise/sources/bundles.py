@@ -30,10 +30,11 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
     centers = {model.name: model.centers for model in bundle.fitted}
     metrics = {model.name: asdict(model.metrics) for model in bundle.models if model.metrics}
     versions = Versions(spark, folder)
-    path = versions.new_data_folder()
+    data_folder, paths = versions.new_data_folder(), {}
     for name, document in zip(_DOCUMENTS, (scaler, centers, metrics)):
-        versions.folder.write_text(f"{path}/{name}.json", json.dumps(document, indent=2))
-    versions.publish({"path": path}, versions.latest())
+        paths[name] = f"{data_folder}/{name}.json"
+        versions.folder.write_text(paths[name], json.dumps(document, indent=2))
+    versions.publish({"paths": paths}, versions.latest())
 
 
 def newest_bundle(spark: SparkSession, folder: str) -> tuple[int, Bundle]:
@@ -44,8 +45,8 @@ def newest_bundle(spark: SparkSession, folder: str) -> tuple[int, Bundle]:
         raise UnusableBundleError(f"No bundle has been saved in {folder}")
     documents = {}
     for name in _DOCUMENTS:
-        file = f"{manifest['path']}/{name}.json"
-        if not versions.folder.exists(file):
+        file = manifest["paths"].get(name)
+        if not (file and versions.folder.exists(file)):
             raise UnusableBundleError(f"The bundle in {folder} has no {name}")
         documents[name] = json.loads(versions.folder.read_text(file))
     return manifest["version"], _assemble(**documents)

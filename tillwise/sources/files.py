@@ -1,5 +1,6 @@
 """Paths and file listings on any file system that Spark can reach."""
 
+import json
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tillwise.functions.sql import literal
 from tillwise.session import default_settings, local_frame
 
+_PACKED_TASK_BYTES = 8 * 2**20
+
 
 class Folder:
     """Small-file operations under one root, through the session's Hadoop configuration."""
@@ -26,9 +29,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._locate(name))
 
-    def is_file(self, name: str = "") -> bool:
-        """Whether there is a file of that name."""
-        return self._system.isFile(self._locate(name))
+    def file_size(self, name: str = "") -> int | None:
+        """The bytes in the file of that name; None if it is missing or a folder."""
+        path = self._locate(name)
+        return self._system.getFileStatus(path).getLen() if self._system.isFile(path) else None
 
     def create(self, name: str = "") -> None:
         """Make the folder and its parents, if they are missing."""
@@ -98,17 +102,24 @@ def follow_files(spark: SparkSession, batch_bytes: int | None = None) -> DataStr
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_path`` (relative), ``size_bytes`` and ``content`` of matching files at any depth."""
-    root = Folder(spark, folder)
-    with batched_listing(spark):
-        files = spark.read.format("binaryFile").options(**any_depth(pattern)).load(root.path())
-    filled = files.selectExpr(
-        f"{root.relative('_metadata.file_path')} AS file_path", "length AS size_bytes", "content"
-    )
-    # Scans pass over files without bytes, which only the listing behind the scan knows.
-    listed = local_frame(spark, ([uri] for uri in files.inputFiles()), "uri string")
-    empty = listed.selectExpr(
-        f"{root.relative('uri')} AS file_path", "0L AS size_bytes", "X'' AS content"
-    ).join(filled.select("file_path"), "file_path", "left_anti")
-    return filled.unionByName(empty)
+def pack_small_files(scan: DataFrame) -> DataFrame:
+    """``scan`` in as many tasks as its bytes warrant, and at least two per core. No shuffle.
+
+    Spark reckons each file at 4 MB or more, which gives a heap of tiny files far too many tasks.
+    """
+    size = int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(2 * cores, size // _PACKED_TASK_BYTES))
+
+
+def listed_files(scan: DataFrame, root: Folder) -> DataFrame:
+    """The ``file_path`` below ``root`` of each file that Spark has listed for a scan.
+
+    This includes files without any bytes, which the scan itself passes over.
+    """
+    spark = scan.sparkSession
+    # Fetched as one JSON text: DataFrame.inputFiles would make two calls to the JVM for each name.
+    encoder = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    uris = json.loads(encoder.writeValueAsString(scan._jdf.inputFiles()))
+    listed = local_frame(spark, ([uri] for uri in uris), "uri string")
+    return listed.selectExpr(f"{root.relative('uri')} AS file_path")

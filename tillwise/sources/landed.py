@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.sql import columns
 from tillwise.functions.values import has_content
 from tillwise.session import local_frame
-from tillwise.sources.files import Folder, any_depth, batched_listing, follow_files, read_files
+from tillwise.sources.files import (
+    Folder,
+    any_depth,
+    batched_listing,
+    follow_files,
+    listed_files,
+    pack_small_files,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,22 +45,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not root.exists():
         log.warning("The landed folder %s does not exist", folder)
         return local_frame(spark, [], _LINES)
-    with batched_listing(spark):
-        text = spark.read.options(**_TEXT_OPTIONS).format("text").load(root.path())
-    return text.where(has_content("value")).select(
-        *columns(
-            file_path=root.relative("_metadata.file_path"),
-            modified_at="_metadata.file_modification_time",
-            split_start="_metadata.file_block_start",
-            line_serial="monotonically_increasing_id()",
-            line="value",
-        )
+    located = columns(
+        file_path=root.relative("_metadata.file_path"),
+        modified_at="_metadata.file_modification_time",
+        split_start="_metadata.file_block_start",
+        line_serial="monotonically_increasing_id()",
+        line="value",
     )
+    return pack_small_files(_scan(spark, root).where(has_content("value")).select(*located))
 
 
 def follow_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of each non-blank ``line`` of the files under ``folder``, as they appear."""
-    text = follow_files(spark, batch_bytes).options(**_TEXT_OPTIONS).format("text").load(folder)
+    text = follow_files(spark, batch_bytes).load(folder, "text", **_TEXT_OPTIONS)
     return text.where(has_content("value")).selectExpr("value AS line")
 
 
@@ -69,17 +73,26 @@ def archived_lines(files: DataFrame) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that training would read, with their data set, size and number of records."""
-    if not Folder(spark, folder).names():
+    root = Folder(spark, folder)
+    if not root.names():
         log.warning("The landed folder %s is missing or empty", folder)
         return local_frame(spark, [], _LISTING)
-    counts = read_lines(spark, folder).groupBy("file_path").count()
+    text = _scan(spark, root)
+    file = columns(uri="_metadata.file_path", size_bytes="_metadata.file_size")
+    lines = text.select("value", *file)
+    filled = (
+        pack_small_files(lines)
+        .groupBy("uri", "size_bytes")
+        .agg(*columns(record_count=f"count_if({has_content('value')})"))
+        .selectExpr(f"{root.relative('uri')} AS file_path", "size_bytes", "record_count")
+    )
     return (
-        read_files(spark, folder, _PATTERN)
-        .join(counts, "file_path", "left")
-        .selectExpr(
-            "file_path",
-            f"{DATA_SET} AS data_set",
-            "size_bytes",
-            "coalesce(`count`, 0) AS record_count",
-        )
+        filled.union(listed_files(text, root).selectExpr("file_path", "0L", "0L"))
+        .groupBy("file_path", *columns(data_set=DATA_SET))
+        .agg(*columns(size_bytes="max(size_bytes)", record_count="max(record_count)"))
     )
+
+
+def _scan(spark: SparkSession, root: Folder) -> DataFrame:
+    with batched_listing(spark):
+        return spark.read.load(root.path(), "text", **_TEXT_OPTIONS)

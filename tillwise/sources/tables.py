@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.files import Folder, follow_files
 
+# A file of up to this size has too few row groups to keep several cores busy.
+_SMALL_FILE_BYTES = 32 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of table: its usual name and its schema."""
+    """A kind of table: its usual name and its schema.
+
+    Jobs that do much work per row ask for ``spread``. A table that is one small file is then
+    dealt out among the cores; larger tables split well by themselves and are never shuffled.
+    """
 
     name: str
     schema: str
@@ -18,21 +26,33 @@ class Table:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def load(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
         """The table from a data folder."""
-        return self.read(spark, self.path(data_dir))
+        return self.read(spark, self.path(data_dir), spread)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
         """A table of this kind from a Parquet file or folder."""
-        return spark.read.schema(self.schema).parquet(path)
+        rows = spark.read.schema(self.schema).parquet(path)
+        return _spread(rows, Folder(spark, path).file_size()) if spread else rows
 
-    def follow(self, spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    def follow(
+        self, spark: SparkSession, path: str, batch_bytes: int | None = None, spread: bool = False
+    ) -> DataFrame:
         """A stream of the rows in a Parquet file or folder, and of files added to that folder."""
-        if Folder(spark, path).is_file():
+        file_size = Folder(spark, path).file_size()
+        if file_size is not None:
             # Streams take a folder or a pattern, so a single file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return follow_files(spark, batch_bytes).schema(self.schema).parquet(path)
+        rows = follow_files(spark, batch_bytes).schema(self.schema).parquet(path)
+        return _spread(rows, file_size) if spread else rows
+
+
+def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
+    if file_size is None or file_size > _SMALL_FILE_BYTES:
+        return rows
+    tasks = min(file_size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 WORKBOOKS = Table("workbooks", "file_path string, modified_at timestamp, content binary")

@@ -82,10 +82,6 @@ class FolderTopic:
     path: str
     batch_bytes: int | None = None
 
-    def create(self, spark: SparkSession) -> None:
-        """Make the folder, so that a consumer can start before the first message is sent."""
-        Folder(spark, self.path).create()
-
     def send(self, messages: DataFrame) -> None:
         """Append the payloads. Each task feeds one partition, carrying on from its last offset."""
         spark = messages.sparkSession
@@ -111,8 +107,19 @@ class FolderTopic:
         return TOPIC_MESSAGES.read(spark, self.path)
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        """A stream of all messages."""
-        return TOPIC_MESSAGES.follow(spark, self.path, self.batch_bytes)
+        """A stream of all messages. It may be started before the first one is sent."""
+        folder = Folder(spark, self.path)
+        if not folder.exists():
+            folder.create()
+        return TOPIC_MESSAGES.follow(spark, self.path, self.batch_bytes, spread=True)
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def parse_topic(address: str) -> Topic:
+    """The topic at ``kafka://SERVERS`` or ``kafka://SERVERS/NAME``; anything else is a folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or DEFAULT_TOPIC)

@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.sql import columns, literal
-from tillwise.session import default_settings, local_frame
+from tillwise.session import WIDE_ROW_SETTINGS, default_settings, local_frame
 from tillwise.sources.files import Folder, batched_listing
 
 
 class Versions:
-    """The numbered manifests of one output folder."""
+    """The numbered manifests of one output folder. A manifest names its files under 'paths'.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.folder = Folder(spark, root)
+    A stream publishes a version with every batch. With ``keep``, this object removes what it has
+    itself written once that many newer versions exist. The files of earlier runs always stay.
+    """
 
-    @staticmethod
-    def new_data_folder() -> str:
-        """An unused relative path for a version's files."""
-        return f"data/write=w{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        self.folder = Folder(spark, root)
+        self._keep = keep
+        self._own_manifests: dict[str, dict] = {}
+        self._own_folders: set[str] = set()
 
-    @staticmethod
-    def manifest_name(version: int) -> str:
-        """The relative path of a version's manifest."""
-        return f"versions/{version:010d}.json"
+    def new_data_folder(self) -> str:
+        """An unused relative path for the next version's files."""
+        name = f"data/write=w{uuid.uuid4().hex}"
+        self._own_folders.add(name)
+        return name
 
     def latest(self) -> dict | None:
         """The newest manifest, with its number under 'version'; None before the first."""
@@ -42,26 +45,33 @@ class Versions:
     def publish(self, content: Mapping, after: dict | None) -> dict:
         """Publish the manifest that follows ``after``; fails if another writer was quicker."""
         manifest = {**content, "version": after["version"] + 1 if after else 1}
-        draft = f"versions/_{uuid.uuid4().hex}"
+        draft, name = f"versions/_{uuid.uuid4().hex}", f"versions/{manifest['version']:010d}.json"
         self.folder.write_text(draft, json.dumps(manifest, indent=1))
-        self.folder.publish(draft, self.manifest_name(manifest["version"]))
+        self.folder.publish(draft, name)
+        if self._keep:
+            self._own_manifests[name] = manifest
+            self._discard_superseded()
         return manifest
 
+    def _discard_superseded(self) -> None:
+        for name in list(self._own_manifests)[: -self._keep]:
+            self.folder.discard(name)
+            del self._own_manifests[name]
+        kept = self._own_manifests.values()
+        needed = {path for manifest in kept for path in manifest.get("paths", {}).values()}
+        for name in list(self._own_folders):
+            if not any(path.startswith(name) for path in needed):
+                self.folder.discard(name)
+                self._own_folders.remove(name)
 
-class OutputTable:
-    """A versioned Parquet table.
 
-    A stream publishes a version with every batch. With ``keep_versions``, this object removes
-    what it has itself written once that many newer versions exist. Earlier runs' files stay.
-    """
+class OutputTable:
+    """A Parquet table that is written in ``Versions``, by one job at a time."""
 
     def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self._spark = spark
-        self._versions = Versions(spark, root)
+        self._versions = Versions(spark, root, keep_versions)
         self._folder = self._versions.folder
-        self._keep_versions = keep_versions
-        self._own_manifests: list[dict] = []
-        self._own_folders: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -153,24 +163,11 @@ class OutputTable:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         name = self._versions.new_data_folder()
-        rows.write.parquet(self._folder.path(name), partitionBy=partition_by)
-        self._own_folders.add(name)
+        with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+            rows.write.parquet(self._folder.path(name), partitionBy=partition_by)
         if partition_by is None:
             return {"all": name}
         return {partition: f"{name}/{partition}" for partition in self._folder.names(name)}
 
     def _publish(self, schema: StructType, paths: dict, current: dict | None, **extra) -> None:
-        content = {"schema": schema.jsonValue(), "paths": paths, **extra}
-        manifest = self._versions.publish(content, current)
-        if self._keep_versions:
-            self._own_manifests.append(manifest)
-            self._discard_superseded()
-
-    def _discard_superseded(self) -> None:
-        while len(self._own_manifests) > self._keep_versions:
-            self._folder.discard(Versions.manifest_name(self._own_manifests.pop(0)["version"]))
-        needed = {path for manifest in self._own_manifests for path in manifest["paths"].values()}
-        for name in list(self._own_folders):
-            if not any(path.startswith(name) for path in needed):
-                self._folder.discard(name)
-                self._own_folders.remove(name)
+        self._versions.publish({"schema": schema.jsonValue(), "paths": paths, **extra}, current)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.sources.files import read_files
+from tillwise.sources.files import (
+    Folder,
+    any_depth,
+    batched_listing,
+    listed_files,
+    pack_small_files,
+)
 from tillwise.tasks.xlsx import READ_ERRORS, first_sheet
 
 _WORKBOOK_NAMES = "*.[xX][lL][sS][xXmM]"
@@ -18,8 +24,13 @@ _CELLS = """file_path string, row_no int, readable boolean, epoch_shift int,
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``content`` of the workbooks at any depth of ``folder``."""
-    return read_files(spark, folder, _WORKBOOK_NAMES).select("file_path", "content")
+    """``file_path`` and ``content`` of the workbooks at any depth of ``folder``, empty or not."""
+    root = Folder(spark, folder)
+    with batched_listing(spark):
+        scan = spark.read.load(root.path(), "binaryFile", **any_depth(_WORKBOOK_NAMES))
+    filled = scan.selectExpr(f"{root.relative('_metadata.file_path')} AS file_path", "content")
+    empty = listed_files(scan, root).join(filled, "file_path", "left_anti")
+    return pack_small_files(filled.union(empty.selectExpr("file_path", "X'' AS content")))
 
 
 def sheet_cells(workbooks: DataFrame, tolerate_damage: bool = False) -> DataFrame:

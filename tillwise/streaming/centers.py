@@ -22,7 +22,7 @@ from tillwise.operators.refinement import Measurement, measure
 from tillwise.operators.scoring import purchases
 from tillwise.session import local_frame
 from tillwise.sources.versioned import Versions
-from tillwise.streaming.sinks import DEFAULT_INTERVAL, start
+from tillwise.streaming.sinks import DEFAULT_INTERVAL, KEPT_VERSIONS, start
 
 _HISTORY = """landed_month date, cluster_no int, batch_members bigint, total_members bigint,
     center_quantity double, center_price double"""
@@ -74,7 +74,7 @@ def start_center_updates(
     may also arrive in pieces, with the same result.
     """
     spark, model = lines.sparkSession, bundle.best
-    versions = Versions(spark, state_folder)
+    versions = Versions(spark, state_folder, KEPT_VERSIONS)
     if versions.latest() is None:
         fresh = _State(list(model.centers), list(model.centers.values()))
         versions.publish({"state": asdict(fresh)}, None)

@@ -75,7 +75,7 @@ def start_live_system(
 ) -> LiveSystem:
     """Answer ``requests`` from the bundle in ``bundle_folder``, and keep renewing that bundle.
 
-    Scoring never waits for training. It switches between two batches, once a new bundle is
+    Scoring goes on during training, and switches between two batches once a new bundle is
     complete. Landed files and answers go to ``landed`` and ``answers`` under ``work_folder``.
     """
     spark = messages.sparkSession

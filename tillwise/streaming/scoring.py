@@ -40,7 +40,7 @@ def start_answering_with_newest(
     progress_folder: str,
     interval: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Like ``start_answering``, but each batch uses the bundle saved last: its ``bundle_version``."""
+    """Like ``start_answering``, but each batch takes the newest ``bundle_version`` of a folder."""
     spark = requests.sparkSession
 
     def with_newest(rows: DataFrame) -> DataFrame:

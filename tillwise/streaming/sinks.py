@@ -5,8 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.session import default_settings
-from tillwise.sources.files import Folder, batched_listing
+from tillwise.session import WIDE_ROW_SETTINGS, default_settings
+from tillwise.sources.files import Folder
 from tillwise.sources.versioned import OutputTable
 
 DEFAULT_INTERVAL = "30 seconds"
@@ -14,6 +14,8 @@ DEFAULT_INTERVAL = "30 seconds"
 # Versions of a table that a stream leaves in place for readers that are still busy with them.
 KEPT_VERSIONS = 60
 
+_POOL = "spark.scheduler.pool"
+
 # State without a time limit outgrows the heap, so it is kept on disk and saved as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,14 +28,24 @@ _STATE_SETTINGS = {
 def start(
     spark: SparkSession, writer: DataStreamWriter, progress_folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that saves its progress and state in ``progress_folder``."""
+    """Start a query that saves its progress and state in ``progress_folder``.
+
+    Unless the caller has chosen a scheduler pool, it gets its own. Under fair scheduling its
+    batches then do not queue behind the long jobs of another query.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, _STATE_SETTINGS), batched_listing(spark):
-        return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    context = spark.sparkContext
+    chosen_pool = context.getLocalProperty(_POOL)
+    context.setLocalProperty(_POOL, chosen_pool or progress_folder)
+    try:
+        with default_settings(spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
+            return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+    finally:
+        context.setLocalProperty(_POOL, chosen_pool)
 
 
 def mirror_table(stream: DataFrame, output: str) -> OutputTable:
-    """The table in which ``stream`` keeps its current rows; readable even before the first batch."""
+    """The table in which ``stream`` keeps its current rows; readable before the first batch."""
     table = OutputTable(stream.sparkSession, output, KEPT_VERSIONS)
     table.create(stream.schema)
     return table
