@@ -1,15 +1,17 @@
 """The stages chained together, from Python and from the command line."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from tests.support import shop
 from tests.support.frames import dicts, tuples
+from tests.support.workbooks import HEADERS, SALE_RECORD
 from tillwise.bundle import UnusableBundleError
 from tillwise.cli import main
 from tillwise.jobs.end_to_end import run_all_stages
-from tillwise.sources.bundles import load_bundle
+from tillwise.sources.bundles import load_bundle, save_bundle
 from tillwise.sources.tables import SCORE_REQUESTS
 from tillwise.streaming.scoring import read_routed
 
@@ -48,6 +50,27 @@ def test_the_stages_from_the_command_line(spark, tmp_path, odd_tables, capsys):
     assert "model_3" in capsys.readouterr().out
 
 
+def test_a_csv_export_is_published_without_its_unreadable_numbers(spark, tmp_path):
+    lines = [",".join(HEADERS), ",".join(map(str, SALE_RECORD)), "1,A,Mug,six,today,2.5,7,France"]
+    export = shop.write_files(tmp_path / "export", {"lines.csv": "\n".join(lines)})
+    main(["publish-table", export, f"{tmp_path}/topic", "--format", "csv"], spark)
+    (message,) = spark.read.parquet(f"{tmp_path}/topic").collect()
+    assert json.loads(message.payload) == shop.RECORD
+
+
+def test_a_single_request_is_answered_as_json(spark, tmp_path, capsys):
+    save_bundle(spark, shop.BUNDLE, str(tmp_path))
+    main(["ask", "/predict/best", '{"quantity": 5, "price": 10.5}', str(tmp_path)], spark)
+    assert json.loads(capsys.readouterr().out) == {
+        "model": "model_2",
+        "cluster": 1,
+        "input": {"quantity": 5.0, "price": 10.5},
+        "silhouette_score": 0.57,
+    }
+    with pytest.raises(SystemExit, match="bad_price"):
+        main(["ask", "/predict/best", '{"quantity": 5}', str(tmp_path)], spark)
+
+
 @pytest.mark.parametrize(
     "command",
     [

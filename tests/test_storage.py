@@ -79,6 +79,17 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert table.version == 2
 
 
+def test_frequent_upserts_are_laid_over_the_table_until_it_is_rewritten(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), keep_versions=1)
+    table.upsert(keyed(spark, (1, "old", "a"), (2, "old", "a")), ["k"], "p")
+    first_files, expected = set(table.read().inputFiles()), {2: (2, "old", "a")}
+    for step, change in enumerate([(1, "x", "a"), (3, "y", "b"), (1, "z", "a"), (4, "w", "c")], 1):
+        table.upsert(keyed(spark, change), ["k"], "p", rewrite_every=4)
+        expected[change[0]] = change
+        assert_same_rows(table.read(), expected.values())
+        assert (first_files <= set(table.read().inputFiles())) == (step < 4)
+
+
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path))
     table.replace(spark.range(2))

@@ -1,5 +1,6 @@
 """Publish, land, train and score retail transactions on Spark."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,10 +13,11 @@ from tillwise.jobs import publish, score, train, upkeep
 from tillwise.jobs.audiences import write_audiences
 from tillwise.jobs.end_to_end import run_all_stages
 from tillwise.operators.kmeans import KMeansSettings
+from tillwise.operators.requests import PREDICTION_ENDPOINTS, answer
 from tillwise.operators.scoring import SERVICES
 from tillwise.plans.catalog import named_queries
 from tillwise.reports.models import bundle_table
-from tillwise.session import build_session
+from tillwise.session import build_session, local_frame
 from tillwise.sources.bundles import load_bundle, save_bundle, served_bundle
 from tillwise.sources.landed import follow_lines
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS, TOPIC_MESSAGES
@@ -34,7 +36,7 @@ _KMEANS_OPTIONS = {
 # Every argument that some command takes.
 _ARGUMENTS = {
     "workbooks": {"help": "folder of .xlsx files, at any depth"},
-    "export": {"help": "Parquet table of raw invoice lines"},
+    "export": {"help": "table of raw invoice lines"},
     "topic": {"type": parse_topic, "help": "kafka://SERVERS[/NAME], or a folder of messages"},
     "messages": {"help": "Parquet table of topic messages"},
     "landed": {"help": "folder of landed JSON Lines files"},
@@ -45,8 +47,11 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "progress": {"help": "folder in which the stream saves its progress"},
     "service": {"choices": _SERVICES},
+    "endpoint": {"choices": [*(service.endpoint for service in SERVICES), *PREDICTION_ENDPOINTS]},
+    "body": {"help": 'JSON such as {"quantity": 3, "price": 5.35}'},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--save": {"metavar": "FOLDER", "help": "write all rows to a new folder, and show none"},
+    "--format": {"default": "parquet", "choices": ["parquet", "orc", "csv"]},
     "--model": {"help": "name of the model to use instead of the best one"},
     "--alias": {"nargs": 2, "action": "append", "default": [], "metavar": ("SPELLING", "HEADER")},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches (%(default)s)"},
@@ -85,6 +90,10 @@ def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
     return load_bundle(spark, args.bundle)
 
 
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.load(args.export, args.format, header=True, multiLine=True, escape='"')
+
+
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return LANDED_LINES.read(spark, args.lines)
 
@@ -103,10 +112,10 @@ def _publish_workbooks(spark: SparkSession, args: Namespace) -> None:
     publish.publish_workbooks(spark, args.workbooks, args.topic, dict(args.alias))
 
 
-@_command("publish-table", "export", "topic")
+@_command("publish-table", "export", "topic", "--format")
 def _publish_table(spark: SparkSession, args: Namespace) -> None:
     """Send the complete rows of an exported table to the topic."""
-    publish.publish_table(spark.read.parquet(args.export), args.topic)
+    publish.publish_table(_export(spark, args), args.topic)
 
 
 @_command("land", "topic", *_STREAM)
@@ -151,6 +160,16 @@ def _models(spark: SparkSession, args: Namespace) -> None:
     bundle_table(spark, _bundle(spark, args)).drop("members").show(1000, truncate=False)
 
 
+@_command("ask", "endpoint", "body", "bundle")
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Print the response to one request as JSON."""
+    request = local_frame(spark, [(args.endpoint, args.body)], "endpoint string, body string")
+    (row,) = answer(request, _bundle(spark, args)).collect()
+    if row.status != "ok":
+        raise SystemExit(f"Rejected: {row.status}")
+    print(json.dumps(row[row.route].asDict(recursive=True), indent=2))
+
+
 @_command("answer", "service", "requests", "bundle", "output")
 def _answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of requests to one service."""
@@ -212,10 +231,10 @@ def _track_centers(spark: SparkSession, args: Namespace) -> None:
     centers.start_center_updates(lines, bundle, args.output, interval).awaitTermination()
 
 
-@_command("quarantine-lines", "export", "output")
+@_command("quarantine-lines", "export", "output", "--format")
 def _quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Split an export into complete and incomplete lines."""
-    upkeep.quarantine_incomplete(spark.read.parquet(args.export), args.output)
+    upkeep.quarantine_incomplete(_export(spark, args), args.output)
 
 
 @_command("quarantine-messages", "messages", "output")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.sql import columns, literal, struct, with_columns, with_costly_columns
 from tillwise.functions.times import clock_text, iso_instant
-from tillwise.functions.values import is_finite, plain_decimal
+from tillwise.functions.values import is_finite, parse_number, plain_decimal
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +81,15 @@ def with_field_names(raw: DataFrame) -> DataFrame:
 def is_sendable(raw: DataFrame) -> str:
     """SQL: a message can carry the row. Its numbers are finite, and its quantity fits 32 bits."""
     kinds = dict(raw.dtypes)
-    limits = [is_finite(name) for name in FIELD_NAMES if kinds[name] in ("double", "float")]
-    limits.append(f"double(quantity) > {-(2**31) - 1} AND double(quantity) < {2**31}")
-    return " AND ".join(f"coalesce({limit}, true)" for limit in limits)
+    numbers = {
+        field.name: _number(field.name, kinds[field.name])
+        for field in FIELDS
+        if field.kind != "string" or kinds[field.name] == "double"
+    }
+    limits = {name: is_finite(number) for name, number in numbers.items()}
+    quantity = numbers["quantity"]
+    limits["quantity"] = f"{quantity} > {-(2**31) - 1} AND {quantity} < {2**31}"
+    return " AND ".join(f"({name} IS NULL OR ({limit}) IS TRUE)" for name, limit in limits.items())
 
 
 def to_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,9 +105,13 @@ def to_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.where(is_sendable(raw)).select(*keep, *columns(**fields))
 
 
+def _number(name: str, raw_kind: str) -> str:
+    return parse_number(name) if raw_kind == "string" else f"double({name})"
+
+
 def _convert(field: Field, raw_kind: str) -> str:
     if field.kind != "string":
-        return f"{field.kind}(double({field.name}))"
+        return f"{field.kind}({_number(field.name, raw_kind)})"
     if raw_kind == "double":
         return plain_decimal(field.name, keep_point=True)
     if raw_kind == "timestamp":

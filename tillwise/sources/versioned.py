@@ -7,7 +7,7 @@ run that dies half way leaves the earlier output as it was.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tillwise.sources.files import Folder, batched_listing
 
 
 class Versions:
-    """The numbered manifests of one output folder. A manifest names its files under 'paths'.
+    """The numbered manifests of one output folder.
 
     A stream publishes a version with every batch. With ``keep``, this object removes what it has
     itself written once that many newer versions exist. The files of earlier runs always stay.
@@ -28,7 +28,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.folder = Folder(spark, root)
         self._keep = keep
-        self._own_manifests: dict[str, dict] = {}
+        self._own_manifests: dict[str, str] = {}
         self._own_folders: set[str] = set()
 
     def new_data_folder(self) -> str:
@@ -46,10 +46,11 @@ class Versions:
         """Publish the manifest that follows ``after``; fails if another writer was quicker."""
         manifest = {**content, "version": after["version"] + 1 if after else 1}
         draft, name = f"versions/_{uuid.uuid4().hex}", f"versions/{manifest['version']:010d}.json"
-        self.folder.write_text(draft, json.dumps(manifest, indent=1))
+        text = json.dumps(manifest, indent=1)
+        self.folder.write_text(draft, text)
         self.folder.publish(draft, name)
         if self._keep:
-            self._own_manifests[name] = manifest
+            self._own_manifests[name] = text
             self._discard_superseded()
         return manifest
 
@@ -57,16 +58,14 @@ class Versions:
         for name in list(self._own_manifests)[: -self._keep]:
             self.folder.discard(name)
             del self._own_manifests[name]
-        kept = self._own_manifests.values()
-        needed = {path for manifest in kept for path in manifest.get("paths", {}).values()}
         for name in list(self._own_folders):
-            if not any(path.startswith(name) for path in needed):
+            if not any(name in text for text in self._own_manifests.values()):
                 self.folder.discard(name)
                 self._own_folders.remove(name)
 
 
 class OutputTable:
-    """A Parquet table that is written in ``Versions``, by one job at a time."""
+    """A Parquet table that is written in ``Versions``, by one job at a time and in one way."""
 
     def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self._spark = spark
@@ -87,7 +86,7 @@ class OutputTable:
         rows = self._rows(manifest)
         if part is None:
             return rows
-        return rows.where(f"part = {literal(part)}").select(*manifest["parts"][part])
+        return rows.where(f"part = {literal(part)}").select(*_quoted(manifest["parts"][part]))
 
     def create(self, schema: StructType) -> None:
         """Publish an empty first version, unless the table exists."""
@@ -123,38 +122,51 @@ class OutputTable:
         """Replace the partitions in which ``rows`` fall, with few files each; keep the others."""
         self._replace_partitions(rows, partition_by, self._versions.latest())
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], partition_by: str) -> None:
-        """Insert or replace rows by their ``keys``, rewriting only the partitions they touch.
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], partition_by: str, rewrite_every: int = 1
+    ) -> None:
+        """Insert or replace rows by their ``keys``. A key must always fall in the same partition.
 
-        A key must always fall in the same partition. Without changes, no version is added.
+        Changes are written beside the table, and ``read`` lays them over it. Only one upsert in
+        ``rewrite_every`` rewrites the partitions that they touch. Without changes, nothing happens.
         """
         current = self._versions.latest()
         if not (current and current["paths"]):
             self._replace_partitions(changes, partition_by, current)
             return
-        changes.persist()
-        try:
-            touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-            if not touched:
-                return
-            partition = F.col(partition_by)
-            stored = self._rows(current).where(
-                partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-            )
-            same_key = F.expr(" AND ".join(f"stored.`{key}` <=> changes.`{key}`" for key in keys))
-            kept = stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti")
-            self._replace_partitions(kept.unionByName(changes), partition_by, current)
-        finally:
-            changes.unpersist()
+        written = list(self._write(changes, None).values())
+        if self._scan(current, written).isEmpty():
+            return
+        overlaid = current | {"keys": list(keys), "changes": current.get("changes", []) + written}
+        if len(overlaid["changes"]) < rewrite_every:
+            self._versions.publish(overlaid, current)
+            return
+        partition = F.col(partition_by)
+        changed = self._scan(overlaid, overlaid["changes"]).select(partition).distinct()
+        touched = [row[0] for row in changed.collect()]
+        is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
+        self._replace_partitions(self._rows(overlaid).where(is_touched), partition_by, current)
 
     def _rows(self, manifest: dict) -> DataFrame:
+        names = _quoted(field["name"] for field in manifest["schema"]["fields"])
+        stored = self._scan(manifest, list(manifest["paths"].values())).select(*names)
+        if "changes" not in manifest:
+            return stored
+        keys, changes = _quoted(manifest["keys"]), self._scan(manifest, manifest["changes"])
+        place = f"array_position({literal(manifest['changes'])}, concat('data/write=', write))"
+        recency = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {place} DESC)"
+        newest = changes.withColumn("_recency", F.expr(recency)).where("_recency = 1")
+        same_key = F.expr(" AND ".join(f"stored.{key} <=> changes.{key}" for key in keys))
+        kept = stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti")
+        return kept.union(newest.select(*names))
+
+    def _scan(self, manifest: dict, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        if not manifest["paths"]:
+        if not paths:
             return local_frame(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path("data"))
         with batched_listing(self._spark):
-            rows = reader.parquet(*map(self._folder.path, manifest["paths"].values()))
-        return rows.select(*(f"`{name}`" for name in schema.names))
+            return reader.parquet(*map(self._folder.path, paths))
 
     def _replace_partitions(self, rows: DataFrame, partition_by: str, current: dict | None) -> None:
         # Rebalancing gathers each partition's rows, yet splits a large partition among tasks.
@@ -171,3 +183,7 @@ class OutputTable:
 
     def _publish(self, schema: StructType, paths: dict, current: dict | None, **extra) -> None:
         self._versions.publish({"schema": schema.jsonValue(), "paths": paths, **extra}, current)
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]
