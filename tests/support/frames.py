@@ -13,7 +13,7 @@ from tillwise.session import build_session
 
 
 def start_session(folder):
-    """A local session. Its odd time zone shows up any result that depends on the zone."""
+    """A local session that shows up any cross join, and any result that depends on the zone."""
     spark = SparkSession.getActiveSession() or build_session(
         {
             "spark.master": "local[4]",
@@ -23,6 +23,7 @@ def start_session(folder):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

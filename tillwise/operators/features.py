@@ -143,9 +143,15 @@ def _json_number(text: str) -> str:
     return or_zero(f"""IF({overflowed}, double(btrim({text}, '"')), {number})""")
 
 
-def distinct_points(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each ``quantity`` and ``price`` of a group once, with its ``weight`` in rows; stored."""
-    return materialize(features.groupBy(*by, *FEATURES).agg(*columns(weight="count(*)")))
+def distinct_points(
+    features: DataFrame, by: Sequence[str] = (), subset: str = literal(ALL)
+) -> DataFrame:
+    """Each ``quantity`` and ``price`` of a group once, with its ``weight`` in rows; stored.
+
+    ``subset`` is SQL for the name under which points are clustered together.
+    """
+    groups = features.groupBy(*columns(subset=subset), *by, *FEATURES)
+    return materialize(groups.agg(*columns(weight="count(*)")))
 
 
 def feature_values(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -196,9 +202,9 @@ def prepare(features: DataFrame) -> Preparation:
     return Preparation(fences, *fit_scaler(inliers, fences), inliers)
 
 
-def standard_points(points: DataFrame, scaler: Scaler, subset: str = literal(ALL)) -> DataFrame:
+def standard_points(points: DataFrame, scaler: Scaler) -> DataFrame:
     """Weighted points as clustering takes them: ``subset``, two z columns and ``weight``."""
-    return points.select(*columns(subset=subset, **standardized(scaler)), "weight")
+    return points.select("subset", *columns(**standardized(scaler)), "weight")
 
 
 def prepare_groups(points: DataFrame, key: str) -> DataFrame:

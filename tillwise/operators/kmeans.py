@@ -32,6 +32,18 @@ _SAME_POINT = 1e-18
 # In very tight clusters even a tiny move matters, unless it gains under this share of inertia.
 _NEGLIGIBLE_GAIN = 1e-3
 
+# Tests on a fit after ``_iterate``. One that lacks a cluster starts it at its remotest point.
+_LACKS_CLUSTER = f"(size(centers) < cluster_count AND remoteness > {literal(_SAME_POINT)})"
+_GAINS_LITTLE = f"(gain <= {_NEGLIGIBLE_GAIN} * inertia OR shift <= {literal(_SAME_POINT)})"
+_NEXT_CENTERS = f"IF({_LACKS_CLUSTER}, array_append(means, remotest), means)"
+
+# Aggregates over the points of one cluster, after ``with_nearest``.
+CLUSTER_SUMS = {
+    "members": "sum(weight)",
+    "inertia": "sum(weight * squared_gap)",
+    "mean": "array(sum(weight * z_quantity) / sum(weight), sum(weight * z_price) / sum(weight))",
+}
+
 _FIT = ("subset", "cluster_count", "first_start")
 _PROPOSALS = """subset string, cluster_count int, first_start int, starts array<int>,
     centers array<array<double>>"""
@@ -94,10 +106,8 @@ def fit_starts(
     if there are fewer distinct points.
     """
     cluster_counts = list(cluster_counts or [settings.clusters])
-    lacks_cluster = f"size(centers) < cluster_count AND remoteness > {literal(_SAME_POINT)}"
-    is_settled = f"""shift <= {literal(settings.tolerance)} AND NOT ({lacks_cluster})
-        AND (gain <= {literal(_NEGLIGIBLE_GAIN)} * inertia OR shift <= {literal(_SAME_POINT)})"""
-    next_centers = f"IF({lacks_cluster}, array_append(means, remotest), means)"
+    moves_little = f"shift <= {literal(settings.tolerance)}"
+    is_settled = f"{moves_little} AND {_GAINS_LITTLE} AND NOT {_LACKS_CLUSTER}"
 
     pending = materialize(_propose(points, settings, cluster_counts))
     pending_bytes = size_in_bytes(pending)
@@ -109,7 +119,7 @@ def fit_starts(
         done = "true" if iteration == settings.max_iterations else is_settled
         finished.append(measured.where(done))
         pending = measured.where(f"NOT ({done})")
-        pending = pending.selectExpr(*_FIT, "starts", f"{next_centers} AS centers")
+        pending = pending.selectExpr(*_FIT, "starts", f"{_NEXT_CENTERS} AS centers")
         pending_bytes = size_in_bytes(pending)
         if not pending_bytes:
             break
@@ -152,15 +162,8 @@ def with_nearest(paired: DataFrame, most_centers: int) -> DataFrame:
     )
 
 
-# Aggregates over the points of one cluster, after ``with_nearest``.
-CLUSTER_SUMS = {
-    "members": "sum(weight)",
-    "inertia": "sum(weight * squared_gap)",
-    "mean": "array(sum(weight * z_quantity) / sum(weight), sum(weight * z_price) / sum(weight))",
-}
-
-
 def _iterate(paired: DataFrame, most_centers: int) -> DataFrame:
+    """One row per fit: its non-empty clusters, and what moving to their ``means`` would change."""
     # The hash settles ties between equally remote points the same way in every run.
     remoteness = f"squared_gap * (1 + 1e-9D * {unit_hash('float(z_quantity)', 'float(z_price)')})"
     clusters = (

@@ -63,7 +63,7 @@ def slice_points(features: DataFrame, order: Sequence[str], preparation: Prepara
     subsets = counted.selectExpr("*", f"model_3 - model_2 AS {NEWEST_THIRD}").unpivot(
         list(FEATURES), [*MODEL_NAMES, NEWEST_THIRD], "subset", "weight"
     )
-    return standard_points(subsets.where("weight > 0"), preparation.scaler, "subset")
+    return standard_points(subsets.where("weight > 0"), preparation.scaler)
 
 
 @dataclass(frozen=True)

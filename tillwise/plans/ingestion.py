@@ -119,7 +119,7 @@ FROM file_records GROUP BY ALL"""
 
 def drop_replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that remain once a restarted publisher's copies are set aside."""
-    lines = LANDED_LINES.load(spark, data_dir, spread=True)
+    lines = LANDED_LINES.load(spark, data_dir)
     table = upkeep.drop_replays(lines, scratch_folder(spark, "replays"))
     return table.read("kept").select("line_id", "invoice_no", "processed_time", "replay_count")
 

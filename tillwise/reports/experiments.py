@@ -154,9 +154,9 @@ def customer_clusters(lines: DataFrame, settings: KMeansSettings = DEFAULT_SETTI
         .groupBy("customer_id")
         .agg(*columns(line_count="count(*)", **{name: f"avg({name})" for name in FEATURES}))
     )
-    weighted = with_columns(customers, weight="1L")
-    scaler, _ = features.fit_scaler(weighted, fences)
-    fit = kmeans.fit_subsets(standard_points(weighted, scaler), settings).get(ALL)
+    points = features.distinct_points(customers)
+    scaler, _ = features.fit_scaler(points, fences)
+    fit = kmeans.fit_subsets(standard_points(points, scaler), settings).get(ALL)
     return _with_centers(customers, scaler, fit.centers if fit else [(0.0, 0.0)]).selectExpr(
         "customer_id",
         "line_count",

@@ -52,7 +52,7 @@ def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
     if file_size is None or file_size > _SMALL_FILE_BYTES:
         return rows
     tasks = min(file_size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
 
 WORKBOOKS = Table("workbooks", "file_path string, modified_at timestamp, content binary")

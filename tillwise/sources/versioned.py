@@ -170,7 +170,10 @@ class OutputTable:
 
     def _replace_partitions(self, rows: DataFrame, partition_by: str, current: dict | None) -> None:
         # Rebalancing gathers each partition's rows, yet splits a large partition among tasks.
-        written = self._write(rows.hint("rebalance", partition_by), partition_by)
+        # Creating files takes time even for few rows, so small partitions are spread out as well.
+        fine_grained = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+        with default_settings(rows.sparkSession, fine_grained):
+            written = self._write(rows.hint("rebalance", partition_by), partition_by)
         self._publish(rows.schema, {**(current["paths"] if current else {}), **written}, current)
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:

@@ -82,7 +82,7 @@ def start_center_updates(
     def update(batch: DataFrame, batch_no: int) -> None:
         manifest = versions.latest()
         state = _State(**manifest["state"])
-        points = standard_points(distinct_points(batch, ["month"]), bundle.scaler, "string(month)")
+        points = standard_points(distinct_points(batch, subset="string(month)"), bundle.scaler)
         points = points.where(f"greatest(abs(z_quantity), abs(z_price)) <= {float(reach)}D")
         for (month,) in sorted(points.select("subset").distinct().collect()):
             if (batch_no, month) > (state.last_batch, state.last_month):
