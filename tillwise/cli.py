@@ -8,7 +8,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.bundle import Bundle
+from tillwise.bundle import Bundle, UnusableBundleError
 from tillwise.jobs import publish, score, train, upkeep
 from tillwise.jobs.audiences import write_audiences
 from tillwise.jobs.end_to_end import run_all_stages
@@ -75,7 +75,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
-    args.handler(spark or build_session(), args)
+    try:
+        args.handler(spark or build_session(), args)
+    except UnusableBundleError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:

@@ -1,4 +1,4 @@
-"""Ranks, running totals and top rows of groups that are too large for one task.
+"""Ranks, given positions and top rows of groups that are too large for one task.
 
 A window function sorts each group in a single task. Here a group is cut into ranges of its sort
 order instead. Every range is handled by its own task, and is told what came before it.
@@ -25,28 +25,40 @@ def with_rank(
     return ranged.selectExpr(*rows.columns, f"_before + _serial - _first_serial + 1 AS {name}")
 
 
-def with_running_total(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], row_bound: int
+def rows_at(
+    counts: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    positions: Sequence[str],
+    row_bound: int,
 ) -> DataFrame:
-    """``rows`` with the ``running`` sum of their ``weight`` and its ``total``, per group.
+    """The rows at some ``positions`` of each sorted group, where a row takes ``weight`` places.
 
+    Positions count from 1. They are SQL on the columns in ``by`` and the group's ``total`` weight.
+    That total is added to the rows, and so is the weight that comes ``before`` each of them.
     ``row_bound`` is a known limit on the rows of any group; a small one allows a plain window.
     """
-    frame = "ROWS UNBOUNDED PRECEDING"
+
+    def holds_position(before: str, weight: str) -> str:
+        return " OR ".join(f"({at}) - {before} BETWEEN 1 AND {weight}" for at in positions)
+
     if row_bound <= WINDOW_ROWS:
         group = f"{_partition_by(by)} ORDER BY {', '.join(order)}"
         whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return with_columns(
-            rows,
-            running=f"sum(weight) OVER ({group} {frame})",
+        placed = with_columns(
+            counts,
+            before=f"sum(weight) OVER ({group} ROWS UNBOUNDED PRECEDING) - weight",
             total=f"sum(weight) OVER ({group} {whole})",
         )
-    in_range = f"{_partition_by([*by, '_range'])} ORDER BY _serial"
-    return _in_ranges(rows, by, order, "weight").selectExpr(
-        *rows.columns,
-        f"_before + sum(weight) OVER ({in_range} {frame}) AS running",
-        "_total AS total",
-    )
+    else:
+        in_range = f"{_partition_by([*by, '_range'])} ORDER BY _serial ROWS UNBOUNDED PRECEDING"
+        ranges = _in_ranges(counts, by, order, "weight").withColumnRenamed("_total", "total")
+        placed = with_columns(
+            ranges.where(holds_position("_before", "_weight")),
+            before=f"_before + sum(weight) OVER ({in_range}) - weight",
+        )
+    hits = placed.where(holds_position("before", "weight"))
+    return hits.select(*counts.columns, "before", "total")
 
 
 def top_rows(
@@ -79,6 +91,7 @@ def _in_ranges(
         .selectExpr(
             *by,
             "_range",
+            "_weight",
             "_first_serial",
             f"sum(_weight) OVER ({group} ORDER BY _range) - _weight AS _before",
             f"sum(_weight) OVER ({group}) AS _total",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillwise.functions.sql import columns, literal
-from tillwise.operators.ordering import with_running_total
+from tillwise.operators.ordering import rows_at
 
 
 def exact_quantiles(
@@ -18,15 +18,18 @@ def exact_quantiles(
     values, interpolated linearly between its neighbours.
     """
     histogram = counts.groupBy(*by, "value").agg(*columns(weight="sum(weight)"))
-    neighbours, quantiles = {}, {}
+    positions, quantiles = {}, {}
     for name, fraction in fractions.items():
-        position = f"{literal(fraction)} * (total - 1)"
         low, high = f"{name}_low", f"{name}_high"
-        neighbours[low] = f"double(min(IF(running > floor({position}), value, NULL)))"
-        neighbours[high] = f"double(min(IF(running > ceil({position}), value, NULL)))"
+        positions[low] = f"floor({literal(fraction)} * (total - 1)) + 1"
+        positions[high] = f"ceil({literal(fraction)} * (total - 1)) + 1"
         quantiles[name] = _between(low, high, f"(({literal(fraction)} * (row_count - 1)) % 1)")
+    neighbours = {
+        name: f"double(max(IF(before < {position}, value, NULL)))"
+        for name, position in positions.items()
+    }
     return (
-        with_running_total(histogram, by, ["value"], row_bound)
+        rows_at(histogram, by, ["value"], list(positions.values()), row_bound)
         .groupBy(*by)
         .agg(*columns(row_count="max(total)", **neighbours))
         .select(*by, "row_count", *columns(**quantiles))

@@ -32,10 +32,10 @@ def mark_replays(lines: DataFrame) -> DataFrame:
         )
     )
     names = [f"`{name}`" for name in lines.columns]
-    judged = joins.lookup(suspects, records, FIELD_NAMES).selectExpr(
+    compared = joins.lookup(suspects, records, FIELD_NAMES).selectExpr(
         *names, "processed_time > first_landed AS is_replay", "replay_count"
     )
-    return judged.union(screened.where("is_suspect IS NULL").selectExpr(*names, "false", "0L"))
+    return compared.union(screened.where("is_suspect IS NULL").selectExpr(*names, "false", "0L"))
 
 
 def _with_suspicion(lines: DataFrame) -> DataFrame:

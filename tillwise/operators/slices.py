@@ -108,12 +108,9 @@ def _narrow(
         counts = materialize(counts)
         row_bound = counts.count()
     tagged = counts.withColumn("search", F.explode(tags)).where("search IS NOT NULL")
-    position = f"{literal([search.position for search in searches])}[search] - (running - weight)"
-    hits = (
-        ordering.with_running_total(tagged, ["search"], wanted, row_bound)
-        .selectExpr("*", f"{position} AS remainder")
-        .where("remainder BETWEEN 1 AND weight")
-    )
+    position = f"get({literal([search.position for search in searches])}, search)"
+    hits = ordering.rows_at(tagged, ["search"], wanted, [position], row_bound)
+    hits = hits.selectExpr("*", f"{position} - before AS remainder")
     # Arrow gives timestamps with their zone, so they mean the same when they go back in a filter.
     found = sorted(hits.toArrow().to_pylist(), key=lambda hit: hit["search"])
     return [

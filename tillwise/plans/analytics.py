@@ -30,7 +30,7 @@ FROM labelled GROUP BY ALL"""
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much trade each outcome of each scoring rule gets, to judge the fixed thresholds."""
+    """How much trade each outcome of each scoring rule gets, to check the fixed thresholds."""
     return sales.rule_coverage(*_lines_and_bundle(spark, data_dir))
 
 
@@ -89,7 +89,7 @@ FROM scored GROUP BY ALL"""
 
 
 def clv_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of lifetime value per cluster and churn risk, to judge the tier thresholds."""
+    """The spread of lifetime value per cluster and churn risk, to check the tier thresholds."""
     return customers.value_quantiles(*_lines_and_bundle(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Queries that train, store and judge cluster models."""
+"""Queries that train, store and evaluate cluster models."""
 
 from datetime import datetime
 from functools import reduce

@@ -1,4 +1,4 @@
-"""Describe the models of a bundle, and judge them on today's history."""
+"""Describe the models of a bundle, and evaluate them on today's history."""
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence

@@ -11,7 +11,7 @@ from itertools import chain
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# What a damaged archive, damaged XML or a dangling reference raises.
+# What a damaged archive, damaged XML or a dangling link raises.
 READ_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
