@@ -32,6 +32,7 @@ def test_a_landed_folder_is_read_line_by_line(spark, tmp_path, odd_tables):
 
 
 def test_files_are_listed_with_their_bytes_and_records(spark, tmp_path):
+    # The broken last line is made up for the test.
     contents = {"a/b/é 1.json": '{"é": 1}\r\n\r\n{bad', "a/empty.json": "", "blank.json": " \n"}
     folder = shop.write_files(tmp_path, contents | {"a/x.json.tmp": "{}", "a/x.JSON": "{}"})
     expected = [("a/b/é 1.json", "a", 17, 2), ("a/empty.json", "a", 0, 0), ("blank.json", "", 2, 0)]

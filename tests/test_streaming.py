@@ -17,7 +17,7 @@ from tillwise.plans import streams
 from tillwise.sources.bundles import newest_bundle, save_bundle, served_bundle
 from tillwise.sources.landed import follow_lines
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS, TOPIC_MESSAGES
-from tillwise.sources.topics import FolderTopic
+from tillwise.sources.topics import FolderTopic, parse_topic
 from tillwise.sources.versioned import OutputTable
 from tillwise.streaming import centers, landing, live, scoring, totals
 
@@ -74,6 +74,17 @@ def test_landing_resumes_and_hides_unfinished_files(spark, run_roughly, odd_tabl
     assert landed.select("processed_time").distinct().count() == 2
 
 
+def test_a_backlog_is_landed_in_steps(spark, tmp_path):
+    for offset in range(3):
+        rows = [shop.message(offset, shop.payload())]
+        shop.write_table(tmp_path / "topic" / f"{offset}.parquet", TOPIC_MESSAGES, rows)
+    messages, output = parse_topic(f"{tmp_path}/topic?batch_bytes=1").follow(spark), f"{tmp_path}/o"
+    query = landing.start_landing(messages, output, f"{tmp_path}/progress", interval=None)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+    assert tuples(landing.read_landed(spark, output).select("topic_offset")) == [(0,), (1,), (2,)]
+
+
 def test_distinct_records_land_with_a_message_that_carried_them(spark, filled_tables):
     landed = streams.stream_drop_replays(spark, filled_tables)
     distinct = f"SELECT DISTINCT {sql.RECORD} FROM ({DECODED}) WHERE NOT {sql.IS_BLANK}"

@@ -87,6 +87,7 @@ def test_landed_files_are_trained_on_in_the_order_they_were_written(spark, tmp_p
     texts = [shop.payload(Quantity=quantity, UnitPrice=price) for quantity, price in pairs]
     imported = [json.dumps({"quantity": str(q), "price": p}) for q, p in pairs[35:]]
     landed = tmp_path / "landed"
+    # The broken first line is made up for the test; it counts as the point (0, 0).
     shop.write_files(landed, {"z/first.json": "\n".join(["{cut off", *texts[:20]])}, shop.moment(1))
     later = {"a/b/2.json": "\n\n".join(texts[20:35]), "import/3.json": "\r\n".join(imported)}
     shop.write_files(landed, later | {"a/ignored.txt": texts[0]}, shop.moment(2))

@@ -96,7 +96,7 @@ def silhouettes(
 
 
 def _strip_edges(turned: DataFrame, order: int) -> list[float]:
-    """Edges that share the points about evenly. They affect the load, not the result."""
+    """Edges that share the points about evenly. The sample only places them; all are scored."""
     count = turned.count()
     strips = min(max(math.isqrt(count) // (4 * order), min(count // 1000, 8)), _MAX_STRIPS)
     if strips < 2:

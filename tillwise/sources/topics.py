@@ -5,6 +5,7 @@ Both kinds take a ``payload`` column to send, and give a stream of ``topic_offse
 """
 
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,8 +119,13 @@ Topic = KafkaTopic | FolderTopic
 
 
 def parse_topic(address: str) -> Topic:
-    """The topic at ``kafka://SERVERS`` or ``kafka://SERVERS/NAME``; anything else is a folder."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+    """The topic at ``kafka://SERVERS`` or ``kafka://SERVERS/NAME``; anything else is a folder.
+
+    Its numeric settings may follow, as in ``?retries=3&batch_messages=1000000``.
+    """
+    place, _, query = address.partition("?")
+    settings = {key: int(value) for key, value in parse_qsl(query)}
+    if not place.startswith("kafka://"):
+        return FolderTopic(place, **settings)
+    servers, _, name = place.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or DEFAULT_TOPIC, **settings)

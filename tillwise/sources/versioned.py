@@ -134,10 +134,11 @@ class OutputTable:
         if not (current and current["paths"]):
             self._replace_partitions(changes, partition_by, current)
             return
-        written = list(self._write(changes, None).values())
-        if self._scan(current, written).isEmpty():
+        written = self._write(changes, None)["all"]
+        if self._scan(current, [written]).isEmpty():
+            self._folder.discard(written)
             return
-        overlaid = current | {"keys": list(keys), "changes": current.get("changes", []) + written}
+        overlaid = current | {"keys": list(keys), "changes": [*current.get("changes", []), written]}
         if len(overlaid["changes"]) < rewrite_every:
             self._versions.publish(overlaid, current)
             return
@@ -146,6 +147,7 @@ class OutputTable:
         touched = [row[0] for row in changed.collect()]
         is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
         self._replace_partitions(self._rows(overlaid).where(is_touched), partition_by, current)
+        self._folder.discard(written)
 
     def _rows(self, manifest: dict) -> DataFrame:
         names = _quoted(field["name"] for field in manifest["schema"]["fields"])
