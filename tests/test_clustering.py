@@ -124,6 +124,13 @@ def test_overlapping_subsets_are_scored_apart_and_repeatably(spark):
     assert silhouettes(frame.repartition(5), clusterings) == found
 
 
+def test_points_that_differ_only_in_their_last_digits_are_scored(spark):
+    points, centers = blobs(3000), np.array([(-1.0, 1.0), (1.0, 0.0)])
+    squeezed = Clustering("all", tuple(map(tuple, 100 + centers * 1e-7)))
+    (found,) = silhouettes(as_points(spark, all=100 + points * 1e-7), [squeezed])
+    assert found.overall == pytest.approx(brute_force.mean_silhouette(points, centers), abs=1e-4)
+
+
 def test_silhouette_of_degenerate_clusterings(spark):
     subsets = {
         "one_cluster": [(0, 0), (1, 0)],

@@ -102,10 +102,11 @@ def _strip_edges(turned: DataFrame, order: int) -> list[float]:
     if strips < 2:
         return [-math.inf, math.inf]
     share = literal(strips * _SAMPLES_PER_STRIP / count)
-    drawn = turned.where(f"{unit_hash('float(across)', 'float(along)')} < {share}").select("across")
+    drawn = turned.where(f"{unit_hash('across', 'along')} < {share}").select("across")
     sample = sorted(row.across for row in drawn.collect())
     cuts = {sample[len(sample) * strip // strips] for strip in range(1, strips) if sample}
-    return [-math.inf, *sorted(cuts), math.inf]
+    # Each strip starts at a real point, and the first one holds the least of them: none is empty.
+    return [-math.inf, *sorted(cuts.difference(sample[:1])), math.inf]
 
 
 def _strip_of(position: str, edges: list[float]) -> str:
@@ -116,6 +117,8 @@ def _strip_of(position: str, edges: list[float]) -> str:
 
 
 def _send(strips: DataFrame, edges: list[float], cluster_count: int, order: int) -> DataFrame:
+    """The packed ``points`` of each ``sender`` for each ``strip``: whole only for itself."""
+
     def send(rows: pa.Table) -> pa.Table:
         labels = rows["labels"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         belongs = (labels[:, :, None] == np.arange(cluster_count)).any(axis=1)
@@ -141,6 +144,7 @@ def _send(strips: DataFrame, edges: list[float], cluster_count: int, order: int)
 
 
 def _score(parcels: DataFrame, strip_count: int, spans: list[slice], order: int) -> DataFrame:
+    """One row per strip, with the ``members`` and silhouette ``sums`` of every cluster in it."""
     width = 2 + spans[-1].stop
 
     def weighted_scores(distances: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
