@@ -1,8 +1,12 @@
 """Every named query that has an SQL statement gives the rows of that statement."""
 
+import math
+
 import pytest
 
+from tests.support import shop
 from tests.support.frames import assert_same_rows, plan_of, run_sql
+from tillwise.bundle import Bundle, Metrics, Model
 from tillwise.plans.catalog import equivalent_sql, named_queries
 
 QUERIES = named_queries()
@@ -45,3 +49,19 @@ def test_query_copes_with_empty_tables(spark, empty_tables, name):
 )
 def test_query_matches_its_sql_beyond_the_size_limits(spark, odd_tables, as_if_large, name):
     check(spark, name, odd_tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["cluster_profiles", "customer_value_rollup", "monthly_cluster_mix", "reselect_best_model"],
+)
+def test_query_matches_its_sql_under_an_odd_bundle(spark, tmp_path, name):
+    centers = {-1: (1.0, -1.0), 0: (-0.5, 2.0), 7: (-0.5, 0.0), 9: (-50.0, 5e9)}
+    models = (
+        Model("NaN score", {4: (0.0, 0.0)}, Metrics(1, math.nan, "")),
+        Model("no centres", {}, Metrics(1, 0.9, "")),
+        Model("no metrics", {0: (0.0, 0.0), 1: (0.0, 0.0)}),
+        Model("the shop's best", centers, Metrics(1, 0.1, "")),
+    )
+    bundle = Bundle(shop.BUNDLE.scaler, models)
+    check(spark, name, shop.write_tables(tmp_path, bundle, **shop.odd_rows()))

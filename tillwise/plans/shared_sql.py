@@ -86,7 +86,7 @@ models AS (
         FROM model_centers GROUP BY model_name)
     LEFT JOIN model_scores USING (model_name)),
 best AS (
-    SELECT * FROM models WHERE NOT isnan(silhouette_score)
+    SELECT * FROM models WHERE silhouette_score::VARCHAR NOT LIKE '%nan'
     ORDER BY silhouette_score DESC, model_name LIMIT 1)"""
 
 # The nearest centre of the model ``m`` to the purchase (q, p).

@@ -179,6 +179,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.model_agreement(LANDED_LINES.load(spark, data_dir), bundle)
 
 
+# Unlike the query, this statement only knows the renumberings of clusters 0, 1 and 2.
 MODEL_AGREEMENT_SQL = f"""WITH {sql.LABELLED_LINES}, {sql.MODELS},
 assigned AS (
     SELECT line_id, m.model_name, ({sql.NEAREST}).cluster_no AS cluster_no
