@@ -13,14 +13,14 @@ _BYTES_WORTH_A_TASK = 2**18
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of table: its usual name and its schema.
+    """A kind of table: its usual name and its schema. Without one, the files' own is taken.
 
     Jobs that do much work per row ask for ``spread``. A table that is one small file is then
     dealt out among the cores; larger tables split well by themselves and are never shuffled.
     """
 
     name: str
-    schema: str
+    schema: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -32,7 +32,7 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
         """A table of this kind from a Parquet file or folder."""
-        rows = spark.read.schema(self.schema).parquet(path)
+        rows = (spark.read.schema(self.schema) if self.schema else spark.read).parquet(path)
         return _spread(rows, Folder(spark, path).file_size()) if spread else rows
 
     def follow(
