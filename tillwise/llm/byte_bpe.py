@@ -29,6 +29,17 @@ from tillwise.llm.perfect_hash import PerfectHash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Letters and digits added after Unicode 16, as hexadecimal code points. The tiktoken library takes
+# them for symbols, and so must we, although the regex package may know better.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_CLASS = "[{}]".format("".join(regex.sub(r"\w+", r"\\x{\g<0>}", _NEWER_CHARACTERS).split()))
+
 # A task remembers the ids of so many merged pieces, if they are at most so long.
 _REMEMBERED_PIECES = 400_000
 _REMEMBERED_LENGTH = 32
@@ -54,10 +65,7 @@ class Vocabulary:
 
     def encode_batch(self, texts: list[bytes], remembered: dict[bytes, tuple]) -> pa.ListArray:
         """The ids of each text. Every different piece of the batch is looked up once."""
-        split = [
-            pa.array(self._pattern.findall(text.decode(errors="replace")), pa.string())
-            for text in texts
-        ]
+        split = [pa.array(pieces, pa.string()) for pieces in self._split(texts)]
         pieces = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
         different = pieces.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         encoded = [
@@ -75,6 +83,15 @@ class Vocabulary:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
+    def _split(self, texts: list[bytes]) -> Iterator[list[str]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        masked = pc.replace_substring_regex(pa.array(decoded, pa.string()), _NEWER_CLASS, "\ufffd")
+        for text, stand_in in zip(decoded, masked.to_pylist()):
+            if stand_in == text:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[slice(*piece.span())] for piece in self._pattern.finditer(stand_in)]
+
     def _merged(self, piece: bytes, remembered: dict[bytes, tuple]) -> tuple[int, ...]:
         ids = remembered.get(piece)
         if ids is None:
