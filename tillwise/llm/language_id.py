@@ -203,8 +203,9 @@ def _epoch(
 
 
 def _temperature(aside: DataFrame, model: LanguageModel) -> float:
-    """The divisor of the logits with the least log loss on ``aside``; 1 if that is empty.
+    """The divisor of the logits with the best Brier score on ``aside``; 1 if that is empty.
 
+    Unlike the log loss, that score lets no few mislabelled texts make the model doubt all others.
     The labels are softened by Laplace's rule, or a faultless model would be made infinitely sure.
     """
     logits = map_texts(F.col("content"), model.logit_kernel(), "array<float>")
@@ -216,7 +217,7 @@ def _temperature(aside: DataFrame, model: LanguageModel) -> float:
     wanted = (len(scored) * np.eye(classes)[scored["label"].to_numpy()] + 1) / (len(scored) + classes)
 
     def loss(temperature: float) -> float:
-        return -(wanted * np.log(_softmax(found / temperature) + 1e-300)).sum()
+        return ((_softmax(found / temperature) - wanted) ** 2).sum()
 
     return float(min(np.geomspace(0.05, 20, 121), key=loss))
 
