@@ -42,13 +42,18 @@ _EM_TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on ``count / per``: good inside ``good``, bad outside ``tolerable``, else abstains."""
+    """Votes on ``count / per``: good inside ``good``, bad outside ``tolerable``, else abstains.
+
+    Its author vouches that it is right about good texts at least ``trusted_to`` of the time.
+    Without that anchor, a corpus of mostly junk would teach the model that junk is good.
+    """
 
     name: str
     count: str
     per: str
     good: tuple[float, float]
     tolerable: tuple[float, float]
+    trusted_to: float = 0.9
 
     def vote(self, signals: Column) -> Column:
         """The vote on a struct of ``text_signals``. It abstains where ``per`` is 0."""
@@ -217,8 +222,8 @@ def _most_likely_model(rules: Sequence[Rule], patterns: list, beliefs: list[floa
         return share(right, wrong)
 
     accuracies = {
-        rule: Accuracy(accuracy(good, position, GOOD), accuracy(bad, position, BAD))
-        for position, rule in enumerate(rules)
+        rule: Accuracy(max(accuracy(good, at, GOOD), rule.trusted_to), accuracy(bad, at, BAD))
+        for at, rule in enumerate(rules)
     }
     return VoteModel(share(sum(n for _, n in good), sum(n for _, n in bad)), accuracies)
 
