@@ -3,7 +3,6 @@
 import base64
 import hashlib
 import io
-import posixpath
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -12,7 +11,8 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from tillwise.tasks.stores import Store
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -88,31 +88,30 @@ def write_shard(
     A file gets its name only when it is complete. Two attempts at a shard write the same bytes
     under the same names, so it does not matter which of them finishes last.
     """
-    system, root = _locate(folder)
+    store = Store(folder)
     members = ((record.page_id, compress_record(record, date)) for record in records)
     waiting = next(members, None)
     for number in count():
         if waiting is None:
             return
         name = f"pages-{shard:06d}-{number:04d}.warc.gz"
-        draft = posixpath.join(root, f".{name}.{uuid.uuid4().hex}.open")
+        draft = store.path(f".{name}.{uuid.uuid4().hex}.open")
         first_id, checksum, written, size = waiting[0], hashlib.sha256(), 0, 0
-        with system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
+        with store.system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
             while waiting and (not written or size + len(waiting[1]) <= max_file_bytes):
                 last_id, member = waiting
                 file.write(member)
                 checksum.update(member)
                 written, size, waiting = written + 1, size + len(member), next(members, None)
-        system.move(draft, posixpath.join(root, name))
+        store.system.move(draft, store.path(name))
         yield ArchiveFile(name, written, size, checksum.hexdigest(), first_id, last_id)
 
 
 def read_file(folder: str, name: str, expected_records: int) -> Iterator[Record]:
     """Stream the records of one file. Fails, naming it, if a digest or their number is wrong."""
-    system, root = _locate(folder)
-    found = 0
+    store, found = Store(folder), 0
     try:
-        with system.open_input_stream(posixpath.join(root, name), compression="gzip") as file:
+        with store.system.open_input_stream(store.path(name), compression="gzip") as file:
             stream = io.BufferedReader(file, 2**20)
             while first_line := stream.readline():
                 if first_line != _VERSION_LINE:
@@ -143,9 +142,3 @@ def _parse_record(stream: BinaryIO) -> Record:
     size = int(http_head.removeprefix(_HTTP_HEAD))
     kept = payload if kind == RESPONSE else None
     return Record(page_id, headers["WARC-Target-URI"], kind, refers_to, size, payload_digest, kept)
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop names it, which is without escapes."""
-    scheme, _, rest = folder.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
