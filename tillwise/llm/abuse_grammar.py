@@ -2,11 +2,11 @@
 
 A lexicon turns the words of a clause into symbols. Five transducers, composed into one, then read
 them: the first two pick an insult or a threat as the clause's head, the third asks whom it is aimed
-at, and the last two discount it if it is denied or merely reported. A clause is worth its best
-reading, so "you are an idiot" scores high, and "you are not an idiot" or "kill the process" low.
+at, and the last two discount it if it is denied or merely reported. A clause is worth the sum of its
+readings: "you are an idiot" scores 1, "you stupid idiot" 2, and "you are not an idiot" or "kill the
+process" close to 0.
 """
 
-import math
 import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
@@ -50,10 +50,6 @@ _CLAUSE = re.compile(r"[^.!?;\n]+(?:[.!?;]+[\"”»]?)?")
 _TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»]")
 
 
-def _cost(factor: float) -> float:
-    return -math.log(factor)
-
-
 def insult_transducer() -> Transducer:
     """May promote any insult to the head of the clause."""
 
@@ -71,7 +67,7 @@ def threat_transducer() -> Transducer:
     def arcs(declared, symbol):
         yield Arc(symbol, declared or symbol == INTENT)
         if symbol == HARM:
-            yield Arc(MENACE, declared, 0.0 if declared else _cost(UNDECLARED_THREAT))
+            yield Arc(MENACE, declared, 1.0 if declared else UNDECLARED_THREAT)
 
     return Transducer(ALPHABET, False, arcs)
 
@@ -89,8 +85,8 @@ def target_transducer() -> Transducer:
     def final(state):
         head, aimed = state
         if head is None:
-            return math.inf
-        return 0.0 if aimed else _cost(UNAIMED_INSULT if head == ABUSE else UNAIMED_THREAT)
+            return 0.0
+        return 1.0 if aimed else UNAIMED_INSULT if head == ABUSE else UNAIMED_THREAT
 
     return Transducer(ALPHABET, (None, False), arcs, final)
 
@@ -100,7 +96,7 @@ def negation_transducer() -> Transducer:
 
     def arcs(denied, symbol):
         still_denied = symbol == NEGATION or denied and symbol not in (OTHER, TARGET)
-        yield Arc(symbol, still_denied, _cost(DENIED) if denied and symbol in HEADS else 0.0)
+        yield Arc(symbol, still_denied, DENIED if denied and symbol in HEADS else 1.0)
 
     return Transducer(ALPHABET, False, arcs)
 
@@ -109,12 +105,12 @@ def reported_speech_transducer() -> Transducer:
     """Discounts a head between quotation marks, or anywhere after a verb of saying."""
 
     def arcs(voice, symbol):
-        cost = _cost(REPORTED) if voice != "own" and symbol in HEADS else 0.0
+        weight = REPORTED if voice != "own" and symbol in HEADS else 1.0
         if symbol == REPORT and voice == "own":
             voice = "reported"
         elif symbol == QUOTE and voice != "reported":
             voice = "quoted" if voice == "own" else "own"
-        yield Arc(symbol, voice, cost)
+        yield Arc(symbol, voice, weight)
 
     return Transducer(ALPHABET, "own", arcs)
 
@@ -142,11 +138,11 @@ def tokens(text: str) -> list[str]:
 
 
 class ClauseScorer:
-    """The grammar with a lexicon of weighted insults. An entry that ends in ``*`` is a stem."""
+    """The grammar with a lexicon: each entry's chance of being an insult. Stems end in ``*``."""
 
     def __init__(self, insults: Mapping[str, float]):
         self._grammar = clause_grammar()
-        self._insults = {entry: _cost(weight) for entry, weight in insults.items() if weight > 0}
+        self._insults = dict(insults)
         self._stem_lengths = sorted({len(e) - 1 for e in self._insults if e.endswith("*")})
         self._classes = {w: name for name, words in WORD_CLASSES.items() for w in words.split()}
         # A clause without a possible head has no path at all, so this search can pass over it.
@@ -156,23 +152,23 @@ class ClauseScorer:
         self._heads.make_automaton()
 
     def evidence(self, content: bytes) -> float:
-        """The chance that at least one clause of a text is abusive, taking each on its own."""
-        return 1 - math.prod(1 - score for _, score in self.matched_clauses(content))
+        """The summed scores of all clauses of a text."""
+        return sum((score for _, score in self.matched_clauses(content)), 0.0)
 
     def matched_clauses(self, content: bytes) -> Iterator[tuple[str, float]]:
-        """Each normalized clause that the grammar accepts, with its score from 0 to 1."""
+        """Each normalized clause that the grammar accepts, with its score."""
         text = normalized(content)
         if not self._may_match(text):
             return
         for clause in filter(self._may_match, _CLAUSE.findall(text)):
-            cost = self._grammar.cheapest(map(self._readings, tokens(clause)))
-            if cost < math.inf:
-                yield clause.strip(), math.exp(-cost)
+            if score := self._grammar.weigh(map(self._readings, tokens(clause))):
+                yield clause.strip(), score
 
     def _may_match(self, text: str) -> bool:
         return any(self._heads.iter(text))
 
     def _readings(self, word: str) -> list[tuple[str, float]]:
         entries = [word, *(word[:length] + "*" for length in self._stem_lengths)]
-        as_insult = [(INSULT, self._insults[entry]) for entry in entries if entry in self._insults]
-        return as_insult or [(self._classes.get(word, OTHER), 0.0)]
+        chance = max(self._insults.get(entry, 0.0) for entry in entries)
+        innocent = (self._classes.get(word, OTHER), 1 - chance)
+        return [innocent, (INSULT, chance)] if chance else [innocent]

@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table, with the settings used in production.
 
-Every query takes a session and a folder that holds the tables as ``NAME.parquet``.
+Every query takes a session and a folder that holds the tables as ``NAME.parquet``. The SQL
+beside two of them is in DuckDB's dialect; only the tests run it, to compare the queries with it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,16 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+RECORD_TYPES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+    if(page_id = original, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages)"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near copies."""
     docs = DOCUMENTS.load(spark, data_dir, spread=True)
@@ -110,6 +121,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH postings AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS term,
+        floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS weight
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, sum(q.weight * c.weight)::BIGINT AS score
+    FROM postings q JOIN postings c USING (term)
+    WHERE q.vec_id % 50 = 0 AND q.vec_id != c.vec_id GROUP BY ALL)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of a folder's documents and its labels that are not held out."""
     labels = LABELS.load(spark, data_dir).where(~_held_out_for_toxicity())

@@ -7,7 +7,7 @@ matched clauses translates into a probability.
 Scoring is a column function, so it needs no shuffle and touches no other column. Null and empty
 texts match nothing and get the lowest score. Labels with a null id or value are ignored, and an id
 that is labelled both ways counts as toxic. Without labels of both kinds, the seed insults are used
-and the evidence itself is the score.
+and the score is not calibrated.
 """
 
 import math
@@ -20,31 +20,43 @@ from pyspark.sql import functions as F
 from tillwise.llm.abuse_grammar import SEED_INSULTS, SEED_WEIGHT, ClauseScorer, normalized, tokens
 from tillwise.llm.batches import map_texts
 from tillwise.llm.calibration import Sigmoid, fit_sigmoid
+from tillwise.llm.columns import utf8
 from tillwise.llm.samples import sample_texts
 from tillwise.session import materialize
 
-MAX_TRAINING_DOCS = 10_000
+MAX_TRAINING_DOCS = 20_000
 MAX_CANDIDATES = 50_000
 STEM_LENGTHS = range(4, 8)
 # An insult is so many times as common in toxic text, in so many documents at least, and so unlikely
 # to be that by chance (in nats) that millions of entries can be tried.
-MIN_LIFT = 50
+MIN_LIFT = 30
 MIN_DOCUMENTS = 2
-MIN_SURPRISE = 18.0
+MIN_SURPRISE = 16.0
 _SEED_CONTEXTS = 2
+# Evidence counts half at this much, plus so many times what clean text of that length shows.
+_HALF_EVIDENCE = 0.5
+_CHANCE_MARGIN = 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weighted insults, where a trailing ``*`` marks a stem, and a curve for their evidence."""
+    """Weighted insults, where a trailing ``*`` marks a stem, and how to judge their evidence.
+
+    ``chance_rate`` is the evidence per byte that clean text shows by accident.
+    """
 
     insults: dict[str, float]
+    chance_rate: float = 0.0
     curve: Sigmoid | None = None
 
     def score(self, text: Column) -> Column:
         """The probability that each whole text is toxic."""
-        evidence = map_texts(text, ClauseScorer(self.insults).evidence, "double")
-        return self.curve.probability(evidence) if self.curve else evidence
+        strength = _strength(self.evidence(text), F.length(utf8(text)), self.chance_rate)
+        return self.curve.probability(strength) if self.curve else strength
+
+    def evidence(self, text: Column) -> Column:
+        """The summed scores of each text's matched clauses."""
+        return map_texts(text, ClauseScorer(self.insults).evidence, "double")
 
     def clauses(self, text: Column) -> Column:
         """Why a text scores as it does: its matched clauses, as structs of ``clause``, ``score``."""
@@ -65,9 +77,13 @@ def fit_toxicity(
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     sample = materialize(sample_texts(docs, known.agg(F.expr("max(toxic) = 1 AS toxic")), max_docs))
-    uncalibrated = ToxicityModel(learn_insults(sample))
-    curve = fit_sigmoid(sample, uncalibrated.score(F.col("text")), F.col("toxic"))
-    return ToxicityModel(uncalibrated.insults, curve) if curve and curve.slope > 0 else uncalibrated
+    insults, text = learn_insults(sample), F.col("text")
+    evidence = ToxicityModel(insults).evidence(text).alias("evidence")
+    scored = materialize(sample.select("toxic", evidence, F.length(utf8(text)).alias("bytes")))
+    by_chance = "coalesce(try_divide(sum(evidence), sum(bytes)), 0)"
+    rate = round(scored.where("NOT toxic").selectExpr(by_chance).first()[0], 12)
+    curve = fit_sigmoid(scored, _strength(F.col("evidence"), F.col("bytes"), rate), F.col("toxic"))
+    return ToxicityModel(insults, rate, curve if curve and curve.slope > 0 else None)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -114,6 +130,12 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     return insults
 
 
+def _strength(evidence: Column, size: Column, chance_rate: float) -> Column:
+    """From 0 to 1, how far evidence exceeds what a clean text of that many bytes might show."""
+    doubt = _HALF_EVIDENCE + _CHANCE_MARGIN * chance_rate * size
+    return 1 - doubt / (evidence + doubt)
+
+
 def _word_contexts(sample: DataFrame) -> DataFrame:
     """Per word, its different contexts in ``toxic`` and in ``clean`` text.
 

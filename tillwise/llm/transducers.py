@@ -1,9 +1,9 @@
-"""Weighted finite-state transducers over the tropical semiring (Mohri, 1997).
+"""Weighted finite-state transducers over the probability semiring (Mohri, 1997).
 
-Costs add up along a path, and the cheapest path wins. Every arc reads and writes one symbol.
+Weights multiply along a path, and paths add up. Every arc reads and writes one symbol.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from typing import NamedTuple
 
@@ -15,14 +15,14 @@ class Arc(NamedTuple):
 
     writes: Symbol
     state: State
-    cost: float = 0.0
+    weight: float = 1.0
 
 
 class Transducer:
     """The tables of a transducer, filled by exploring two functions from its start state.
 
-    ``arcs(state, symbol)`` gives the ways to go on, and ``final(state)`` the cost of stopping,
-    which is infinite where the input must not end.
+    ``arcs(state, symbol)`` gives the ways to go on, and ``final(state)`` the weight of stopping,
+    which is 0 where the input must not end.
     """
 
     def __init__(
@@ -30,7 +30,7 @@ class Transducer:
         alphabet: Iterable[Symbol],
         start: State,
         arcs: Callable[[State, Symbol], Iterable[Arc]],
-        final: Callable[[State], float] = lambda state: 0.0,
+        final: Callable[[State], float] = lambda state: 1.0,
     ):
         self.alphabet, self.start = tuple(alphabet), start
         self.arcs: dict[State, dict[Symbol, tuple[Arc, ...]]] = {}
@@ -48,23 +48,21 @@ class Transducer:
 
         def arcs(pair: tuple, symbol: Symbol) -> Iterable[Arc]:
             for first in self.arcs[pair[0]][symbol]:
-                for second in following.arcs[pair[1]][first.writes]:
-                    yield Arc(second.writes, (first.state, second.state), first.cost + second.cost)
+                for then in following.arcs[pair[1]][first.writes]:
+                    yield Arc(then.writes, (first.state, then.state), first.weight * then.weight)
 
         def final(pair: tuple) -> float:
-            return self.final[pair[0]] + following.final[pair[1]]
+            return self.final[pair[0]] * following.final[pair[1]]
 
         return Transducer(self.alphabet, (self.start, following.start), arcs, final)
 
-    def cheapest(self, lattice: Iterable[Iterable[tuple[Symbol, float]]]) -> float:
-        """The cost of the best path, where each position offers (symbol, cost) alternatives."""
-        reached = {self.start: 0.0}
-        for alternatives in lattice:
-            before, reached = reached, {}
-            for symbol, reading_cost in alternatives:
+    def weigh(self, lattice: Iterable[Iterable[tuple[Symbol, float]]]) -> float:
+        """The summed weight of all paths, where each position offers (symbol, weight) readings."""
+        reached = {self.start: 1.0}
+        for readings in lattice:
+            before, reached = reached, defaultdict(float)
+            for symbol, chance in readings:
                 for state, so_far in before.items():
-                    for _, target, arc_cost in self.arcs[state][symbol]:
-                        cost = so_far + reading_cost + arc_cost
-                        if cost < reached.get(target, math.inf):
-                            reached[target] = cost
-        return min((cost + self.final[state] for state, cost in reached.items()), default=math.inf)
+                    for _, target, weight in self.arcs[state][symbol]:
+                        reached[target] += so_far * chance * weight
+        return sum(weight * self.final[state] for state, weight in reached.items())
