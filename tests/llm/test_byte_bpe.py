@@ -76,4 +76,5 @@ def test_odd_ids(spark):
     lists = frame(spark, rows, 1, "doc_id long, ids array<int>")
     decoded = values(lists, decode(F.col("ids"), Vocabulary(SINGLE_BYTES)))
     assert decoded == [b"", b"", b"hi", None, None, None]
-    assert values(lists.where("doc_id < 3"), pack_ids(F.col("ids"))) == [b"", b"", b"h\0\0\0i\0\0\0"]
+    packed = values(lists.where("doc_id < 3"), pack_ids(F.col("ids")))
+    assert packed == [b"", b"", b"h\0\0\0i\0\0\0"]

@@ -56,10 +56,11 @@ def test_sources_land_on_target_however_they_are_partitioned(spark, block):
     rng = random.Random(1)
     sources = rng.choices(["hot", "b", "c", None], [6, 1, 1, 2], k=3000)
     rows = [(n, "w " * rng.randrange(200), None, source) for n, source in enumerate(sources)]
-    plan, again = (dicts(plan_mix(frame(spark, rows, n), RECIPE, block=block), "doc_id") for n in (1, 7))
+    runs = (plan_mix(frame(spark, rows, parts), RECIPE, block=block) for parts in (1, 7))
+    plan, again = (dicts(run, "doc_id") for run in runs)
     assert plan == again
     assert [row["size"] for row in plan] == [len(split_words(row[1])) for row in rows]
-    sizes = {source: sum(r["size"] for r in plan if r["source"] == source) for source in set(sources)}
+    sizes = {name: sum(r["size"] for r in plan if r["source"] == name) for name in set(sources)}
     for source, target in reshared_targets(sizes).items():
         own = [row for row in plan if row["source"] == source]
         assert (own[0]["source_size"], own[0]["target"]) == pytest.approx((sizes[source], target))

@@ -7,7 +7,13 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, frame, junk, prose, split_words, with_clutter
 from tests.support.frames import dicts, plan_of, tuples
-from tillwise.llm.quality_rules import RULES, Rule, fit_vote_model, judge_quality, keep_good_documents
+from tillwise.llm.quality_rules import (
+    RULES,
+    Rule,
+    fit_vote_model,
+    judge_quality,
+    keep_good_documents,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -63,7 +69,8 @@ def test_accuracies_are_recovered_without_labels(spark):
     model = fit_vote_model(frame(spark, rows, schema=schema), rules)
     assert model.good_share == pytest.approx(0.7, abs=0.03)
     for rule, found in model.accuracies.items():
-        assert (found.on_good, found.on_bad) == pytest.approx((accuracies[rule.name],) * 2, abs=0.04)
+        true_accuracy = pytest.approx(accuracies[rule.name], abs=0.04)
+        assert found.on_good == true_accuracy and found.on_bad == true_accuracy
 
 
 def test_filter_keeps_columns_and_odd_rows_without_python_or_shuffle(spark):

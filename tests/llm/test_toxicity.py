@@ -93,7 +93,8 @@ def test_odd_rows_and_useless_labels(spark, labels):
 def test_scoring_explains_itself_and_needs_no_shuffle(spark):
     model = ToxicityModel({"idiot": 1.0})
     docs = documents(spark, ["Hello. You idiot! Bye", None]).checkpoint()
-    assert values(docs, model.clauses(F.col("text"))) == [[{"clause": "you idiot!", "score": 1}], []]
+    clauses = values(docs, model.clauses(F.col("text")))
+    assert clauses == [[{"clause": "you idiot!", "score": 1}], []]
     assert "Exchange" not in plan_of(drop_toxic(docs, model))
 
 

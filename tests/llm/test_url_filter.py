@@ -36,6 +36,7 @@ def mean_log_likelihood(examples, url):
 
 
 def test_parsing_and_rules(spark):
+    long_path = "/de/" + "x" * 200_000
     cases = [
         ("https://WWW.Example.NET/en/1?a=/b#c", "www.example.net", "/en/1", "example.net/en/"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/"),
@@ -46,7 +47,7 @@ def test_parsing_and_rules(spark):
         ("http://example.net?x=/en/", "example.net", "", None),
         ("http://example.net:80/en/", "example.net:80", "/en/", None),
         ("ftp://É.org/fr/\nx://y", "É.org", "/fr/\nx://y", "org/fr/"),
-        ("a/b://example.com/de/" + "x" * 200_000, "example.com", "/de/" + "x" * 200_000, "example.com/de/"),
+        (f"a/b://example.com{long_path}", "example.com", long_path, "example.com/de/"),
         ("example.net/en/", "", "", None),
         ("", "", "", None),
         (None, "", "", None),

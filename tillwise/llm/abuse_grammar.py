@@ -2,9 +2,9 @@
 
 A lexicon turns the words of a clause into symbols. Five transducers, composed into one, then read
 them: the first two pick an insult or a threat as the clause's head, the third asks whom it is aimed
-at, and the last two discount it if it is denied or merely reported. A clause is worth the sum of its
-readings: "you are an idiot" scores 1, "you stupid idiot" 2, and "you are not an idiot" or "kill the
-process" close to 0.
+at, and the last two discount it if it is denied or merely reported. A clause is worth the sum of
+its readings: "you are an idiot" scores 1, "you stupid idiot" 2, and "you are not an idiot" or "kill
+the process" close to 0.
 """
 
 import re

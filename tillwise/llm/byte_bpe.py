@@ -126,7 +126,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def pack_ids(ids: Column) -> Column:
-    """Each array of ids as little-endian unsigned 32-bit integers, as training loaders read them."""
+    """Each array of ids as little-endian unsigned 32-bit integers, for training loaders."""
 
     def pack(lists: pa.Array) -> pa.Array:
         values, offsets = list_parts(lists)

@@ -43,9 +43,8 @@ def row_key(row_id: Column, *content: Column) -> Column:
 
     Keys sort by id, with missing ids last.
     """
-    return F.struct(
-        row_id.isNull().alias("anonymous"), row_id.alias("id"), F.xxhash64(*content).alias("content")
-    )
+    digest = F.xxhash64(*content).alias("content")
+    return F.struct(row_id.isNull().alias("anonymous"), row_id.alias("id"), digest)
 
 
 def salt(*columns: Column) -> Column:

@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
-    return ends.groupBy("id").agg(F.expr("any(points) AND count(*) > 1 AS busy")).where("busy").isEmpty()
+    by_node = ends.groupBy("id").agg(F.expr("any(points) AND count(*) > 1 AS busy"))
+    return by_node.where("busy").isEmpty()
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -33,7 +34,7 @@ def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the larger neighbours of each node to its smallest neighbour, if it has a smaller one."""
+    """Point the larger neighbours of each node to the smallest of it and its neighbours."""
     onward = edges.join(_smallest_neighbours(edges, "root"), "root", "left")
     return materialize(onward.select("node", F.coalesce("smallest", "root").alias("root")))
 
@@ -41,4 +42,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the smallest of them."""
     joined = edges.join(_smallest_neighbours(edges, "node"), "node")
-    return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()

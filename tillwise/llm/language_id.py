@@ -13,7 +13,7 @@ Such texts and rows without a language are not trained on; equal rows are traine
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +51,9 @@ class Ftrl:
         shrunk = np.clip(gradients, -self.l1, self.l1) - gradients
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update ``state`` in place by one example."""
         gradients, squares = state[:, features]
         weights = self.weights(gradients, squares)
@@ -138,8 +140,8 @@ def fit_language_model(
         state = _epoch(sample.where(~aside), math.ceil(sampled / _SHARD_DOCS), idf, learner, state)
     weights = learner.weights(*state)
     used = np.flatnonzero(weights.any(axis=1))
-    temperature = _temperature(sample.where(aside), LanguageModel(languages, idf, used, weights[used]))
-    return LanguageModel(languages, idf, used, weights[used] / temperature)
+    model = LanguageModel(languages, idf, used, weights[used])
+    return replace(model, weights=model.weights / _temperature(sample.where(aside), model))
 
 
 def ngram_counts(content: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +216,8 @@ def _temperature(aside: DataFrame, model: LanguageModel) -> float:
         return 1.0
     classes = len(model.languages)
     found = list_parts(scored["logits"])[0].reshape(-1, classes).astype(float)
-    wanted = (len(scored) * np.eye(classes)[scored["label"].to_numpy()] + 1) / (len(scored) + classes)
+    labels = np.eye(classes)[scored["label"].to_numpy()]
+    wanted = (len(scored) * labels + 1) / (len(scored) + classes)
 
     def loss(temperature: float) -> float:
         return ((_softmax(found / temperature) - wanted) ** 2).sum()

@@ -71,8 +71,9 @@ class Recipe:
 def plan_mix(
     docs: DataFrame, recipe: Recipe, size: Column | None = None, block: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``, ``copies``.
+    """How many ``copies`` of each row the mix holds, and how much is thereby ``taken``.
 
+    The other columns are ``doc_id``, ``size``, ``source``, ``source_size`` and its ``target``.
     ``size`` defaults to the words in ``text``; pass a column to balance on real token counts.
     """
     return _draw(docs, recipe, size, block).select(

@@ -75,7 +75,7 @@ def fit_quality_classifier(
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
 ) -> QualityModel:
-    """Learn from samples of the documents whose ``doc_id`` is in ``trusted``, and of all ``docs``."""
+    """Learn from a sample of the documents whose ``doc_id`` is ``trusted``, and one of all."""
     positives = _sample_features(docs, trusted, max_positives, seed=1)
     unlabelled = _sample_features(docs, docs, max_unlabelled, seed=2)
     if not len(positives) or not len(unlabelled):
@@ -138,7 +138,8 @@ def minimize_non_negative_risk(
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positives, on_unlabelled = _logistic(positives @ weights), _logistic(unlabelled @ weights)
+        on_positives = _logistic(positives @ weights)
+        on_unlabelled = _logistic(unlabelled @ weights)
         positive_slope = prior * (on_positives * (1 - on_positives)) @ positives / len(positives)
         mixed_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled)
         if on_unlabelled.mean() < prior * on_positives.mean():

@@ -124,7 +124,7 @@ class VoteModel:
 def judge_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``text_signals``, ``base_failed``, ``kept``, ``quality_probability``.
+    """Per row: ``doc_id``, its signals, ``base_failed``, ``kept`` and ``quality_probability``.
 
     The texts are read once; only their counts are stored. Other columns of ``docs`` are ignored.
     """

@@ -86,7 +86,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = DOCUMENTS.load(spark, data_dir, spread=True), _in_fold(2, of=4)
     guess = fit_language_model(docs.where(~held_out)).predict(F.col("text"))
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score AS score")
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,8 +81,8 @@ def top_k_search(
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool)
         scores = np.zeros((len(asked), len(shard)), kind)
         for term, (askers, weights) in _invert(asked["vector"], kind).items():
             if term in index:
-                _accumulate(scores, askers, weights, index[term])
+                _scatter(scores, askers, weights, index[term])
         if kind is object:
             scores = scores.clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
         for query_id, row in zip(asked["vec_id"].to_pylist(), scores):
@@ -154,7 +154,7 @@ def _postings(rows: np.ndarray, weights: np.ndarray, shard_rows: int) -> Posting
     return Postings(None, contiguous)
 
 
-def _accumulate(scores: np.ndarray, askers: np.ndarray, weights: np.ndarray, term: Postings) -> None:
+def _scatter(scores: np.ndarray, askers: np.ndarray, weights: np.ndarray, term: Postings) -> None:
     gains = weights[:, None] * term.weights
     if term.rows is not None:
         scores[np.ix_(askers, term.rows)] += gains

@@ -59,7 +59,7 @@ class ToxicityModel:
         return map_texts(text, ClauseScorer(self.insults).evidence, "double")
 
     def clauses(self, text: Column) -> Column:
-        """Why a text scores as it does: its matched clauses, as structs of ``clause``, ``score``."""
+        """Why a text scores as it does: each matched ``clause`` with its ``score``."""
         scorer = ClauseScorer(self.insults)
         return map_texts(
             text,
@@ -163,7 +163,7 @@ def _entry_contexts(words: DataFrame) -> DataFrame:
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in STEM_LENGTHS
     ]
-    entries = words.withColumn("entry", F.explode(F.array("word", *stems))).where("entry IS NOT NULL")
+    entries = words.withColumn("entry", F.explode(F.array_compact(F.array("word", *stems))))
     return entries.groupBy("entry").agg(
         F.sum("toxic").alias("toxic"),
         F.sum("clean").alias("clean"),

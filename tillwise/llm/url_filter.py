@@ -103,18 +103,18 @@ def score_urls(urls: DataFrame, example_of: Column) -> DataFrame:
 
     ``example_of`` gives the verdict whose model a URL trains, or null for neither.
     """
-    windows = urls.withColumn("window", F.explode(_windows(F.col("url"))))
-    counts = windows.groupBy("window").agg(*(F.count_if(example_of == v).alias(v) for v in VERDICTS))
+    # Windows carry a digest of their URL, so that a long one is not copied for each character.
+    keyed = urls.withColumn("digest", F.unhex(F.sha2("url", 224)))
+    windows = keyed.withColumn("window", F.explode(_windows(F.col("url"))))
+    by_verdict = (F.count_if(example_of == verdict).alias(verdict) for verdict in VERDICTS)
+    counts = windows.groupBy("window").agg(*by_verdict)
     # Whole billionths add up to the same sum in any order, so reruns agree at the threshold.
     ratios = _log_ratios(materialize(counts)).select(
         "window", F.round(F.col("log_ratio") * 1e9).cast("long").alias("billionths")
     )
-    key = F.unhex(F.md5("url")).alias("digest")
-    keyed = urls.select(key, "url").select("digest", F.explode(_windows(F.col("url"))).alias("window"))
-    means = lookup(keyed, ratios, ["window"]).groupBy("digest").agg(
-        (F.sum("billionths") / F.count("*") / 1e9).alias("log_ratio")
-    )
-    return urls.select("*", key).join(means, "digest").drop("digest")
+    mean = (F.sum("billionths") / F.count("*") / 1e9).alias("log_ratio")
+    weighed = lookup(windows.select("digest", "window"), ratios, ["window"])
+    return keyed.join(weighed.groupBy("digest").agg(mean), "digest").drop("digest")
 
 
 def _with_rule(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:

@@ -4,8 +4,8 @@ A node splits points by their distance to its vantage point. By the triangle ine
 within r of each other differ by at most r in that distance. So if the inner branch reaches r past
 the boundary, every close pair stays together in one branch, and branches need never be compared.
 
-Over all 64 bits, distances crowd around 32 and an overlap of 4 would copy 38% of the points at every
-level. Hence a forest, in which each tree measures its own slice of the bits. Fingerprints that
+Over all 64 bits, distances crowd around 32 and an overlap of 4 would copy 38% of the points at
+every level. Hence a forest, in which each tree measures its own slice of the bits. Points that
 differ in 4 bits differ in at most 1 within one of three slices, and an overlap of 1 copies 17%.
 """
 
@@ -135,7 +135,7 @@ def _leaves(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
 
 
 def _slice_bits(bits: int, radius: int) -> tuple[list[int], int]:
-    """Disjoint masks that cover ``bits``, and the distance that a close pair keeps in one of them."""
+    """Disjoint masks that cover ``bits``, and how close a close pair is in at least one."""
     trees = radius // 2 + 1
     single_bits = [1 << position for position in range(64) if bits >> position & 1]
     return [sum(single_bits[tree::trees]) for tree in range(trees)], radius // trees

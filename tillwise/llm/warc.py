@@ -133,7 +133,11 @@ def _revisit_notes(index: DataFrame) -> DataFrame:
     salted = index.withColumn("salt", salt(F.col("page_id")))
     originals = (
         salted.groupBy("content")
-        .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"), F.collect_set("salt").alias("salts"))
+        .agg(
+            F.min("page_id").alias("refers_to"),
+            F.count("*").alias("pages"),
+            F.collect_set("salt").alias("salts"),
+        )
         .where("pages > 1")
         .select("content", "refers_to", F.explode("salts").alias("salt"))
     )
@@ -163,7 +167,8 @@ def _into_ranges(rows: DataFrame, bounds: list[float]) -> DataFrame:
     if not bounds:
         return rows.withColumn("shard", F.lit(0)).repartition(1)
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="place", outputCol="shard")
-    placed = rows.withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(bounds[-1])))
+    place = F.coalesce(F.col("page_id").cast("double"), F.lit(bounds[-1]))
+    placed = rows.withColumn("place", place)
     numbered = ranges.transform(placed).withColumn("shard", F.col("shard").cast("int"))
     return numbered.drop("place").repartitionById(len(bounds) + 1, "shard")
 

@@ -133,7 +133,8 @@ def _parse_record(stream: BinaryIO) -> Record:
     if stream.read(4) != _BLANK_LINE or headers["WARC-Block-Digest"] != f"sha1:{digest(block)}":
         raise ValueError("a record does not match its block digest")
     http_head, _, payload = block.partition(_BLANK_LINE)
-    kind, payload_digest = headers["WARC-Type"], headers["WARC-Payload-Digest"].removeprefix("sha1:")
+    kind = headers["WARC-Type"]
+    payload_digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == RESPONSE and digest(payload) != payload_digest:
         raise ValueError("a payload does not match its digest")
     page_id, refers_to = (
