@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 
 import pytest
 
@@ -51,6 +52,14 @@ def test_totals_are_exact_however_they_are_grouped(spark):
     assert merged.selectExpr(money.grand_total("part")).first()[0] == exact
 
 
+@pytest.mark.parametrize("middle", [1e14, 9e13 + 0.375, -(2.0**47) - 0.125, 0.01])
+def test_huge_amounts_cancel_exactly_in_any_order(spark, middle):
+    orders = enumerate(permutations([1e30, middle, -1e30, 2.0**100, -(2.0**99), -(2.0**99)]))
+    rows = local_frame(spark, ((i, x) for i, order in orders for x in order), "i int, x double")
+    totals = rows.groupBy("i").agg(*columns(total=money.total("x")))
+    assert {row["total"] for row in dicts(totals)} == {round(middle, 2)}
+
+
 def test_totals_of_nothing_and_of_absurd_amounts(spark):
     rows = local_frame(spark, [[1e300], [0.01]], "x double")
     assert rows.selectExpr(money.total("x")).first()[0] == 1e300

@@ -5,9 +5,18 @@ Amounts are doubles, and rounding goes by their exact binary value, with true ha
 printed digits and give 2.68.
 """
 
+from collections.abc import Iterable
+
+from tillwise.functions.sql import struct
+
 # From here on a double is too coarse to tell one cent from the next.
 _CENT_LIMIT = "9e13D"
 
+# Larger amounts are split into whole lots of this size and a rest, while the lots fit 63 bits.
+_LOT = 2**46
+_EXACT_LIMIT = f"{float(_LOT * 2**63)!r}D"
+_PARTS = ("cents", "lots", "excess")
+
 
 def _whole_cents(amount: str) -> str:
     # Multiplying by 100 only misleads where the product lands on a half. There, what it lost
@@ -22,16 +31,32 @@ def round_to_cents(amount: str) -> str:
     return f"IF(abs({amount}) < {_CENT_LIMIT}, {_whole_cents(amount)} / 100, {amount})"
 
 
-def _sums(amount: str) -> tuple[str, str]:
-    # Cents add up as decimals, so neither row order nor row count can change a total. Absurdly
-    # large amounts are added apart as doubles, where they cannot overflow and fail the job.
-    ordinary = f"abs({amount}) < {_CENT_LIMIT}"
-    cents = f"sum(CAST(bigint(IF({ordinary}, {_whole_cents(amount)}, 0)) AS decimal(28, 0)))"
-    return cents, f"sum(IF({ordinary}, 0, {amount}))"
+def _sums(amount: str) -> tuple[str, str, str]:
+    # Cents and lots add up as decimals, so neither row order nor row count can change a total.
+    # Amounts from 6e32 up are added apart as doubles, where they cannot overflow and fail the job.
+    ordinary, exact = (f"abs({amount}) < {limit}" for limit in (_CENT_LIMIT, _EXACT_LIMIT))
+    rest = f"({amount} % {_LOT})"
+
+    def exact_sum(if_ordinary: str, if_large: str) -> str:
+        whole = f"CASE WHEN {ordinary} THEN {if_ordinary} WHEN {exact} THEN {if_large} END"
+        return f"sum(CAST({whole} AS decimal(28, 0)))"
+
+    cents_of_rest = f"bigint({rest}) * 100 + bigint(rint({amount} % 1 * 100))"
+    return (
+        exact_sum(f"bigint({_whole_cents(amount)})", cents_of_rest),
+        exact_sum("NULL", f"bigint(({amount} - {rest}) / {_LOT})"),
+        f"sum(IF({exact}, 0, {amount}))",
+    )
+
+
+def _amount(*sums: str) -> str:
+    cents, lots, excess = (f"coalesce({part}, 0)" for part in sums)
+    together = f"double(try_add(try_multiply({lots}, {100 * _LOT}), {cents}))"
+    return f"(coalesce({together} / 100, double({lots}) * {_LOT}) + {excess})"
 
 
-def _amount(cents: str, excess: str) -> str:
-    return f"(coalesce(double({cents}), 0) / 100 + coalesce({excess}, 0))"
+def _bundled(sums: Iterable[str]) -> str:
+    return struct(**dict(zip(_PARTS, sums)))
 
 
 def total(amount: str) -> str:
@@ -41,15 +66,15 @@ def total(amount: str) -> str:
 
 def subtotal(amount: str) -> str:
     """Aggregate: like ``total``, but in a form that ``grand_total`` can add up without loss."""
-    cents, excess = _sums(amount)
-    return f"struct({cents} AS cents, {excess} AS excess)"
+    return _bundled(_sums(amount))
 
 
 def merged_subtotal(subtotals: str) -> str:
     """Aggregate: a column of ``subtotal`` values, added up into one."""
-    return f"struct(sum({subtotals}.cents) AS cents, sum({subtotals}.excess) AS excess)"
+    return _bundled(f"sum({subtotals}.{part})" for part in _PARTS)
 
 
-def grand_total(subtotals: str) -> str:
-    """Aggregate: the exact sum of a column of ``subtotal`` values."""
-    return _amount(f"sum({subtotals}.cents)", f"sum({subtotals}.excess)")
+def grand_total(subtotals: str, window: str = "") -> str:
+    """Aggregate: the exact sum of a column of ``subtotal`` values, over a ``window`` if given."""
+    over = f" OVER ({window})" if window else ""
+    return _amount(*(f"sum({subtotals}.{part}){over}" for part in _PARTS))
