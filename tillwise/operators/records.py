@@ -136,12 +136,15 @@ def with_json_object(rows: DataFrame, text: str, kind: str, name: str) -> DataFr
     A value of the wrong type makes only its own field null.
     """
     # On its own, from_json ignores whatever follows the first object and cannot tell a broken
-    # object from an empty one. As the first of two array items, both come to light.
-    items = f"concat('[', {text}, ',null]')"
-    parse = f"from_json({items}, 'array<{kind}>', map('allowSingleQuotes', 'false'))"
-    parsed = rows.selectExpr("*", f"{parse} AS _items")
-    first = {name: "IF(size(_items) = 2, _items[0], NULL)"}
-    return with_costly_columns(parsed, **first).drop("_items")
+    # object from an empty one. Both come to light if it has to reach a second array item. That item
+    # holds a hash of the text, so the text cannot supply the item and close the array itself.
+    mark = "string(xxhash64(_text))"
+    items = f"""concat('[', _text, ',{{"_mark":"', {mark}, '"}}]')"""
+    marked_kind = kind.replace("struct<", "struct<_mark: string, ", 1)
+    parse = f"from_json({items}, 'array<{marked_kind}>', map('allowSingleQuotes', 'false'))"
+    parsed = with_columns(rows, _text=text).selectExpr("*", f"{parse} AS _items")
+    first = {name: f"IF(get(_items, 1)['_mark'] = {mark}, _items[0], NULL)"}
+    return with_costly_columns(parsed, **first).drop("_text", "_items")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -164,7 +167,24 @@ def _decode(rows: DataFrame, text: str, extras: dict[str, str]) -> DataFrame:
     schema = ", ".join(f"{key}: {kind}" for key, kind in kinds.items())
     return with_json_object(rows, text, f"struct<{schema}>", "_record").selectExpr(
         "* EXCEPT (_record)",
-        *(f"_record.{field.key} AS {field.name}" for field in FIELDS),
+        *(f"{_as_sent(field, text)} AS {field.name}" for field in FIELDS),
         *(f"_record.{name}" for name in extras),
         "_record IS NOT NULL AS is_object",
     )
+
+
+def _as_sent(field: Field, text: str) -> str:
+    """A parsed field, checked against the raw ``text`` in the few cases that the parser blurs."""
+    parsed, key = f"_record.{field.key}", rf'"{field.key}"\s*:\s*'
+    if field.kind == "double":
+        # The parser also takes words such as "+INF" for infinity.
+        proper = literal(key + '("?-?Infinity|-?[0-9])')
+        return f"IF(abs({parsed}) = double('inf') AND {text} NOT RLIKE {proper}, NULL, {parsed})"
+    if field.kind == "string":
+        # The parser respells a bare fraction: the id 200031007.0 would become 2.00031007E8.
+        token = f"regexp_substr({text}, {literal(key + '-?[0-9]+[.eE][0-9eE+-]+')})"
+        number = f"regexp_substr({token}, '[0-9.eE+-]+$')"
+        may_be_number = f"ascii({parsed}) <= ascii('9') AND contains({parsed}, '.')"
+        respelled = f"string(try_cast({number} AS double)) = {parsed}"
+        return f"IF({may_be_number} AND {respelled}, {number}, {parsed})"
+    return parsed
