@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from tests.support import brute_force
-from tillwise.operators.kmeans import Clustering, KMeansSettings, fit_subsets
+from tillwise.operators.kmeans import (
+    Clustering,
+    KMeansSettings,
+    best_starts,
+    collect_fits,
+    fit_starts,
+    fit_subsets,
+)
 from tillwise.operators.refinement import refine
 from tillwise.operators.silhouette import ESTIMATE_ORDER, silhouettes
 from tillwise.session import local_frame
@@ -40,7 +47,8 @@ def test_three_plain_groups(spark):
     assert silhouettes(points, [fit])[0].overall == pytest.approx(0.912296, abs=1e-6)
 
 
-def test_subsets_of_any_shape_are_fitted_side_by_side(spark, at_both_sizes):
+@pytest.mark.parametrize("many_subsets", [False, True])
+def test_subsets_of_any_shape_are_fitted_side_by_side(spark, at_both_sizes, many_subsets):
     subsets = {
         "spread": blobs(900),
         "one_heavy_point": np.vstack([blobs(60, seed=1), np.zeros((500, 2))]),
@@ -49,7 +57,8 @@ def test_subsets_of_any_shape_are_fitted_side_by_side(spark, at_both_sizes):
         "closer_than_the_grid": np.array([(0, 0), (1e-4, 0), (0, 3e-4)]),
         "beyond_the_grid": np.array([(0, 0)] * 50 + [(100, 0), (900, 0)]),
     }
-    fits = fit_subsets(as_points(spark, **subsets))
+    starts = fit_starts(as_points(spark, **subsets), KMeansSettings(), many_subsets=many_subsets)
+    fits = collect_fits(best_starts(starts), "subset")
     for name, points in subsets.items():
         brute_force.assert_good_fit(points, fits[name].centers)
         labels, gaps = brute_force.assign(points, fits[name].centers)
@@ -64,11 +73,17 @@ def test_fit_does_not_depend_on_partitioning(spark):
     np.testing.assert_allclose(first.centers, second.centers, atol=1e-12)
 
 
-def test_without_tolerance_a_fit_goes_on_to_its_fixed_point(spark):
+@pytest.mark.parametrize("many_subsets", [False, True])
+def test_every_start_ends_at_a_fixed_point_though_cells_straddle_borders(spark, many_subsets):
     points = blobs(3000) / 20
-    strict = KMeansSettings(starts=1, tolerance=1e-24)
-    fit = fit_subsets(as_points(spark, all=points), strict)["all"]
-    np.testing.assert_allclose(fit.centers, brute_force.lloyd(points, fit.centers)[0], atol=1e-12)
+    fits = fit_starts(as_points(spark, all=points), KMeansSettings(), many_subsets=many_subsets)
+    for centers in (fit.centers for fit in collect_fits(fits, "start_no").values()):
+        np.testing.assert_allclose(centers, brute_force.lloyd(points, centers)[0], atol=1e-12)
+
+
+def test_a_few_subsets_are_fitted_without_storing_anything(spark, monkeypatch):
+    monkeypatch.delattr("tillwise.operators.kmeans.materialize")
+    assert fit_subsets(as_points(spark, all=blobs(300) / 20))["all"].size == 300
 
 
 def test_settings_are_checked():

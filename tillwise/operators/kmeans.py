@@ -3,8 +3,12 @@
 Points have the columns ``subset``, ``z_quantity``, ``z_price`` and ``weight``. Every subset gets
 its own models. All subsets, cluster counts and random starts share each pass over the points,
 where MLlib would need a job for each of them. No subset is ever gathered in one task.
+
+Starting centres come from a grid summary of bounded size. From there, every start is iterated on
+the points themselves until its centres are their clusters' means, so that no point would move.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +24,7 @@ from tillwise.functions.geometry import nearest_index, squared_distance
 from tillwise.functions.sql import columns, literal, with_columns
 from tillwise.functions.values import unit_hash
 from tillwise.operators.joins import join_by_size, size_in_bytes
-from tillwise.session import materialize
+from tillwise.session import local_frame, materialize
 from tillwise.tasks.seeding import propose_centers
 
 # A point's place along one axis of the summary: 513 cells, the finest where most points lie.
@@ -29,12 +33,9 @@ _CELL = "int(rint(64 * least(greatest(asinh({z}), -4), 4)))"
 # Points nearer to their centre than this, squared, are not worth a cluster of their own.
 _SAME_POINT = 1e-18
 
-# In very tight clusters even a tiny move matters, unless it gains under this share of inertia.
-_NEGLIGIBLE_GAIN = 1e-3
-
-# Tests on a fit after ``_iterate``. One that lacks a cluster starts it at its remotest point.
+# Tests on a fit in ``_assess``. One that lacks a cluster starts it at its remotest point.
 _LACKS_CLUSTER = f"(size(centers) < cluster_count AND remoteness > {literal(_SAME_POINT)})"
-_GAINS_LITTLE = f"(gain <= {_NEGLIGIBLE_GAIN} * inertia OR shift <= {literal(_SAME_POINT)})"
+_IS_SETTLED = f"(shift <= {literal(_SAME_POINT)} AND NOT {_LACKS_CLUSTER})"
 _NEXT_CENTERS = f"IF({_LACKS_CLUSTER}, array_append(means, remotest), means)"
 
 # Aggregates over the points of one cluster, after ``with_nearest``.
@@ -53,14 +54,15 @@ _PROPOSALS = """subset string, cluster_count int, first_start int, starts array<
 class KMeansSettings:
     """How models are fitted. Start number ``i`` is seeded with ``seed + i``.
 
-    A fit has settled once its centres would move by at most ``tolerance``, as a sum of squares.
+    Up to ``summary_iterations`` cheap steps on the summary spare most of the ``max_iterations``
+    passes over the points. With 0, every step from the random draw on is taken on the points.
     """
 
     clusters: int = 3
     seed: int = 42
     starts: int = 10
     max_iterations: int = 300
-    tolerance: float = 1e-4
+    summary_iterations: int = 300
 
     def __post_init__(self) -> None:
         if min(self.clusters, self.starts, self.max_iterations) < 1:
@@ -97,33 +99,25 @@ class Fit(Clustering):
 
 
 def fit_starts(
-    points: DataFrame, settings: KMeansSettings, cluster_counts: Sequence[int] | None = None
+    points: DataFrame,
+    settings: KMeansSettings,
+    cluster_counts: Sequence[int] | None = None,
+    many_subsets: bool = False,
 ) -> DataFrame:
     """Run every start until it settles: one row per ``subset``, ``cluster_count`` and ``start_no``.
 
     ``centers``, ``members`` and ``inertias`` are arrays in the order of cluster numbers: by price
     descending, then by quantity. No cluster is empty, so there are fewer clusters than asked for
     if there are fewer distinct points.
+
+    The centres of a few named subsets are constants, so that a pass is a single aggregation. If
+    the data decide how many subsets there are, ``many_subsets`` keeps them in a table instead.
     """
     cluster_counts = list(cluster_counts or [settings.clusters])
-    moves_little = f"shift <= {literal(settings.tolerance)}"
-    is_settled = f"{moves_little} AND {_GAINS_LITTLE} AND NOT {_LACKS_CLUSTER}"
-
-    pending = materialize(_propose(points, settings, cluster_counts))
-    pending_bytes = size_in_bytes(pending)
-    finished = []
-    for iteration in range(1, settings.max_iterations + 1):
-        numbered = with_columns(pending, centers=_in_number_order("centers"))
-        paired = join_by_size(points, numbered, ["subset"], pending_bytes)
-        measured = materialize(_iterate(paired, max(cluster_counts)))
-        done = "true" if iteration == settings.max_iterations else is_settled
-        finished.append(measured.where(done))
-        pending = measured.where(f"NOT ({done})")
-        pending = pending.selectExpr(*_FIT, "starts", f"{_NEXT_CENTERS} AS centers")
-        pending_bytes = size_in_bytes(pending)
-        if not pending_bytes:
-            break
-    return reduce(DataFrame.union, finished).selectExpr(
+    proposals = _propose(points, settings, cluster_counts)
+    pending = with_columns(proposals, centers=_in_number_order("centers"))
+    settle = _settle_by_join if many_subsets else _settle_as_constants
+    return settle(points, pending, max(cluster_counts), settings.max_iterations).selectExpr(
         "subset", "cluster_count", "explode(starts) AS start_no", "centers", "members", "inertias"
     )
 
@@ -162,11 +156,50 @@ def with_nearest(paired: DataFrame, most_centers: int) -> DataFrame:
     )
 
 
-def _iterate(paired: DataFrame, most_centers: int) -> DataFrame:
-    """One row per fit: its non-empty clusters, and what moving to their ``means`` would change."""
+def _settle_as_constants(
+    points: DataFrame, proposals: DataFrame, most_centers: int, iterations: int
+) -> DataFrame:
+    pending, finished = proposals.toArrow().to_pylist(), []
+    points = points.withColumnRenamed("subset", "own_subset")
+    for iterations_left in reversed(range(iterations)):
+        # As one constant, the centres stay out of the generated code, which later passes reuse.
+        listed = f"from_json({literal(json.dumps(pending))}, 'array<struct<{_PROPOSALS}>>')"
+        paired = points.selectExpr("*", f"inline({listed})").where("subset = own_subset")
+        measured = _assess(_sum_clusters(paired, most_centers).coalesce(1))
+        pending = []
+        for fit in measured.collect():
+            if fit.is_settled or not iterations_left:
+                finished.append(fit)
+            else:
+                pending.append(fit.asDict() | {"centers": fit.next_centers})
+        if not pending:
+            break
+    return local_frame(points.sparkSession, finished, measured.schema)
+
+
+def _settle_by_join(
+    points: DataFrame, proposals: DataFrame, most_centers: int, iterations: int
+) -> DataFrame:
+    pending, finished = materialize(proposals), []
+    pending_bytes = size_in_bytes(pending)
+    for iterations_left in reversed(range(iterations)):
+        paired = join_by_size(points, pending, ["subset"], pending_bytes)
+        measured = materialize(_assess(_sum_clusters(paired, most_centers)))
+        done = "is_settled" if iterations_left else "true"
+        finished.append(measured.where(done))
+        pending = measured.where(f"NOT {done}")
+        pending = pending.selectExpr(*_FIT, "starts", "next_centers AS centers")
+        pending_bytes = size_in_bytes(pending)
+        if not pending_bytes:
+            break
+    return reduce(DataFrame.union, finished)
+
+
+def _sum_clusters(paired: DataFrame, most_centers: int) -> DataFrame:
+    """One row per fit and non-empty cluster: its sums, its centre and its remotest point."""
     # The hash settles ties between equally remote points the same way in every run.
     remoteness = f"squared_gap * (1 + 1e-9D * {unit_hash('float(z_quantity)', 'float(z_price)')})"
-    clusters = (
+    return (
         with_columns(with_nearest(paired, most_centers), remoteness=remoteness)
         .groupBy(*_FIT, "starts", "slot")
         .agg(
@@ -178,23 +211,27 @@ def _iterate(paired: DataFrame, most_centers: int) -> DataFrame:
             )
         )
     )
+
+
+def _assess(clusters: DataFrame) -> DataFrame:
+    """One row per fit: its clusters, whether it ``is_settled``, and its ``next_centers``."""
     shift = "(pow(mean[0] - center[0], 2) + pow(mean[1] - center[1], 2))"
     fits = clusters.groupBy(*_FIT, "starts").agg(
         *columns(
             clusters="sort_array(collect_list(struct(slot, center, mean, members, inertia)))",
-            inertia="sum(inertia)",
             shift=f"sum({shift})",
-            gain=f"sum(members * {shift})",
             remotest="max_by(remotest, remoteness)",
             remoteness="max(remoteness)",
         )
     )
-    return fits.selectExpr(
-        "* EXCEPT (clusters)",
-        "clusters.center AS centers",
-        "clusters.mean AS means",
+    return with_columns(fits, centers="clusters.center", means="clusters.mean").selectExpr(
+        *_FIT,
+        "starts",
+        "centers",
         "clusters.members AS members",
         "clusters.inertia AS inertias",
+        f"{_IS_SETTLED} AS is_settled",
+        f"{_in_number_order(_NEXT_CENTERS)} AS next_centers",
     )
 
 
@@ -205,8 +242,8 @@ def _in_number_order(centers: str) -> str:
 
 
 def _propose(points: DataFrame, settings: KMeansSettings, cluster_counts: list[int]) -> DataFrame:
-    """Starting centres from each subset's grid summary. Starts that agree share one row."""
-    seed, starts, max_iterations = settings.seed, settings.starts, settings.max_iterations
+    """Starting centres from each subset's grid summary. Equal starts share one row."""
+    seed, starts, iterations = settings.seed, settings.starts, settings.summary_iterations
     schema = StructType.fromDDL(_PROPOSALS)
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -217,7 +254,7 @@ def _propose(points: DataFrame, settings: KMeansSettings, cluster_counts: list[i
         weights = summary["weight"].to_numpy().astype(float)
         proposals = {}
         for start in range(starts):
-            centers = propose_centers(cells, weights, count, seed + start, max_iterations)
+            centers = propose_centers(cells, weights, count, seed + start, iterations)
             outcome = frozenset(map(tuple, centers.round(9).tolist()))
             proposals.setdefault(outcome, (subset, count, start, [], centers.tolist()))
             proposals[outcome][3].append(start)

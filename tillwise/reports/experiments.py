@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,9 +78,13 @@ def compare_cluster_counts(
 
 
 def compare_starts(lines: DataFrame, settings: KMeansSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Where each random start ends, and the share of points that it numbers like the best one."""
+    """Where each random start ends, and the share of points that it numbers like the best one.
+
+    Every step is taken on all the points, so that the grid summary cannot bring starts together.
+    """
     points = prepare(select_features(lines)).points
-    fits = kmeans.collect_fits(kmeans.fit_starts(points, settings), "start_no")
+    unaided = replace(settings, summary_iterations=0)
+    fits = kmeans.collect_fits(kmeans.fit_starts(points, unaided), "start_no")
     rows = []
     if fits:
         best = min(fits, key=lambda start: fits[start].inertia)
