@@ -3,49 +3,36 @@
 from pyspark.sql import DataFrame
 
 from tillwise.functions.sql import columns, with_columns
-from tillwise.operators import joins
-from tillwise.operators.records import FIELD_NAMES, IS_BLANK
-from tillwise.session import materialize
+from tillwise.operators.joins import lookup
+from tillwise.operators.records import FINGERPRINT, IS_BLANK
 
 
 def mark_replays(lines: DataFrame) -> DataFrame:
     """Landed lines with whether each ``is_replay``, and the ``replay_count`` of its record.
 
     Of the lines with equal fields, those of the earliest batch are real and all later ones are
-    replays. Blank lines are never copies of each other.
+    replays. Blank lines are never copies of each other, and bypass the work.
 
-    Hashes first clear the great majority of lines, which landed in one batch only. Just the rest
-    are compared field by field. Both steps count copies before they shuffle them, so one record
-    may repeat any number of times.
+    Replayed records are found on fingerprints alone, which are counted before they are shuffled, so
+    one record may repeat any number of times. The lines themselves then meet a single join.
     """
-    screened = _with_suspicion(lines)
-    suspects = materialize(screened.where("is_suspect"))
-    records = (
-        suspects.groupBy(*FIELD_NAMES, "processed_time")
+    filled = with_columns(lines.where(f"NOT {IS_BLANK}"), _fingerprint=FINGERPRINT)
+    replayed = (
+        filled.groupBy("_fingerprint", "processed_time")
         .agg(*columns(copies="count(*)"))
-        .groupBy(*FIELD_NAMES)
+        .groupBy("_fingerprint")
         .agg(
             *columns(
-                first_landed="min(processed_time)",
-                replay_count="sum(copies) - min_by(copies, processed_time)",
+                _first_landed="min(processed_time)",
+                _replays="sum(copies) - min_by(copies, processed_time)",
             )
         )
+        .where("_replays > 0")
     )
     names = [f"`{name}`" for name in lines.columns]
-    compared = joins.lookup(suspects, records, FIELD_NAMES).selectExpr(
-        *names, "processed_time > first_landed AS is_replay", "replay_count"
+    marked = lookup(filled, replayed, ["_fingerprint"], "left").selectExpr(
+        *names,
+        "(processed_time > _first_landed) IS TRUE AS is_replay",
+        "coalesce(_replays, 0) AS replay_count",
     )
-    return compared.union(screened.where("is_suspect IS NULL").selectExpr(*names, "false", "0L"))
-
-
-def _with_suspicion(lines: DataFrame) -> DataFrame:
-    hashed = with_columns(lines, digest=f"IF({IS_BLANK}, NULL, xxhash64({', '.join(FIELD_NAMES)}))")
-    recurring = materialize(
-        hashed.groupBy("digest")
-        .agg(*columns(is_suspect="count(digest) > 0 AND min(processed_time) < max(processed_time)"))
-        .where("is_suspect")
-    )
-    size = joins.size_in_bytes(recurring)
-    screened = joins.join_by_size(hashed, recurring, ["digest"], size, "left")
-    # The result is read twice, which is cheap only if the join has not shuffled the lines.
-    return screened if size <= joins.BROADCAST_BYTES else materialize(screened)
+    return marked.union(lines.where(IS_BLANK).selectExpr(*names, "false", "0L"))
