@@ -16,9 +16,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
+def sample_folder():
+    """Where the sample tables lie, in one folder per size. Tests that need them skip without."""
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
+
+
+@pytest.fixture(scope="session")
+def sample_tables(sample_folder):
     """A year of an invented shop's trade."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(sample_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -200,6 +200,7 @@ def _odd_payloads():
     texts += [payload(InvoiceDate=date) for date in ("2023-12-31 23:59:59", "2024-02-30 00:00:00")]
     texts += [payload(Till={"Quantity": 99}), payload(Description='Café 9"\n'), payload()] * 2
     texts += [payload().lower(), payload()[:-9], payload() + " x", payload() * 2, f"[{payload()}]"]
+    texts += [payload() + ",null]", payload() + ",{}] junk", payload() + ',{"_mark":"0"}]']
     return [*texts, payload().replace('"', "'"), "{}", "[]", "null", "3", "ping"]
 
 
@@ -222,6 +223,13 @@ def _odd_files():
         "landing/deep/er/b c+d%20.json": stamped,
         "landing/restored/b.json": stamped,
         "landing/empty.json": "",
+        "landing/_restored/y.json": stamped,
+        "landing/_day=1/_z.json": payload(Quantity=7),
+        "landing/_day=1/seen.json": payload(Quantity=8),
+        "landing/10:00:30.json": payload(Quantity=9),
+        "_metadata.json": payload(Quantity=10),
+        "_metadata_old/a.json": payload(Quantity=12),
+        ".w.json": payload(Quantity=11) + "\r\n",
         "landing/blank.json": "\n \r\n\t",
         "landing/a.json.tmp": stamped,
         "landing/loud.JSON": stamped,
@@ -239,6 +247,7 @@ def _odd_requests():
     bodies = [json.dumps({"quantity": quantity, "price": price}) for quantity, price in pairs]
     bodies += ['{"quantity": 1, "price": 2, "cart": {"price": "x"}}', '{"Quantity": 1, "price": 2}']
     bodies += ['{"quantity": 1, "pri', '{"quantity": 1, "price": 2}}', "[1, 2]", "{}", "", None]
+    bodies += ['{"quantity":1,"price":2},null]']
     endpoints = ["/recommend/products", "/analyze/customer-segment", "/Predict/Best"]
     predictions = ["customer-lifetime-value", "best", "model1", "model3", "model4"]
     endpoints += [f"/predict/{name}" for name in predictions]
@@ -252,5 +261,7 @@ def _odd_workbooks():
     return [
         ("north/plain.xlsx", NEW_YEAR, workbook([HEADERS, *sales, sale(Country=None)])),
         ("north/old/aliased.xlsx", NEW_YEAR, workbook([aliased, SALE], inline=True)),
+        ("_old/y.xlsx", moment(200), workbook([HEADERS, SALE])),
+        (".10:00.xlsx", moment(201), workbook([HEADERS, sale(Quantity=2)])),
         ("headers only.xlsx", NEW_YEAR, workbook([HEADERS])),
     ]

@@ -21,7 +21,7 @@ WORKBOOKS = {path: content for path, _, content in shop.odd_rows()["workbooks"]}
 def test_all_stages_in_one_run(spark, tmp_path, odd_tables):
     requests = SCORE_REQUESTS.load(spark, odd_tables)
     outcome = run_all_stages(shop.write_files(tmp_path / "in", WORKBOOKS), requests, str(tmp_path))
-    assert (outcome.landed_rows, outcome.inlier_rows) == (41, 41)
+    assert (outcome.landed_rows, outcome.inlier_rows) == (43, 43)
     answered = outcome.answers.read().select("request_id")
     assert tuples(answered) == tuples(requests.select("request_id"))
     best = outcome.bundle.best

@@ -10,11 +10,11 @@ from pyspark.errors import PythonException
 from tests.support import brute_force, shop
 from tests.support.frames import assert_same_rows, dicts, tuples
 from tests.support.workbooks import HEADERS, SALE, SALE_RECORD, sale, workbook
-from tillwise.jobs.publish import publish_table, publish_workbooks
+from tillwise.jobs.publish import publish_table, publish_workbooks, sync_workbooks
 from tillwise.operators import sheets
 from tillwise.plans import ingestion
 from tillwise.session import local_frame
-from tillwise.sources.topics import FolderTopic, KafkaTopic, parse_topic
+from tillwise.sources.topics import FolderTopic, KafkaTopic, MissingConnectorError, parse_topic
 from tillwise.sources.workbooks import read_workbooks, sheet_cells
 
 RAW_SALE = ("1001", "A1", "Blue mug", 6.0, datetime(2024, 1, 5, 8, 30), 2.5, 13085.0, "France")
@@ -102,7 +102,7 @@ def test_a_damaged_workbook_fails_the_job_before_anything_is_sent(spark, tmp_pat
     folder, topic = shop.write_files(tmp_path / "in", contents), tmp_path / "topic"
     with pytest.raises(PythonException, match=f"Unreadable workbook depot/{name}"):
         publish_workbooks(spark, folder, FolderTopic(str(topic)))
-    assert not topic.exists()
+    assert not list(topic.rglob("*.parquet"))
 
 
 def test_header_audit(spark, tmp_path):
@@ -171,8 +171,62 @@ def test_a_restarted_publisher_sends_everything_again_at_new_offsets(spark, tmp_
 
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     (tmp_path / "a file").touch()
+    topic = FolderTopic(f"{tmp_path}/a file/topic", retry_backoff_ms=0)
     with pytest.raises(Py4JJavaError):
-        publish_table(spark.sql("SELECT 1 AS Quantity"), FolderTopic(f"{tmp_path}/a file/topic"))
+        publish_table(spark.sql("SELECT 1 AS Quantity"), topic)
+
+
+@pytest.fixture
+def outages(monkeypatch):
+    """A list of errors, one of which ends each send to a folder just before it would arrive."""
+    errors, commit = [], FolderTopic.commit
+
+    def unreliable(*arguments):
+        if errors:
+            raise errors.pop()
+        commit(*arguments)
+
+    monkeypatch.setattr(FolderTopic, "commit", unreliable)
+    return errors
+
+
+def test_a_failed_send_is_retried_without_duplicates(spark, tmp_path, outages, monkeypatch):
+    monkeypatch.delattr("tillwise.operators.sheets.materialize")
+    folder = shop.write_files(tmp_path / "in", {"a.xlsx": workbook([HEADERS, SALE])})
+    topic = FolderTopic(str(tmp_path / "topic"), retries=2, retry_backoff_ms=0)
+    outages += [OSError("outage")] * 2
+    assert publish_workbooks(spark, folder, topic) == 1
+    assert sent(spark, topic) == [shop.RECORD] and len(list((tmp_path / "topic").iterdir())) == 1
+
+
+def test_syncing_sends_each_different_workbook_once(spark, tmp_path, outages):
+    topic = FolderTopic(str(tmp_path / "topic"), retries=1, retry_backoff_ms=0)
+    six, twos = workbook([HEADERS, SALE]), workbook([HEADERS, *[sale(Quantity=2)] * 2])
+
+    def sync(contents, day):
+        folder = shop.write_files(tmp_path / "in", contents, shop.moment(day))
+        ledger = sync_workbooks(spark, folder, str(tmp_path / "ledger"), topic).read()
+        counts = ("message_count", "quantity_sum")
+        return tuples(ledger.select("file_path", "run_no", "copy_of", *counts))
+
+    first = [("a.xlsx", 1, None, 1, 6), ("b.xlsx", 1, "a.xlsx", 0, 0)]
+    assert sync({"b.xlsx": six, "a.xlsx": six}, day=5) == first
+    outages += [OSError("outage")] * 2
+    with pytest.raises(OSError, match="outage"):
+        sync({"_older copy.xlsx": six, "c.xlsx": twos}, day=1)
+    second = [("_older copy.xlsx", 2, "a.xlsx", 0, 0), *first, ("c.xlsx", 2, None, 2, 4)]
+    assert sync({}, day=9) == sync({}, day=9) == second
+    assert sorted(record["Quantity"] for record in sent(spark, topic)) == [2, 2, 6]
+    with pytest.raises(Exception, match="Unreadable workbook cut.xlsx"):
+        sync({"cut.xlsx": DAMAGED["cut.xlsx"]}, day=9)
+
+
+def test_kafka_without_its_connector_names_the_package(spark):
+    topic, package = parse_topic("kafka://a:1"), f"spark-sql-kafka-0-10_2.13:{spark.version}"
+    with pytest.raises(MissingConnectorError, match=package):
+        topic.follow(spark)
+    with pytest.raises(MissingConnectorError, match=package):
+        publish_table(spark.sql("SELECT 1 AS Quantity"), topic)
 
 
 def test_kafka_options_and_columns(spark):

@@ -11,6 +11,7 @@ from tillwise.bundle import Bundle, Metrics, Model, Scaler, UnusableBundleError
 from tillwise.jobs import score, upkeep
 from tillwise.jobs.audiences import write_audiences
 from tillwise.operators import requests, scoring
+from tillwise.operators.replays import mark_replays
 from tillwise.plans import scoring as queries
 from tillwise.reports.models import model_agreement
 from tillwise.session import local_frame
@@ -163,6 +164,21 @@ def test_repeating_a_merge_changes_nothing(spark, odd_tables, tmp_path):
     assert (again.version, tuples(again.read())) == (2, merged)
 
 
+def test_a_merge_keeps_the_lines_that_it_is_not_given(spark, tmp_path):
+    early = [shop.line(1), shop.line(2), shop.line(3, shop.moment(40))]
+    score.merge_scores(shop.frame(spark, LANDED_LINES, early), shop.BUNDLE, str(tmp_path))
+    later = shop.frame(spark, LANDED_LINES, [shop.line(2, quantity=50), shop.line(4)])
+    merged = score.merge_scores(later, shop.BUNDLE, str(tmp_path)).read()
+    found = merged.selectExpr("line_id", "table_version", "previous_clv IS NOT NULL")
+    assert tuples(found) == [(1, 1, False), (2, 2, True), (3, 1, False), (4, 2, False)]
+
+
+def test_marking_replays_shuffles_the_lines_once(spark, odd_tables, as_if_large):
+    steps = plan_of(mark_replays(LANDED_LINES.load(spark, odd_tables))).split("\n\n")[0]
+    counted = ("Scan parquet", "Scan ExistingRDD", "Join", "Exchange")
+    assert [steps.count(step) for step in counted] == [2, 1, 1, 2]
+
+
 def test_incomplete_lines_are_kept_with_what_they_lack(spark, tmp_path):
     whole = ("1", "A", "", 1.5, shop.NEW_YEAR.replace(tzinfo=None), 2.0, 7.0, " ")
     lacking = (None, *whole[1:5], math.nan, *whole[6:])

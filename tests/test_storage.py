@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -12,12 +13,14 @@ from tests.support import shop
 from tests.support.frames import assert_same_rows, run_sql, tuples
 from tillwise import session
 from tillwise.bundle import Metrics, Model, Scaler, UnusableBundleError, highest
+from tillwise.cli import main
 from tillwise.jobs import upkeep
 from tillwise.operators.records import POSITION
 from tillwise.plans.shared_sql import FILE_LINES
 from tillwise.sources import bundles, landed, tables
 from tillwise.sources.versioned import OutputTable, Versions
 from tillwise.streaming.landing import read_landed
+from tillwise.tasks.stores import Store
 
 
 def keyed(spark, *rows):
@@ -39,6 +42,26 @@ def test_files_are_listed_with_their_bytes_and_records(spark, tmp_path):
     assert_same_rows(landed.list_files(spark, folder), expected)
 
 
+def test_files_that_spark_overlooks_are_listed_in_waves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.listing.FOLDERS_PER_STEP", 2)
+    names = ["x", "_restored/y", "_z", ".w", "a/10:00:30", "a:b/c", "a/.b/c/d/e", "_k=v/_n=m"]
+    contents = {f"{name}.json": "{}\n" for name in names} | {"_old/empty.json": ""}
+    uncommitted = {"_temporary/0/_temporary/attempt_1/part-0.json": "{}"}
+    found = landed.list_files(spark, shop.write_files(tmp_path, contents | uncommitted))
+    expected = [(path, len(text), text.count("{")) for path, text in contents.items()]
+    assert_same_rows(found.drop("data_set"), expected)
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 3, 7, 100])
+def test_splits_of_a_file_hold_each_line_once(tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("tillwise.tasks.stores.SPLIT_BYTES", split_bytes)
+    text = "a\nbb\n\nccccccccccccccccc\r\nd\ne"
+    store = Store(f"file:{shop.write_files(tmp_path, {'f': text})}")
+    splits = [store.read_split("f", 0, start) for start in range(0, len(text), split_bytes)]
+    lines = [line.decode() for split in splits for line in split["value"].to_pylist()]
+    assert list(filter(None, lines)) == list(filter(None, text.split("\n")))
+
+
 @pytest.mark.parametrize("name", ["", "missing"])
 def test_a_missing_or_empty_folder_is_reported(spark, tmp_path, caplog, name):
     assert landed.list_files(spark, str(tmp_path / name)).collect() == []
@@ -80,15 +103,37 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert table.version == 2
 
 
-def test_frequent_upserts_are_laid_over_the_table_until_it_is_rewritten(spark, tmp_path):
+def test_upserts_are_laid_over_the_table_until_they_are_a_good_part_of_it(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillwise.sources.versioned._MAX_OVERLAYS", 2)
     table = OutputTable(spark, str(tmp_path), keep_versions=1)
-    table.upsert(keyed(spark, (1, "old", "a"), (2, "old", "a")), ["k"], "p")
-    first_files, expected = set(table.read().inputFiles()), {2: (2, "old", "a")}
-    for step, change in enumerate([(1, "x", "a"), (3, "y", "b"), (1, "z", "a"), (4, "w", "c")], 1):
-        table.upsert(keyed(spark, change), ["k"], "p", rewrite_every=4)
-        expected[change[0]] = change
+    expected = {k: (k, f"old {k**3}", "a") for k in range(5000)}
+    table.upsert(keyed(spark, *expected.values()), ["k"], "p")
+    first_files = set(table.read().inputFiles())
+    trickle = [[(1, "x", "a")], [(-3, "y", "b")], [(1, "z", "a")], [(-4, "w", "c")]]
+    for changes in [*trickle, [(k, f"new {k**3}", "a") for k in range(2, 4000)]]:
+        table.upsert(keyed(spark, *changes), ["k"], "p", fold_at=0.5)
+        expected |= {row[0]: row for row in changes}
         assert_same_rows(table.read(), expected.values())
-        assert (first_files <= set(table.read().inputFiles())) == (step < 4)
+        assert (first_files <= set(table.read().inputFiles())) == (len(changes) == 1)
+        assert len(Versions(spark, str(tmp_path)).latest().get("changes", [])) <= 2
+
+
+def test_expiry_removes_only_what_this_process_has_superseded(spark, tmp_path, monkeypatch, capsys):
+    table, versions = OutputTable(spark, str(tmp_path)), Versions(spark, str(tmp_path))
+    with monkeypatch.context() as other_process:
+        other_process.setattr("tillwise.sources.versioned._PUBLISHED", defaultdict(dict))
+        OutputTable(spark, str(tmp_path)).replace_partitions(keyed(spark, (0, "theirs", "a")), "p")
+    ((*_, theirs),) = versions.current_paths()
+    table.replace_partitions(keyed(spark, (1, "old", "a"), (2, "stays", "b")), "p")
+    table.replace_partitions(keyed(spark, (3, "new", "a")), "p")
+    assert (versions.expire(), versions.expire()) == ({"p=a": 1}, {})
+    assert versions.superseded_paths() == [theirs]
+
+    main(["paths", str(tmp_path)], spark)
+    _, formats, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert tuples(spark.read.load(list(paths), formats[0])) == [(2, "stays"), (3, "new")]
 
 
 def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -10,12 +10,14 @@ import pytest
 from tests.support import brute_force, shop
 from tests.support.frames import assert_same_rows, dicts, run_sql, tuples
 from tillwise.bundle import Bundle, UnusableBundleError
-from tillwise.operators.records import FIELD_NAMES, POSITION
+from tillwise.jobs.train import train_from_folder
+from tillwise.operators.records import FIELD_NAMES, POSITION, decode_messages
 from tillwise.operators.requests import answer
 from tillwise.plans import shared_sql as sql
 from tillwise.plans import streams
+from tillwise.reports.models import bundle_table
 from tillwise.sources.bundles import newest_bundle, save_bundle, served_bundle
-from tillwise.sources.landed import follow_lines
+from tillwise.sources.landed import follow_lines, list_files
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS, TOPIC_MESSAGES
 from tillwise.sources.topics import FolderTopic, parse_topic
 from tillwise.sources.versioned import OutputTable
@@ -72,6 +74,24 @@ def test_landing_resumes_and_hides_unfinished_files(spark, run_roughly, odd_tabl
     landed = landing.read_landed(spark, output)
     assert_same_rows(landed.select(*POSITION, *FIELD_NAMES), run_sql(DECODED, odd_tables))
     assert landed.select("processed_time").distinct().count() == 2
+    listed = dicts(list_files(spark, output))
+    assert sum(file["record_count"] for file in listed) == len(ODD["topic_messages"])
+    assert all(file["file_path"].startswith("part-0") for file in listed)
+
+
+def test_numbers_land_as_they_were_sent(spark):
+    texts = {
+        '{"CustomerID": 200031007.0, "StockCode" : 1.50}': ("200031007.0", "1.50", None),
+        '{"CustomerID": "2.5", "x": {"CustomerID": 7.0}, "StockCode": -1e3}': ("2.5", "-1e3", None),
+        '{"UnitPrice": "+INF"}': (None, None, None),
+        '{"UnitPrice": "+Infinity"}': (None, None, None),
+        '{"UnitPrice": -Infinity}': (None, None, -math.inf),
+        '{"UnitPrice": 1e999}': (None, None, math.inf),
+    }
+    messages = shop.frame(spark, TOPIC_MESSAGES, [shop.message(*pair) for pair in enumerate(texts)])
+    decoded = decode_messages(messages)
+    found = decoded.select("topic_offset", "customer_id", "stock_code", "unit_price")
+    assert [row[1:] for row in tuples(found)] == list(texts.values())
 
 
 def test_a_backlog_is_landed_in_steps(spark, tmp_path):
@@ -190,6 +210,32 @@ def test_centers_resume_in_the_middle_of_a_month(spark, tmp_path, odd_tables):
     assert_same_rows(centers.read_center_history(spark, state), expected)
 
 
+def test_a_month_that_comes_after_a_later_one_is_reported(spark, tmp_path, caplog):
+    state, histories = str(tmp_path / "state"), []
+    for number, days in enumerate([[10, 70], [10, 40, 41]]):
+        rows = [shop.line(day, shop.moment(day)) for day in days]
+        shop.write_table(tmp_path / "lines" / f"{number}.parquet", LANDED_LINES, rows)
+        lines = LANDED_LINES.follow(spark, str(tmp_path / "lines"))
+        centers.start_center_updates(lines, shop.BUNDLE, state, None).awaitTermination()
+        histories.append(tuples(centers.read_center_history(spark, state)))
+    assert histories[0] == histories[1] and "Ignoring 2 points of 2024-02-01" in caplog.text
+    assert centers.late_points(spark, state) == {"2024-01-01": 1, "2024-02-01": 2}
+
+
+def test_retraining_parses_each_file_once_and_equals_a_full_run(spark, tmp_path):
+    streamed, at_once, rows_read = f"{tmp_path}/streamed", f"{tmp_path}/at once", 0
+    for wave in (0, 1):
+        files = {path: text for path, _, text in ODD["batch_files"][wave::2]}
+        landed = shop.write_files(tmp_path / "landed", files, shop.moment(9 - wave))
+        query = live.start_retraining(spark, landed, streamed, f"{tmp_path}/progress", None)
+        query.awaitTermination()
+        rows_read += sum(batch.numInputRows for batch in query.recentProgress)
+    assert rows_read <= sum(text.count("\n") + 1 for *_, text in ODD["batch_files"])
+    train_from_folder(spark, landed, at_once)
+    found, wanted = (bundle_table(spark, newest_bundle(spark, f)[1]) for f in (streamed, at_once))
+    assert_same_rows(found.drop("training_time"), wanted.drop("training_time"))
+
+
 def test_a_repeated_batch_is_not_answered_again_with_a_newer_bundle(spark, tmp_path, run_roughly):
     folder = str(tmp_path / "bundle")
 

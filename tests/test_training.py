@@ -140,11 +140,15 @@ def test_every_country_gets_its_own_model(spark, filled_tables):
     assert not models
 
 
-def test_a_country_that_cannot_be_scaled_does_not_stop_the_others(spark, tmp_path):
-    rows = [shop.line(i, quantity=i) for i in range(5)]
+def test_countries_without_a_model_are_reported_with_the_reason(spark, tmp_path, caplog):
+    rows = [shop.line(i, quantity=i) for i in range(5)] + [shop.line(5, country=None)]
     rows += [shop.line(9 + i, country="Odd", unit_price=math.inf) for i in range(4)]
-    saved = train.train_by_country(shop.frame(spark, LANDED_LINES, rows), str(tmp_path)).read()
-    assert [(row["country"], row["quantity_mean"]) for row in dicts(saved)] == [("France", 2)] * 3
+    saved = train.train_by_country(shop.frame(spark, LANDED_LINES, rows), str(tmp_path))
+    models, skipped = dicts(saved.read("models")), dicts(saved.read("skipped"), "country")
+    assert [(row["country"], row["quantity_mean"]) for row in models] == [("France", 2)] * 3
+    reasons = [(None, 1, "too_few_inliers"), ("Odd", 4, "not_scalable")]
+    assert [tuple(row.values()) for row in skipped] == reasons
+    assert "1 values of country get no model: not_scalable" in caplog.messages
 
 
 def test_single_model(spark, filled_tables):

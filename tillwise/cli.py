@@ -9,7 +9,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.bundle import Bundle, UnusableBundleError
-from tillwise.jobs import publish, score, train, upkeep
+from tillwise.jobs import merchandising, publish, score, train, upkeep
 from tillwise.jobs.audiences import write_audiences
 from tillwise.jobs.end_to_end import run_all_stages
 from tillwise.operators.kmeans import KMeansSettings
@@ -21,7 +21,8 @@ from tillwise.session import build_session, local_frame
 from tillwise.sources.bundles import load_bundle, save_bundle, served_bundle
 from tillwise.sources.landed import follow_lines
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS, TOPIC_MESSAGES
-from tillwise.sources.topics import parse_topic
+from tillwise.sources.topics import MissingConnectorError, parse_topic
+from tillwise.sources.versioned import Versions
 from tillwise.streaming import centers, landing, live, scoring, totals
 from tillwise.streaming.sinks import DEFAULT_INTERVAL
 
@@ -46,6 +47,8 @@ _ARGUMENTS = {
     "bundle": {"help": "folder of the saved bundle"},
     "output": {"help": "folder to write to"},
     "progress": {"help": "folder in which the stream saves its progress"},
+    "ledger": {"help": "folder of the table that lists the workbooks already sent"},
+    "written": {"help": "folder to which a job has written a table or a bundle"},
     "service": {"choices": _SERVICES},
     "endpoint": {"choices": [*(service.endpoint for service in SERVICES), *PREDICTION_ENDPOINTS]},
     "body": {"help": 'JSON such as {"quantity": 3, "price": 5.35}'},
@@ -56,6 +59,9 @@ _ARGUMENTS = {
     "--alias": {"nargs": 2, "action": "append", "default": [], "metavar": ("SPELLING", "HEADER")},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "time between batches (%(default)s)"},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
+    "--superseded": {"action": "store_true", "help": "list what only earlier versions use"},
+    "--min-baskets": {"type": int, "default": 3},
+    "--min-confidence": {"type": float, "default": 0.1},
     "--retrain-every": {"default": live.RETRAINING_INTERVAL},
     **_KMEANS_OPTIONS,
 }
@@ -66,6 +72,9 @@ _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a session with the recommended settings."""
     parser = ArgumentParser(prog="tillwise", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
@@ -76,8 +85,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
-        args.handler(spark or build_session(), args)
-    except UnusableBundleError as error:
+        settings = dict(setting.partition("=")[::2] for setting in args.conf)
+        args.handler(spark or build_session(settings), args)
+    except (UnusableBundleError, MissingConnectorError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -115,6 +125,12 @@ def _publish_workbooks(spark: SparkSession, args: Namespace) -> None:
     publish.publish_workbooks(spark, args.workbooks, args.topic, dict(args.alias))
 
 
+@_command("sync-workbooks", "workbooks", "ledger", "topic", "--alias")
+def _sync_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Send the workbooks that the ledger does not list yet, and enter them in it."""
+    publish.sync_workbooks(spark, args.workbooks, args.ledger, args.topic, dict(args.alias))
+
+
 @_command("publish-table", "export", "topic", "--format")
 def _publish_table(spark: SparkSession, args: Namespace) -> None:
     """Send the complete rows of an exported table to the topic."""
@@ -264,6 +280,30 @@ def _audiences(spark: SparkSession, args: Namespace) -> None:
     write_audiences(_lines(spark, args), args.output).show(truncate=False)
 
 
+@_command("basket-offers", "lines", "output", "--min-baskets", "--min-confidence")
+def _basket_offers(spark: SparkSession, args: Namespace) -> None:
+    """Learn which products sell together, and write each customer's offers."""
+    thresholds = args.min_baskets, args.min_confidence
+    merchandising.write_basket_offers(_lines(spark, args), args.output, *thresholds)
+
+
+@_command("net-sales", "lines", "output")
+def _net_sales(spark: SparkSession, args: Namespace) -> None:
+    """Match returns to the sales that they undo, and write what is left of each sale."""
+    merchandising.write_net_sales(_lines(spark, args), args.output)
+
+
+@_command("paths", "written", "--superseded")
+def _paths(spark: SparkSession, args: Namespace) -> None:
+    """Print the name, file format and path of each current piece of an output."""
+    versions = Versions(spark, args.written)
+    if versions.latest() is None:
+        raise FileNotFoundError(f"Nothing has been written to {args.written}")
+    current = map("\t".join, versions.current_paths())
+    for line in versions.superseded_paths() if args.superseded else current:
+        print(line)
+
+
 @_command("run-all", "workbooks", "requests", "output")
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Publish, land, train and answer, one after the other."""

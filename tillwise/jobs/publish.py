@@ -1,7 +1,8 @@
 """The publisher: send each complete sales line to the transaction topic.
 
-It keeps no progress, so a restarted run sends again from the first row. Consumers that mind can
-drop the copies; see ``jobs.upkeep.drop_replays`` and ``streaming.landing.start_distinct_landing``.
+``publish_workbooks`` and ``publish_table`` keep no progress, so a restarted run sends again from
+the first row. Consumers that mind can drop the copies; see ``jobs.upkeep.drop_replays`` and
+``streaming.landing.start_distinct_landing``. ``sync_workbooks`` sends only what is new.
 """
 
 import logging
@@ -10,28 +11,87 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillwise.functions.sql import columns
-from tillwise.operators import records
-from tillwise.operators.sheets import sheet_records
+from tillwise.operators import records, sheets
+from tillwise.operators.joins import lookup
+from tillwise.session import local_frame, materialize
+from tillwise.sources.files import Folder
+from tillwise.sources.listing import read_contents
 from tillwise.sources.topics import Topic
-from tillwise.sources.workbooks import read_workbooks, sheet_cells
+from tillwise.sources.versioned import OutputTable
+from tillwise.sources.workbooks import list_workbooks, read_workbooks, sheet_cells
 
 log = logging.getLogger(__name__)
 
+_LEDGER_KEYS = "file_path string, modified_at timestamp, sha256 string, run_no int"
+
 
 def publish_workbooks(
     spark: SparkSession, folder: str, topic: Topic, aliases: Mapping[str, str] | None = None
 ) -> int:
-    """Send the complete rows of all workbooks under ``folder``, and return how many they were.
+    """Send the complete rows of all workbooks under ``folder`` in one pass, and count them.
 
-    Absent headers are reported. An unreadable workbook fails the job before anything is sent.
+    Absent headers are reported. An unreadable workbook fails the job, naming the file. A folder
+    then receives nothing, while Kafka keeps what it has got by then.
     """
-    return _send(sheet_records(sheet_cells(read_workbooks(spark, folder)), aliases), topic)
+    rows = sheets.typed_rows(sheet_cells(read_workbooks(spark, folder)), aliases)
+
+    def attempt() -> int:
+        absent = Observation()
+        watched = rows.observe(absent, *sheets.absent_headers())
+        count = _send(sheets.complete_records(watched), topic)
+        sheets.warn_of_absent_headers(absent.get)
+        return count
+
+    return topic.with_retries(attempt)
 
 
 def publish_table(raw: DataFrame, topic: Topic) -> int:
     """Send the complete rows of a sheet that was exported as a table, and return their number."""
-    complete = records.with_field_names(records.drop_incomplete(raw))
-    return _send(records.to_records(complete), topic)
+    complete = records.to_records(records.with_field_names(records.drop_incomplete(raw)))
+    return topic.with_retries(lambda: _send(complete, topic))
+
+
+def sync_workbooks(
+    spark: SparkSession,
+    folder: str,
+    ledger_folder: str,
+    topic: Topic,
+    aliases: Mapping[str, str] | None = None,
+) -> OutputTable:
+    """Send the workbooks whose paths the ledger lacks, then enter them in it; gives the ledger.
+
+    Of files with the same bytes only one is sent: that of the earliest run, then the oldest, then
+    the first by path. The others are entered as a ``copy_of`` it. An unreadable workbook fails the
+    run before it sends anything. A run that dies between sending and entering will send again.
+    """
+    root, ledger = Folder(spark, folder), OutputTable(spark, ledger_folder)
+    known = ledger.read() if ledger.version else local_frame(spark, [], _LEDGER_KEYS)
+    unseen = list_workbooks(spark, root).join(known, "file_path", "left_anti")
+    digests = read_contents(unseen, root).selectExpr("file_path", "sha2(content, 256) AS sha256")
+    found = unseen.join(digests, "file_path").selectExpr("*", f"{ledger.version + 1} AS run_no")
+    entries = _with_original(materialize(found), known)
+
+    # The rows are stored, so that the ledger counts exactly what is sent, even after a retry.
+    cells = sheet_cells(read_contents(entries.where("copy_of IS NULL"), root))
+    kept = sheets.sheet_records(cells, aliases)
+    if not kept.isEmpty():
+        topic.with_retries(lambda: _send(kept, topic))
+    sent = kept.groupBy("file_path").agg(*columns(messages="count(*)", units="sum(quantity)"))
+    counted = entries.join(sent, "file_path", "left").selectExpr(
+        *entries.columns,
+        "coalesce(messages, 0) AS message_count",
+        "coalesce(units, 0) AS quantity_sum",
+    )
+    ledger.replace_partitions(counted, "run_no")
+    return ledger
+
+
+def _with_original(found: DataFrame, known: DataFrame) -> DataFrame:
+    first = "min(struct(run_no, modified_at, file_path)).file_path"
+    every_file = found.unionByName(known, allowMissingColumns=True)
+    originals = every_file.groupBy("sha256").agg(*columns(original=first, files="count(*)"))
+    matched = lookup(found, originals.where("files > 1").drop("files"), ["sha256"], "left")
+    return matched.selectExpr(*found.columns, "nullif(original, file_path) AS copy_of")
 
 
 def _send(kept: DataFrame, topic: Topic) -> int:

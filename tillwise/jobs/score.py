@@ -1,9 +1,10 @@
 """Batch scoring: answer a backlog of requests, or score a whole history of lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.bundle import FEATURES, Bundle
-from tillwise.functions.sql import columns, literal
+from tillwise.functions.sql import columns, literal, struct
 from tillwise.functions.times import utc_month
 from tillwise.operators import scoring
 from tillwise.operators.requests import validate
@@ -49,27 +50,35 @@ def merge_scores(
 
     New lines are inserted, and lines whose scores changed are updated and keep their
     ``previous_cluster`` and ``previous_clv``. ``table_version`` says when a line was last written.
-    Only the months with such lines are rewritten, so a repeated merge changes nothing.
+    It takes one join and one write of the months in ``lines``. A repeated merge changes nothing.
     """
     table = OutputTable(lines.sparkSession, output)
     version = table.version
     clustered = scoring.with_cluster(scoring.purchases(lines), bundle, model_name)
+    month = utc_month("processed_time")
     scores = scoring.with_lifetime_value(clustered).select(
         "line_id",
         "customer_cluster",
         "estimated_clv",
         "value_tier",
-        *columns(table_version=literal(version + 1), landed_month=utc_month("processed_time")),
+        *columns(table_version=literal(version + 1), landed_month=month),
     )
-    if version:
-        previous = columns(previous_cluster="customer_cluster", previous_clv="estimated_clv")
-        changes = scores.join(table.read().select("line_id", *previous), "line_id", "left").where(
-            "NOT (previous_cluster <=> customer_cluster AND previous_clv <=> estimated_clv)"
-        )
-    else:
+    if not version:
         nothing = columns(previous_cluster="int(NULL)", previous_clv="double(NULL)")
-        changes = scores.select("*", *nothing)
-    table.upsert(changes, ["line_id"], "landed_month")
+        table.replace_partitions(scores.select("*", *nothing), "landed_month")
+        return table
+
+    # The calendar bounds how many months there can be.
+    months = [row[0] for row in lines.selectExpr(month).distinct().collect()]
+    stored = table.read().where(F.col("landed_month").isin(months))
+    paired = scores.join(stored.selectExpr("line_id", "struct(*) AS old"), "line_id", "full")
+    stays = """table_version IS NULL
+        OR (old.customer_cluster <=> customer_cluster AND old.estimated_clv <=> estimated_clv)"""
+    new = struct(
+        *scores.columns, previous_cluster="old.customer_cluster", previous_clv="old.estimated_clv"
+    )
+    merged = paired.selectExpr(f"IF({stays}, old, {new}) AS line").select("line.*")
+    table.revise_partitions(merged, "landed_month", f"table_version > {version}")
     return table
 
 

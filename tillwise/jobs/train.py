@@ -37,23 +37,20 @@ def train_from_folder(
     settings: KMeansSettings = DEFAULT_SETTINGS,
 ) -> SliceFits | None:
     """Like ``train_from_table``, on every line of the JSON files at any depth of a folder."""
-    return _save(spark, fit_folder(spark, landed_folder, settings), bundle_folder)
-
-
-def fit_folder(
-    spark: SparkSession, landed_folder: str, settings: KMeansSettings = DEFAULT_SETTINGS
-) -> SliceFits | None:
-    """Fit the slice models on a landed folder, in the order in which its lines were written."""
     features = features_of_lines(landed.read_lines(spark, landed_folder), landed.DATA_SET)
-    return fit_slices(features, landed.WRITING_ORDER, settings)
+    return _save(spark, fit_slices(features, landed.WRITING_ORDER, settings), bundle_folder)
 
 
 def train_by_country(
     lines: DataFrame, output: str, settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> OutputTable:
-    """Train one model per country, and save each one's scaler and centres in a table."""
+    """Train one model per country, and save their scalers and centres as the part 'models'.
+
+    Countries that cannot have one are reported, and listed with the reason in the part 'skipped'.
+    """
+    models, skipped = fit_groups(select_features(lines, keep=["country"]), "country", settings)
     table = OutputTable(lines.sparkSession, output)
-    table.replace(fit_groups(select_features(lines, keep=["country"]), "country", settings))
+    table.replace_tables(models=models, skipped=skipped)
     return table
 
 

@@ -121,18 +121,26 @@ def features_of_lines(lines: DataFrame, data_set: str) -> DataFrame:
     Each data set, given as SQL, is read by one naming: by the message keys if any of its lines
     has them, else by ``quantity`` and ``price``. Whatever is no number there becomes 0.
     """
-    keep = [name for name in lines.columns if name != "line"]
-    parsed, naming, chosen = {"_data_set": data_set}, {}, {}
+    return choose_naming(materialize(parse_both_namings(lines, data_set)))
+
+
+def parse_both_namings(lines: DataFrame, data_set: str) -> DataFrame:
+    """The first half of ``features_of_lines``, which needs no other line and is worth storing."""
+    parsed = {"_data_set": data_set}
     for feature, keys in _JSON_KEYS.items():
         preferred, other = (_json_number(f"_keys['{key}']") for key in keys)
-        parsed[f"has_{feature}"] = f"array_contains(map_keys(_keys), '{keys[0]}')"
-        parsed[f"preferred_{feature}"] = preferred
-        parsed[f"other_{feature}"] = other
-        naming[f"prefers_{feature}"] = f"any(has_{feature})"
-        chosen[feature] = f"IF(prefers_{feature}, preferred_{feature}, other_{feature})"
+        is_named = f"array_contains(map_keys(_keys), '{keys[0]}')"
+        parsed[f"_{feature}"] = struct(is_named=is_named, preferred=preferred, other=other)
     objects = with_json_object(lines, "line", "map<string, string>", "_keys")
-    numbers = materialize(objects.select(*keep, *columns(**parsed)))
+    return with_columns(objects, **parsed).drop("line", "_keys")
+
+
+def choose_naming(numbers: DataFrame) -> DataFrame:
+    """The second half of ``features_of_lines``, on the stored numbers of all lines."""
+    naming = {f"prefers_{name}": f"any(_{name}.is_named)" for name in FEATURES}
+    chosen = {name: f"IF(prefers_{name}, _{name}.preferred, _{name}.other)" for name in FEATURES}
     namings = numbers.groupBy("_data_set").agg(*columns(**naming))
+    keep = numbers.drop("_data_set", *(f"_{name}" for name in FEATURES)).columns
     return lookup(numbers, namings, ["_data_set"]).select(*keep, *columns(**chosen))
 
 

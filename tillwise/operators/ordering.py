@@ -4,7 +4,7 @@ A window function sorts each group in a single task. Here a group is cut into ra
 order instead. Every range is handled by its own task, and is told what came before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +61,39 @@ def rows_at(
     return hits.select(*counts.columns, "before", "total")
 
 
+def with_preceding(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, tuple[str, str]],
+    row_bound: int,
+) -> DataFrame:
+    """``rows`` with aggregates over the rows before each in its sorted group; null for the first.
+
+    ``aggregates`` maps each new column to 'sum' or 'max', and the SQL that it is taken of.
+    ``row_bound`` is a known limit on the rows of any group; a small one allows a plain window.
+    """
+
+    def earlier(group: Sequence[str], sort: Sequence[str]) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"OVER ({_partition_by(group)} ORDER BY {', '.join(sort)} {frame})"
+
+    calls = {name: f"{kind}({value})" for name, (kind, value) in aggregates.items()}
+    if row_bound <= WINDOW_ROWS:
+        window = earlier(by, order)
+        return with_columns(rows, **{name: f"{call} {window}" for name, call in calls.items()})
+
+    ranged, in_range = _cut_into_ranges(rows, by, order), [*by, "_range"]
+    carried, combined = {}, {}
+    for name, (kind, _) in aggregates.items():
+        carried[name] = f"{kind}({name}) {earlier(by, ['_range'])}"
+        own = f"{calls[name]} {earlier(in_range, ['_serial'])}"
+        added = f"coalesce({name} + {own}, {name}, {own})"
+        combined[name] = added if kind == "sum" else f"greatest({name}, {own})"
+    ranges = with_columns(ranged.groupBy(*in_range).agg(*columns(**calls)), **carried)
+    return lookup(ranged, ranges, in_range).select(*rows.columns, *columns(**combined))
+
+
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], count: int, name: str
 ) -> DataFrame:
@@ -74,17 +107,22 @@ def top_rows(
     return with_columns(ranked.where(f"{name} <= {count}"), **{name: f"int({name})"})
 
 
-def _in_ranges(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], weight: str
+def _cut_into_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     # Range bounds are drawn at random, so they are pinned down before they are used twice.
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    ranged = materialize(
+    return materialize(
         with_columns(
             in_order, _range="spark_partition_id()", _serial="monotonically_increasing_id()"
         )
     )
-    group = _partition_by(by)
+
+
+def _in_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], weight: str
+) -> DataFrame:
+    ranged, group = _cut_into_ranges(rows, by, order), _partition_by(by)
     offsets = (
         ranged.groupBy(*by, "_range")
         .agg(*columns(_weight=f"sum({weight})", _first_serial="min(_serial)"))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from tillwise.functions.sql import columns, literal, with_columns
 from tillwise.functions.times import from_date_serial
@@ -29,27 +29,40 @@ _IS_DATA = "row_no > 1"
 
 def raw_rows(cells: DataFrame) -> DataFrame:
     """``file_path``, ``row_no`` and the eight fields as the sheets hold them, nulls included."""
-    return _typed(cells, {}).where(_IS_DATA).select("file_path", "row_no", *FIELD_NAMES)
+    return typed_rows(cells).where(_IS_DATA).select("file_path", "row_no", *FIELD_NAMES)
 
 
 def sheet_records(cells: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """``file_path``, ``row_no`` and the record of each row that is filled under all its headers.
+    """The ``complete_records`` of some sheets, stored, after a warning of each absent header."""
+    absent = Observation()
+    watched = typed_rows(cells, aliases).observe(absent, *absent_headers())
+    stored = materialize(complete_records(watched))
+    warn_of_absent_headers(absent.get)
+    return stored
 
-    ``aliases`` maps other spellings to the proper header, for sheets that lack it. A header that
-    is still absent gives a default, with a warning. All workbooks are read before this returns,
-    so a damaged one stops a job before it has sent anything.
-    """
-    rows = materialize(_typed(cells, aliases or {}).where(f"complete OR NOT {_IS_DATA}"))
-    absent = rows.selectExpr("explode(missing_headers) AS header").groupBy("header")
-    defaults = {field.header: field.default for field in FIELDS}
-    for header, sheets in sorted(absent.count().collect()):
-        log.warning("%d sheets lack the header %r and get %r", sheets, header, defaults[header])
-    return to_records(rows.where(_IS_DATA), keep=["file_path", "row_no"])
+
+def complete_records(rows: DataFrame) -> DataFrame:
+    """``file_path``, ``row_no`` and the record of each typed row that has no empty cell."""
+    return to_records(rows.where(f"complete AND {_IS_DATA}"), keep=["file_path", "row_no"])
+
+
+def absent_headers() -> list[Column]:
+    """Aggregates over typed rows: for each field, how many sheets lack its header."""
+    lacking = "count_if(array_contains(missing_headers, {}))"
+    return columns(**{field.name: lacking.format(literal(field.header)) for field in FIELDS})
+
+
+def warn_of_absent_headers(counts: Mapping[str, int]) -> None:
+    """Log the outcome of ``absent_headers``, with the defaults that those sheets get."""
+    for field in FIELDS:
+        if sheets := counts.get(field.name):
+            header, default = field.header, field.default
+            log.warning("%d sheets lack the header %r and get %r", sheets, header, default)
 
 
 def header_audit(cells: DataFrame) -> DataFrame:
     """Per workbook, its missing and extra headers, and how many of its rows would be sent."""
-    rows = _typed(cells, {})
+    rows = typed_rows(cells)
     is_kept = f"{_IS_DATA} AND complete AND {is_sendable(rows)}"
     return rows.groupBy("file_path").agg(
         *columns(
@@ -62,7 +75,11 @@ def header_audit(cells: DataFrame) -> DataFrame:
     )
 
 
-def _typed(cells: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def typed_rows(cells: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Each row's eight fields and whether it is ``complete``; row 1 has the faults of the headers.
+
+    ``aliases`` maps other spellings to the proper header, for sheets that lack it.
+    """
     if aliases:
         renames = " ".join(
             f"WHEN header = {literal(alias)} AND NOT array_contains(headers, {literal(proper)}) "

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from tillwise.bundle import FEATURES, Bundle, Metrics, Model
-from tillwise.functions.sql import columns, literal
+from tillwise.functions.sql import columns, literal, with_columns
 from tillwise.functions.values import is_finite
 from tillwise.operators import kmeans
 from tillwise.operators.features import (
@@ -68,16 +68,22 @@ def to_bundle(trained: SliceFits) -> Bundle:
 
 def fit_groups(
     features: DataFrame, key: str, settings: KMeansSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """One model for each value of the text column ``key``, with its own fences and scaler.
 
-    Groups may be of any size and number; those with too few inliers are skipped. There is one row
-    per group and ``cluster_no``, with the standardized ``center`` and the group's scaler.
+    Groups may be of any size and number. The first table has a row per group and ``cluster_no``,
+    with the standardized ``center`` and the group's scaler. The second has the groups that get no
+    model, with their ``skip_reason``: 'too_few_inliers', or 'not_scalable' for infinite inliers.
     """
     points = distinct_points(features, [key])
-    trainable = [f"inlier_count >= {MIN_TRAINING_ROWS}"]
-    trainable += [is_finite(f"{n}_stats.mean_value * {n}_stats.scale_value") for n in FEATURES]
-    groups = materialize(prepare_groups(points, key).where(" AND ".join(trainable)))
+    figures = (f"{name}_stats.{figure}_value" for name in FEATURES for figure in ("mean", "scale"))
+    reason = f"""CASE WHEN inlier_count < {MIN_TRAINING_ROWS} THEN 'too_few_inliers'
+        WHEN ({" AND ".join(map(is_finite, figures))}) IS NOT TRUE THEN 'not_scalable' END"""
+    judged = materialize(with_columns(prepare_groups(points, key), skip_reason=reason))
+    skipped = judged.where("skip_reason IS NOT NULL").select(key, "inlier_count", "skip_reason")
+    for why, count in sorted(skipped.groupBy("skip_reason").count().collect()):
+        log.warning("%d values of %s get no model: %s", count, key, why)
+    groups = judged.where("skip_reason IS NULL")
     groups_bytes = size_in_bytes(groups)
 
     standardized = {
@@ -89,11 +95,11 @@ def fit_groups(
         .where(within("{feature}_stats.lower_fence", "{feature}_stats.upper_fence"))
         .select(*columns(subset=key, **standardized), "weight")
     )
-    fits = kmeans.best_starts(kmeans.fit_starts(materialize(inliers), settings))
+    fits = kmeans.best_starts(kmeans.fit_starts(materialize(inliers), settings, many_subsets=True))
     clusters = fits.selectExpr(
         f"subset AS {key}", "posexplode(centers) AS (cluster_no, center)", "members", "inertias"
     )
-    return join_by_size(clusters, groups, [key], groups_bytes).select(
+    models = join_by_size(clusters, groups, [key], groups_bytes).select(
         key,
         "cluster_no",
         "center",
@@ -105,3 +111,4 @@ def fit_groups(
             **{f"{name}_scale": f"{name}_stats.scale_value" for name in FEATURES},
         ),
     )
+    return models, skipped

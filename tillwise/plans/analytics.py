@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.bundle import Bundle
+from tillwise.jobs import merchandising
 from tillwise.jobs.audiences import write_audiences
 from tillwise.plans import MID_YEAR
 from tillwise.plans import shared_sql as sql
@@ -256,3 +257,64 @@ FROM (SELECT *, unnest(preferred_channels) AS channel FROM labelled) GROUP BY AL
 def persona_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and invoices per persona and month, with subtotals."""
     return marketing.persona_reach(LANDED_LINES.load(spark, data_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real lifetime value: what each month's new customers go on to spend, month by month."""
+    return customers.cohort_values(LANDED_LINES.load(spark, data_dir))
+
+
+COHORT_LIFETIME_VALUE_SQL = f"""WITH {sql.LABELLED_LINES},
+joined AS (
+    SELECT *, min(sale_month) FILTER (q > 0) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM (SELECT *, strftime({sql.SALE_TIME}, '%Y-%m') AS sale_month FROM labelled)
+    WHERE customer_id != '' QUALIFY sale_month >= cohort_month),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM joined GROUP BY ALL),
+cells AS (
+    SELECT cohort_month, sale_month, cohort_size, {sql.REVENUE} AS revenue,
+        count(DISTINCT customer_id) FILTER (q > 0) AS active_customers
+    FROM sizes JOIN (SELECT DISTINCT sale_month FROM joined) ON sale_month >= cohort_month
+    LEFT JOIN joined USING (cohort_month, sale_month) GROUP BY ALL)
+SELECT cohort_month, sale_month,
+    datediff('month', (cohort_month || '-01')::DATE, (sale_month || '-01')::DATE)::INT AS month_no,
+    cohort_size, active_customers, active_customers / cohort_size AS retention_share, revenue,
+    sum(revenue) OVER (PARTITION BY cohort_month ORDER BY sale_month) / cohort_size
+        AS value_per_customer
+FROM cells"""
+
+
+def recommend_from_baskets(
+    spark: SparkSession, data_dir: str, min_baskets: int = 3, min_confidence: float = 0.1
+) -> DataFrame:
+    """Learn which products sell together, and offer each customer up to five that they lack."""
+    lines, output = LANDED_LINES.load(spark, data_dir), scratch_folder(spark, "basket-offers")
+    table = merchandising.write_basket_offers(lines, output, min_baskets, min_confidence)
+    return table.read("offers")
+
+
+RECOMMEND_FROM_BASKETS_SQL = """
+WITH sold AS (SELECT * FROM landed_lines WHERE quantity > 0 AND stock_code != ''),
+items AS (SELECT DISTINCT invoice_no, stock_code FROM sold WHERE invoice_no != ''),
+counted AS (SELECT *, count(*) OVER (PARTITION BY stock_code) AS baskets FROM items),
+owned AS (SELECT DISTINCT customer_id, stock_code FROM sold WHERE customer_id != ''),
+rules AS (
+    SELECT b.stock_code, a.stock_code AS because_of, count(*) AS pair_baskets,
+        count(*) / a.baskets AS rule_confidence,
+        count(*) / a.baskets / (b.baskets / (SELECT count(DISTINCT invoice_no) FROM items)) AS lift
+    FROM counted a JOIN counted b ON a.invoice_no = b.invoice_no AND a.stock_code != b.stock_code
+    GROUP BY 1, 2, a.baskets, b.baskets HAVING pair_baskets >= 3 AND rule_confidence >= 0.1e0),
+candidates AS (
+    SELECT customer_id, rules.* FROM owned JOIN rules ON owned.stock_code = because_of
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, rules.stock_code ORDER BY rule_confidence DESC, because_of) = 1)
+SELECT customer_id,
+    row_number() OVER (PARTITION BY customer_id ORDER BY rule_confidence DESC, stock_code)::INT
+        AS offer_rank,
+    * EXCLUDE (customer_id)
+FROM candidates ANTI JOIN owned USING (customer_id, stock_code) QUALIFY offer_rank <= 5"""
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match returned units to the sales that they undo, and write the sales net of returns."""
+    output = scratch_folder(spark, "net-sales")
+    return merchandising.write_net_sales(LANDED_LINES.load(spark, data_dir), output).read("matches")

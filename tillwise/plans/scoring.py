@@ -1,5 +1,6 @@
 """Queries that score requests and landed lines with the served bundle."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from tillwise.operators import requests, scoring
 from tillwise.operators.scoring import flatten, purchases, with_cluster
 from tillwise.plans import MID_YEAR
 from tillwise.plans import shared_sql as sql
-from tillwise.reports import traffic
-from tillwise.session import scratch_folder
-from tillwise.sources.bundles import served_bundle
+from tillwise.reports import storage, traffic
+from tillwise.session import local_frame, scratch_folder
+from tillwise.sources.bundles import load_bundle, save_bundle, served_bundle
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS
+from tillwise.sources.versioned import Versions
+
+_EARLIER_RUNS = (MID_YEAR.replace(month=5), MID_YEAR.replace(month=9))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,3 +251,38 @@ SELECT line_id, CASE WHEN previous_cluster IS NULL THEN 'inserted'
         ELSE 'updated' END AS merge_action,
     previous_cluster, previous_clv, customer_cluster, estimated_clv, value_tier
 FROM scored LEFT JOIN first_run USING (line_id)"""
+
+
+def expire_superseded_outputs(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = _EARLIER_RUNS
+) -> DataFrame:
+    """Save the bundle and score the history up to each cutoff and in full, then expire the rest.
+
+    One row per output says what a plain reader finds, what is still stored, and how many files a
+    second expiry removed.
+    """
+    lines, served = LANDED_LINES.load(spark, data_dir), served_bundle(spark, data_dir)
+    root = scratch_folder(spark, "reruns")
+    bundles, scores = f"{root}/bundle", f"{root}/scores"
+    for seen in [*(lines.where(F.col("processed_time") < cutoff) for cutoff in cutoffs), lines]:
+        save_bundle(spark, served, bundles)
+        score.score_lines(seen, load_bundle(spark, bundles), scores)
+    bundle_versions, score_versions = Versions(spark, bundles), Versions(spark, scores)
+    _, second = (bundle_versions.expire() + score_versions.expire() for _ in range(2))
+    load_bundle(spark, bundles)
+    census = storage.line_census(spark, score_versions, ["scored", "quarantine"])
+    census += storage.bundle_census(spark, bundle_versions)
+    schema = f"{storage.CENSUS_COLUMNS}, second_removed bigint"
+    return local_frame(spark, [(*row, second[row.output_name]) for row in census], schema)
+
+
+EXPIRE_SUPERSEDED_OUTPUTS_SQL = """
+SELECT output_name, records AS current_records, records AS stored_records,
+    if(output_name IN ('scored', 'quarantine'), records, NULL) AS distinct_lines,
+    0::BIGINT AS second_removed
+FROM (
+    SELECT count(*) FILTER (isfinite(quantity * unit_price)) AS scored,
+        count(*) - scored AS quarantine, (SELECT count(*) FROM model_centers) AS centers,
+        (SELECT count(*) FROM model_scores) AS metrics
+    FROM landed_lines)
+UNPIVOT (records FOR output_name IN (scored, quarantine, centers, metrics))"""

@@ -82,7 +82,7 @@ FROM model_centers JOIN model_scores USING (model_name) JOIN models USING (model
 def country_cluster_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model for every country; one row per cluster, in original units."""
     output = scratch_folder(spark, "country-models")
-    saved = train.train_by_country(LANDED_LINES.load(spark, data_dir), output).read()
+    saved = train.train_by_country(LANDED_LINES.load(spark, data_dir), output).read("models")
     return saved.selectExpr(
         "country",
         "cluster_no",

@@ -20,7 +20,7 @@ from tillwise.operators.scoring import (
     with_lifetime_value,
     with_retention,
 )
-from tillwise.session import local_frame
+from tillwise.session import local_frame, materialize
 
 # Aggregate: the line that landed last. It is scored after aggregating, once per customer.
 _LATEST_LINE = "max(struct(processed_time, line_id, quantity, unit_price{more}))"
@@ -179,6 +179,48 @@ def lifecycle_transitions(lines: DataFrame) -> DataFrame:
     return with_columns(moves, from_share=f"transition_count / {leaving}")
 
 
+def cohort_values(lines: DataFrame) -> DataFrame:
+    """Follow each month's new customers: how many buy again, and what each has spent so far.
+
+    A customer's cohort is the month of their first sale, and earlier returns are left out. A cohort
+    has a row for every month from its own on in which any cohort has lines.
+    """
+    months = (
+        with_columns(purchases(lines), month=utc_month(sale_time("invoice_date")))
+        .where("customer_id != ''")
+        .groupBy("customer_id", "month")
+        .agg(*columns(spend=money.subtotal("purchase_value"), bought="max(quantity) > 0"))
+    )
+    # A customer's window holds one row per month, and so does a cohort's further down.
+    cells = materialize(
+        with_columns(months, cohort="min(IF(bought, month, NULL)) OVER (PARTITION BY customer_id)")
+        .where("month >= cohort")
+        .groupBy("cohort", "month")
+        .agg(*columns(active="count_if(bought)", spend=money.merged_subtotal("spend")))
+    )
+    # The calendar bounds how many months there can be.
+    traded = ",".join(month.isoformat() for (month,) in cells.select("month").distinct().collect())
+    calendar = f"try_cast(split({literal(traded)}, ',') AS array<date>)"
+    grid = (
+        cells.where("month = cohort")
+        .selectExpr("cohort", "active AS cohort_size", f"explode({calendar}) AS month")
+        .where("month >= cohort")
+    )
+    so_far = "PARTITION BY cohort ORDER BY month"
+    return grid.join(cells, ["cohort", "month"], "left").select(
+        *columns(
+            cohort_month="left(string(cohort), 7)",
+            sale_month="left(string(month), 7)",
+            month_no="12 * (year(month) - year(cohort)) + month(month) - month(cohort)",
+            cohort_size="cohort_size",
+            active_customers="coalesce(active, 0)",
+            retention_share="coalesce(active, 0) / cohort_size",
+            revenue=money.grand_total("spend", f"{so_far} ROWS CURRENT ROW"),
+            value_per_customer=f"{money.grand_total('spend', so_far)} / cohort_size",
+        )
+    )
+
+
 def retention_backtest(lines: DataFrame, bundle: Bundle, cutoff: datetime) -> DataFrame:
     """The retention that the rules assumed at ``cutoff``, beside what customers then did.
 

@@ -1,13 +1,12 @@
 """Paths and file listings on any file system that Spark can reach."""
 
-import json
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.functions.sql import literal
-from tillwise.session import default_settings, local_frame
+from tillwise.session import default_settings
 
 _PACKED_TASK_BYTES = 8 * 2**20
 
@@ -34,6 +33,11 @@ class Folder:
         path = self._locate(name)
         return self._system.getFileStatus(path).getLen() if self._system.isFile(path) else None
 
+    def tree_size(self, name: str = "") -> tuple[int, int]:
+        """How many files there are at or below that name, and their bytes."""
+        summary = self._system.getContentSummary(self._locate(name))
+        return summary.getFileCount(), summary.getLength()
+
     def create(self, name: str = "") -> None:
         """Make the folder and its parents, if they are missing."""
         self._system.mkdirs(self._locate(name))
@@ -80,11 +84,6 @@ class Folder:
         return self._hadoop_path(self.path(name))
 
 
-def any_depth(pattern: str) -> dict[str, str]:
-    """Reader options that find the files matching ``pattern`` in a whole folder tree."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-
-
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """Have Spark list many paths with one task per core, instead of one task per path."""
     tasks = str(spark.sparkContext.defaultParallelism)
@@ -110,16 +109,3 @@ def pack_small_files(scan: DataFrame) -> DataFrame:
     size = int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.coalesce(max(2 * cores, size // _PACKED_TASK_BYTES))
-
-
-def listed_files(scan: DataFrame, root: Folder) -> DataFrame:
-    """The ``file_path`` below ``root`` of each file that Spark has listed for a scan.
-
-    This includes files without any bytes, which the scan itself passes over.
-    """
-    spark = scan.sparkSession
-    # Fetched as one JSON text: DataFrame.inputFiles would make two calls to the JVM for each name.
-    encoder = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    uris = json.loads(encoder.writeValueAsString(scan._jdf.inputFiles()))
-    listed = local_frame(spark, ([uri] for uri in uris), "uri string")
-    return listed.selectExpr(f"{root.relative('uri')} AS file_path")

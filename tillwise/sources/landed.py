@@ -1,25 +1,21 @@
 """Lines of landed JSON Lines files: in a folder tree, or archived as one table row per file.
 
-Only names ending in ``.json`` count. Lines end at LF; the CR of a CRLF is white space to JSON.
-In a folder, as everywhere in Spark, names starting with ``_`` or ``.`` are hidden, and a folder
-that a stream writes to shows only the files of finished batches.
+Every file whose name ends in ``.json`` counts. Lines end at LF; the CR of a CRLF is white space to
+JSON. Spark's text source reads the bulk of a folder. The files that it would overlook, such as
+``_restored/a.json``, are read by tasks of their own. A folder that a stream writes to shows only
+the files of finished batches, as its log has them.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.sql import columns
+from tillwise.functions.sql import columns, literal, with_columns
 from tillwise.functions.values import has_content
 from tillwise.session import local_frame
-from tillwise.sources.files import (
-    Folder,
-    any_depth,
-    batched_listing,
-    follow_files,
-    listed_files,
-    pack_small_files,
-)
+from tillwise.sources.files import Folder, batched_listing, follow_files, pack_small_files
+from tillwise.sources.listing import list_tree, read_split_lines
+from tillwise.tasks.stores import OVERLOOKED, SINK_LOG, OverlookedLines
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +25,10 @@ DATA_SET = "IF(contains(file_path, '/'), substring_index(file_path, '/', 1), '')
 # Sorts the lines of ``read_lines`` as they were written: by file, then by place in the file.
 WRITING_ORDER = ("modified_at", "file_path", "split_start", "line_serial")
 
-_PATTERN = "*.json"
-_TEXT_OPTIONS = {**any_depth(_PATTERN), "lineSep": "\n"}
-_LINES = """file_path string, modified_at timestamp, split_start bigint, line_serial bigint,
-    line string"""
+_SUFFIX = ".json"
+_TEXT_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{_SUFFIX}", "lineSep": "\n"}
+_LINES = """file_path string, modified_at timestamp, split_start bigint, line string,
+    line_serial bigint"""
 _LISTING = "file_path string, data_set string, size_bytes bigint, record_count bigint"
 
 
@@ -45,26 +41,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not root.exists():
         log.warning("The landed folder %s does not exist", folder)
         return local_frame(spark, [], _LINES)
-    located = columns(
-        file_path=root.relative("_metadata.file_path"),
-        modified_at="_metadata.file_modification_time",
-        split_start="_metadata.file_block_start",
-        line_serial="monotonically_increasing_id()",
-        line="value",
-    )
-    return pack_small_files(_scan(spark, root).where(has_content("value")).select(*located))
+    files = None if root.exists(SINK_LOG) else _all_files(spark, root)
+    return with_line_serial(_lines(spark, root, files))
 
 
 def follow_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """A stream of each non-blank ``line`` of the files under ``folder``, as they appear."""
-    text = follow_files(spark, batch_bytes).load(folder, "text", **_TEXT_OPTIONS)
-    return text.where(has_content("value")).selectExpr("value AS line")
+    """The rows of ``read_lines`` as files appear, but for ``with_line_serial`` to complete."""
+    root = Folder(spark, folder)
+    text = _located(follow_files(spark, batch_bytes).load(folder, "text", **_TEXT_OPTIONS), root)
+    spark.dataSource.register(OverlookedLines)
+    reader = spark.readStream.format(OverlookedLines.name())
+    return _non_blank(text).union(_non_blank(reader.load(folder=root.root, suffix=_SUFFIX)))
+
+
+def with_line_serial(lines: DataFrame) -> DataFrame:
+    """Lines fresh from their files, with a ``line_serial`` that rises within each split."""
+    return with_columns(lines, line_serial="monotonically_increasing_id()")
 
 
 def archived_lines(files: DataFrame) -> DataFrame:
     """``file_path``, ``line_no`` and non-blank ``line`` from a table of files' ``content``."""
     return (
-        files.where("endswith(file_path, '.json')")
+        files.where(f"endswith(file_path, '{_SUFFIX}')")
         .selectExpr("file_path", "posexplode(split(content, '\\n')) AS (line_index, line)")
         .where(has_content("line"))
         .selectExpr("file_path", "line_index + 1 AS line_no", "line")
@@ -74,25 +72,57 @@ def archived_lines(files: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that training would read, with their data set, size and number of records."""
     root = Folder(spark, folder)
-    if not root.names():
+    has_log = root.exists(SINK_LOG)
+    files = root.exists() and (_logged_files if has_log else _all_files)(spark, root)
+    if not files or files.isEmpty():
         log.warning("The landed folder %s is missing or empty", folder)
         return local_frame(spark, [], _LISTING)
-    text = _scan(spark, root)
-    file = columns(uri="_metadata.file_path", size_bytes="_metadata.file_size")
-    lines = text.select("value", *file)
-    filled = (
-        pack_small_files(lines)
-        .groupBy("uri", "size_bytes")
-        .agg(*columns(record_count=f"count_if({has_content('value')})"))
-        .selectExpr(f"{root.relative('uri')} AS file_path", "size_bytes", "record_count")
+    lines = _lines(spark, root, None if has_log else files)
+    return (
+        files.selectExpr("file_path", "size_bytes", "0 AS records")
+        .union(lines.selectExpr("file_path", "0L", "1"))
+        .groupBy("file_path")
+        .agg(*columns(size_bytes="max(size_bytes)", record_count="sum(records)"))
+        .selectExpr("file_path", f"{DATA_SET} AS data_set", "size_bytes", "record_count")
     )
+
+
+def _all_files(spark: SparkSession, root: Folder) -> DataFrame:
+    return list_tree(spark, root, rf"\{_SUFFIX}\z")
+
+
+def _logged_files(spark: SparkSession, root: Folder) -> DataFrame:
+    log_folder = Folder(spark, root.path(SINK_LOG))
+    entries = read_split_lines(list_tree(spark, log_folder, r"\A\d+(\.compact)?\z"), log_folder)
     return (
-        filled.union(listed_files(text, root).selectExpr("file_path", "0L", "0L"))
-        .groupBy("file_path", *columns(data_set=DATA_SET))
-        .agg(*columns(size_bytes="max(size_bytes)", record_count="max(record_count)"))
+        entries.selectExpr("inline(array(from_json(string(value), 'path string, size bigint')))")
+        .where(f"endswith(path, '{_SUFFIX}')")
+        .selectExpr(f"{root.relative('path')} AS file_path", "size AS size_bytes")
     )
 
 
-def _scan(spark: SparkSession, root: Folder) -> DataFrame:
+def _lines(spark: SparkSession, root: Folder, files: DataFrame | None) -> DataFrame:
+    """What Spark finds under ``root``, and what it overlooks among the listed ``files``."""
     with batched_listing(spark):
-        return spark.read.load(root.path(), "text", **_TEXT_OPTIONS)
+        scan = spark.read.load(root.path(), "text", **_TEXT_OPTIONS)
+    lines = pack_small_files(_non_blank(_located(scan, root)))
+    overlooked = files and files.where(f"file_path RLIKE {literal(OVERLOOKED)}")
+    if not overlooked or overlooked.isEmpty():
+        return lines
+    return lines.union(_non_blank(read_split_lines(overlooked, root)))
+
+
+def _located(scan: DataFrame, root: Folder) -> DataFrame:
+    # A filter on metadata is applied to the list of files, so these are never opened.
+    return scan.where("NOT contains(_metadata.file_name, ':')").select(
+        *columns(
+            file_path=root.relative("_metadata.file_path"),
+            modified_at="_metadata.file_modification_time",
+            split_start="_metadata.file_block_start",
+        ),
+        "value",
+    )
+
+
+def _non_blank(lines: DataFrame) -> DataFrame:
+    return with_columns(lines, line="string(value)").drop("value").where(has_content("line"))

@@ -17,10 +17,12 @@ class Table:
 
     Jobs that do much work per row ask for ``spread``. A table that is one small file is then
     dealt out among the cores; larger tables split well by themselves and are never shuffled.
+    With ``any_depth``, subfolders are read as more files and not as partitions.
     """
 
     name: str
     schema: str | None = None
+    any_depth: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -32,7 +34,7 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
         """A table of this kind from a Parquet file or folder."""
-        rows = (spark.read.schema(self.schema) if self.schema else spark.read).parquet(path)
+        rows = spark.read.load(path, "parquet", self.schema, recursiveFileLookup=self.any_depth)
         return _spread(rows, Folder(spark, path).file_size()) if spread else rows
 
     def follow(
@@ -44,7 +46,8 @@ class Table:
             # Streams take a folder or a pattern, so a single file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        rows = follow_files(spark, batch_bytes).schema(self.schema).parquet(path)
+        reader = follow_files(spark, batch_bytes).schema(self.schema)
+        rows = reader.parquet(path, recursiveFileLookup=self.any_depth)
         return _spread(rows, file_size) if spread else rows
 
 

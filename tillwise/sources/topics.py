@@ -4,9 +4,16 @@ Both kinds take a ``payload`` column to send, and give a stream of ``topic_offse
 ``topic_partition``, ``sent_at`` and ``payload``.
 """
 
-from dataclasses import dataclass
+import logging
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.sql import columns
@@ -14,7 +21,16 @@ from tillwise.operators.joins import lookup
 from tillwise.sources.files import Folder
 from tillwise.sources.tables import TOPIC_MESSAGES
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TOPIC = "retail-transactions"
+KAFKA_CONNECTOR = "org.apache.spark:spark-sql-kafka-0-10_2.13"
+
+_SENT_MESSAGES = replace(TOPIC_MESSAGES, any_depth=True)
+
+
+class MissingConnectorError(RuntimeError):
+    """The session cannot talk to Kafka."""
 
 
 @dataclass(frozen=True)
@@ -64,24 +80,42 @@ class KafkaTopic:
     def send(self, messages: DataFrame) -> None:
         """Send each payload as a keyless message, from all tasks at once."""
         values = messages.selectExpr("payload AS value")
-        values.write.format("kafka").options(**self.write_options()).save()
+        with _naming_the_connector(messages.sparkSession):
+            values.write.format("kafka").options(**self.write_options()).save()
+
+    def with_retries(self, sending: Callable[[], int]) -> int:
+        """Run a job that sends, once: the producer itself retries each message that fails."""
+        return sending()
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages. A busy partition is read by several tasks."""
         reader = spark.readStream.format("kafka").options(**self.read_options())
         tasks = spark.sparkContext.defaultParallelism
-        return self.to_messages(reader.option("minPartitions", tasks).load())
+        with _naming_the_connector(spark):
+            return self.to_messages(reader.option("minPartitions", tasks).load())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages in Parquet files, for one publisher at a time.
 
-    A failed write is retried like any Spark task, and then fails the job.
+    Each send is written aside and then renamed into the folder, so it arrives whole or not at all.
     """
 
     path: str
     batch_bytes: int | None = None
+    retries: int = 5
+    retry_backoff_ms: int = 1000
+
+    def with_retries(self, sending: Callable[[], int]) -> int:
+        """Run a job that sends, again if it fails to write. Faults of the data are not retried."""
+        for attempt in range(1, self.retries + 1):
+            try:
+                return sending()
+            except (OSError, Py4JJavaError):
+                log.warning("Cannot write to %s; retry %d of %d", self.path, attempt, self.retries)
+                time.sleep(self.retry_backoff_ms / 1000)
+        return sending()
 
     def send(self, messages: DataFrame) -> None:
         """Append the payloads. Each task feeds one partition, carrying on from its last offset."""
@@ -95,24 +129,38 @@ class FolderTopic:
             ),
             "payload",
         )
-        if Folder(spark, self.path).names():
+        folder = Folder(spark, self.path)
+        if folder.names():
             ends = self.read(spark).groupBy("topic_partition")
             ends = ends.agg(*columns(next_offset="max(topic_offset) + 1"))
             placed = lookup(placed, ends, ["topic_partition"], "left").selectExpr(
                 "topic_offset + coalesce(next_offset, 0) AS topic_offset", *placed.columns[1:]
             )
-        placed.write.mode("append").parquet(self.path)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        try:
+            placed.write.parquet(folder.path(draft))
+            self.commit(folder, draft, f"send=s{uuid.uuid4().hex}")
+        finally:
+            folder.discard(draft)
+
+    def commit(self, folder: Folder, draft: str, name: str) -> None:
+        """Show a finished send to the readers."""
+        folder.publish(draft, name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages sent so far."""
-        return TOPIC_MESSAGES.read(spark, self.path)
+        return _SENT_MESSAGES.read(spark, self._existing_path(spark))
 
     def follow(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages. It may be started before the first one is sent."""
+        path = self._existing_path(spark)
+        return _SENT_MESSAGES.follow(spark, path, self.batch_bytes, spread=True)
+
+    def _existing_path(self, spark: SparkSession) -> str:
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.create()
-        return TOPIC_MESSAGES.follow(spark, self.path, self.batch_bytes, spread=True)
+        return self.path
 
 
 Topic = KafkaTopic | FolderTopic
@@ -129,3 +177,15 @@ def parse_topic(address: str) -> Topic:
         return FolderTopic(place, **settings)
     servers, _, name = place.removeprefix("kafka://").partition("/")
     return KafkaTopic(servers, name or DEFAULT_TOPIC, **settings)
+
+
+@contextmanager
+def _naming_the_connector(spark: SparkSession) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        package = f"{KAFKA_CONNECTOR}:{spark.version}"
+        hint = f"Kafka needs the package {package}: add --conf spark.jars.packages={package}"
+        raise MissingConnectorError(hint) from None

@@ -7,9 +7,11 @@ run that dies half way leaves the earlier output as it was.
 
 import json
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,12 @@ from tillwise.functions.sql import columns, literal
 from tillwise.session import WIDE_ROW_SETTINGS, default_settings, local_frame
 from tillwise.sources.files import Folder, batched_listing
 
+# By output folder: the data paths that this process has written and published, with their names.
+_PUBLISHED: dict[str, dict[str, str]] = defaultdict(dict)
+
+# Readers lay at most so many batches of changes over a table.
+_MAX_OVERLAYS = 30
+
 
 class Versions:
     """The numbered manifests of one output folder.
@@ -49,11 +57,45 @@ class Versions:
         text = json.dumps(manifest, indent=1)
         self.folder.write_text(draft, text)
         self.folder.publish(draft, name)
+        for path, label in _data_paths(manifest).items():
+            if path.startswith(tuple(self._own_folders)):
+                _PUBLISHED[self.folder.root][path] = label
         if self._keep:
             self._own_manifests[name] = text
             self._discard_superseded()
         return manifest
 
+    def current_paths(self) -> list[tuple[str, str, str]]:
+        """Name, file format and full path of each piece of the newest version, for plain readers.
+
+        Pieces named 'changes' hold newer rows for the keys that they share with the others.
+        """
+        return [
+            (name, "json" if path.endswith(".json") else "parquet", self.folder.path(path))
+            for path, name in _data_paths(self.latest() or {}).items()
+        ]
+
+    def superseded_paths(self) -> list[str]:
+        """The full paths that still exist, and that only earlier versions refer to."""
+        texts = (self.folder.read_text(f"versions/{n}") for n in self.folder.names("versions"))
+        *earlier, current = [_data_paths(json.loads(text)) for text in texts] or [{}]
+        unused = sorted(set().union(*earlier) - current.keys())
+        return [self.folder.path(path) for path in unused if self.folder.exists(path)]
+
+    def expire(self) -> Counter[str]:
+        """Remove the superseded data that this process wrote; count the files removed, by name.
+
+        The current version is never touched, so an interrupted expiry does no harm. What other
+        processes wrote is left to their owner, who can list it with ``superseded_paths``.
+        """
+        own, removed = _PUBLISHED[self.folder.root], Counter()
+        for path in set(own) - _data_paths(self.latest() or {}).keys():
+            if self.folder.exists(path):
+                removed[own[path]] += self.folder.tree_size(path)[0]
+                self.folder.discard(path)
+            del own[path]
+        return removed
+
     def _discard_superseded(self) -> None:
         for name in list(self._own_manifests)[: -self._keep]:
             self.folder.discard(name)
@@ -62,6 +104,9 @@ class Versions:
             if not any(name in text for text in self._own_manifests.values()):
                 self.folder.discard(name)
                 self._own_folders.remove(name)
+                own = _PUBLISHED[self.folder.root]
+                for path in [path for path in own if path.startswith(name)]:
+                    del own[path]
 
 
 class OutputTable:
@@ -118,17 +163,35 @@ class OutputTable:
         layout = {part: list(names) for part, names in parts.items()}
         self._publish(routed.schema, paths, self._versions.latest(), parts=layout)
 
+    def replace_tables(self, **tables: DataFrame) -> None:
+        """Like ``replace_parts``, for parts that are computed apart."""
+        named = (rows.withColumn("part", F.lit(name)) for name, rows in tables.items())
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        self.replace_parts(together, "part", {name: rows.columns for name, rows in tables.items()})
+
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions in which ``rows`` fall, with few files each; keep the others."""
         self._replace_partitions(rows, partition_by, self._versions.latest())
 
+    def revise_partitions(self, rows: DataFrame, partition_by: str, is_changed: str) -> None:
+        """Replace those partitions without a shuffle, if any row meets the SQL ``is_changed``."""
+        current, seen = self._versions.latest(), Observation()
+        watched = rows.observe(seen, *columns(changed=f"any({is_changed})"))
+        written = self._write(watched, partition_by)
+        if written and seen.get["changed"]:
+            self._publish(rows.schema, current["paths"] | written, current)
+        else:
+            for path in written.values():
+                self._folder.discard(path)
+
     def upsert(
-        self, changes: DataFrame, keys: Sequence[str], partition_by: str, rewrite_every: int = 1
+        self, changes: DataFrame, keys: Sequence[str], partition_by: str, fold_at: float = 0.0
     ) -> None:
         """Insert or replace rows by their ``keys``. A key must always fall in the same partition.
 
-        Changes are written beside the table, and ``read`` lays them over it. Only one upsert in
-        ``rewrite_every`` rewrites the partitions that they touch. Without changes, nothing happens.
+        Changes are written beside the table, and ``read`` lays them over it. The partitions that
+        they touch are rewritten once they amount to ``fold_at`` times the table's bytes, so that
+        rewriting keeps in proportion to what changes. Without changes, nothing happens.
         """
         current = self._versions.latest()
         if not (current and current["paths"]):
@@ -139,7 +202,11 @@ class OutputTable:
             self._folder.discard(written)
             return
         overlaid = current | {"keys": list(keys), "changes": [*current.get("changes", []), written]}
-        if len(overlaid["changes"]) < rewrite_every:
+        if self._bytes(overlaid["changes"]) < fold_at * self._bytes(current["paths"].values()):
+            if len(overlaid["changes"]) > _MAX_OVERLAYS:
+                newest = self._rows(overlaid | {"paths": {}})
+                overlaid["changes"] = [self._write(newest, None)["all"]]
+                self._folder.discard(written)
             self._versions.publish(overlaid, current)
             return
         partition = F.col(partition_by)
@@ -149,6 +216,9 @@ class OutputTable:
         self._replace_partitions(self._rows(overlaid).where(is_touched), partition_by, current)
         self._folder.discard(written)
 
+    def _bytes(self, paths: Iterable[str]) -> int:
+        return sum(self._folder.tree_size(path)[1] for path in paths)
+
     def _rows(self, manifest: dict) -> DataFrame:
         names = _quoted(field["name"] for field in manifest["schema"]["fields"])
         stored = self._scan(manifest, list(manifest["paths"].values())).select(*names)
@@ -190,5 +260,11 @@ class OutputTable:
         self._versions.publish({"schema": schema.jsonValue(), "paths": paths, **extra}, current)
 
 
+def _data_paths(manifest: Mapping) -> dict[str, str]:
+    """The relative paths that a manifest refers to, each with the name of its part or partition."""
+    named = {path: name.removeprefix("part=") for name, path in manifest.get("paths", {}).items()}
+    return named | dict.fromkeys(manifest.get("changes", []), "changes")
+
+
 def _quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]

@@ -8,29 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.sources.files import (
-    Folder,
-    any_depth,
-    batched_listing,
-    listed_files,
-    pack_small_files,
-)
+from tillwise.sources.files import Folder
+from tillwise.sources.listing import list_tree, read_contents
 from tillwise.tasks.xlsx import READ_ERRORS, first_sheet
 
-_WORKBOOK_NAMES = "*.[xX][lL][sS][xXmM]"
+_WORKBOOK_NAMES = r"(?i)\.xls[xm]\z"
 _ROWS_PER_BATCH = 4096
 _CELLS = """file_path string, row_no int, readable boolean, epoch_shift int,
     headers array<string>, texts array<string>, numbers array<double>"""
 
 
+def list_workbooks(spark: SparkSession, root: Folder) -> DataFrame:
+    """Path, size and time of the workbooks at any depth of a folder, whatever they are called."""
+    return list_tree(spark, root, _WORKBOOK_NAMES)
+
+
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``content`` of the workbooks at any depth of ``folder``, empty or not."""
+    """``file_path`` and ``content`` of all those workbooks, empty or not."""
     root = Folder(spark, folder)
-    with batched_listing(spark):
-        scan = spark.read.load(root.path(), "binaryFile", **any_depth(_WORKBOOK_NAMES))
-    filled = scan.selectExpr(f"{root.relative('_metadata.file_path')} AS file_path", "content")
-    empty = listed_files(scan, root).join(filled, "file_path", "left_anti")
-    return pack_small_files(filled.union(empty.selectExpr("file_path", "X'' AS content")))
+    return read_contents(list_workbooks(spark, root), root)
 
 
 def sheet_cells(workbooks: DataFrame, tolerate_damage: bool = False) -> DataFrame:

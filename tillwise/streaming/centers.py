@@ -5,6 +5,7 @@ becomes the mean of all points ever assigned to it. Points are never assigned ag
 state is three sums per month and cluster.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -24,6 +25,8 @@ from tillwise.session import local_frame
 from tillwise.sources.versioned import Versions
 from tillwise.streaming.sinks import DEFAULT_INTERVAL, KEPT_VERSIONS, start
 
+log = logging.getLogger(__name__)
+
 _HISTORY = """landed_month date, cluster_no int, batch_members bigint, total_members bigint,
     center_quantity double, center_price double"""
 
@@ -37,6 +40,7 @@ class _State:
     sums: dict[str, list[list[float]]] = field(default_factory=dict)
     last_batch: int = -1
     last_month: str = ""
+    late_points: dict[str, int] = field(default_factory=dict)
 
     def steps(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         """Each month in order, with the weights and the centres after it."""
@@ -53,10 +57,14 @@ class _State:
         return Clustering(month, tuple(map(tuple, earlier[-1] if earlier else self.first_centers)))
 
     def add(self, batch_no: int, month: Measurement) -> None:
-        """Take in the points that a batch has brought for one month."""
-        members = np.array(month.members, float)[:, None]
-        added = np.hstack([members, members * month.means])
-        self.sums[month.subset] = (added + self.sums.get(month.subset, 0)).tolist()
+        """Take in the points that a batch has brought for one month, unless it is too late."""
+        if month.subset < max(self.sums, default=""):
+            log.warning("Ignoring %d points of %s: they came too late", month.size, month.subset)
+            self.late_points[month.subset] = self.late_points.get(month.subset, 0) + month.size
+        else:
+            members = np.array(month.members, float)[:, None]
+            added = np.hstack([members, members * month.means])
+            self.sums[month.subset] = (added + self.sums.get(month.subset, 0)).tolist()
         self.last_batch, self.last_month = batch_no, month.subset
 
 
@@ -71,7 +79,8 @@ def start_center_updates(
 
     Lines further than ``reach`` scales from a feature's mean are ignored. Whatever arrives is
     applied as one batch per month, in order, and centres and weights are saved after each. A month
-    may also arrive in pieces, with the same result.
+    may also arrive in pieces, with the same result. Once a later month has been applied, its
+    centres rest on the earlier months, whose stragglers are then only counted; see ``late_points``.
     """
     spark, model = lines.sparkSession, bundle.best
     versions = Versions(spark, state_folder, KEPT_VERSIONS)
@@ -96,10 +105,7 @@ def start_center_updates(
 
 def read_center_history(spark: SparkSession, state_folder: str) -> DataFrame:
     """For each month so far and each cluster, its members and standardized centre afterwards."""
-    manifest = Versions(spark, state_folder).latest()
-    if manifest is None:
-        raise FileNotFoundError(f"No centres have been saved in {state_folder}")
-    state = _State(**manifest["state"])
+    state = _saved_state(spark, state_folder)
     rows = [
         (date.fromisoformat(month), number, int(sums[0]), int(weight), *center)
         for month, weights, centers in state.steps()
@@ -108,3 +114,15 @@ def read_center_history(spark: SparkSession, state_folder: str) -> DataFrame:
         )
     ]
     return local_frame(spark, rows, _HISTORY)
+
+
+def late_points(spark: SparkSession, state_folder: str) -> dict[str, int]:
+    """By the first day of their month, how many points came too late to be applied."""
+    return _saved_state(spark, state_folder).late_points
+
+
+def _saved_state(spark: SparkSession, state_folder: str) -> _State:
+    manifest = Versions(spark, state_folder).latest()
+    if manifest is None:
+        raise FileNotFoundError(f"No centres have been saved in {state_folder}")
+    return _State(**manifest["state"])

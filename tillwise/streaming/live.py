@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.jobs.train import fit_folder
-from tillwise.operators.training import to_bundle
+from tillwise.operators.features import choose_naming, parse_both_namings
+from tillwise.operators.training import fit_slices, to_bundle
 from tillwise.sources.bundles import save_bundle
-from tillwise.sources.landed import follow_lines
+from tillwise.sources.landed import DATA_SET, WRITING_ORDER, follow_lines, with_line_serial
 from tillwise.streaming.landing import start_landing
 from tillwise.streaming.scoring import start_answering_with_newest
-from tillwise.streaming.sinks import DEFAULT_INTERVAL, start
+from tillwise.streaming.sinks import DEFAULT_INTERVAL, append_once, start
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +50,16 @@ def start_retraining(
 ) -> StreamingQuery:
     """Train on the whole landed folder in each interval in which files were added to it.
 
-    A bundle that could not score, for want of data, is not put in place of one that can.
+    Each file is parsed once, into a narrow table under ``progress_folder`` that all later trainings
+    read. A bundle that could not score, for want of data, is not put in place of one that can.
     """
+    parsed_folder = f"{progress_folder}/features"
 
-    def retrain(*_: object) -> None:
-        trained = fit_folder(spark, landed_folder)
+    def retrain(lines: DataFrame, batch_no: int) -> None:
+        numbers = parse_both_namings(with_line_serial(lines), DATA_SET)
+        append_once(numbers, parsed_folder, batch_no)
+        history = spark.read.schema(numbers.schema).parquet(parsed_folder)
+        trained = fit_slices(choose_naming(history), WRITING_ORDER)
         bundle = trained and to_bundle(trained)
         if bundle and bundle.best_name:
             save_bundle(spark, bundle, bundle_folder)

@@ -51,7 +51,9 @@ def mirror_table(stream: DataFrame, output: str) -> OutputTable:
     return table
 
 
-def append_once(rows: DataFrame, folder: str, batch_no: int, partition_by: str) -> None:
+def append_once(
+    rows: DataFrame, folder: str, batch_no: int, partition_by: str | None = None
+) -> None:
     """Add a batch to a Parquet folder, unless an attempt before a failure has already done so.
 
     The batch appears by a rename, so this needs a file system that renames folders atomically.

@@ -70,13 +70,13 @@ def start_customer_table(
     progress_folder: str,
     interval: str | None = DEFAULT_INTERVAL,
     buckets: int = 16,
-    rewrite_every: int = 30,
+    fold_at: float = 0.5,
 ) -> StreamingQuery:
     """Keep one row per customer, with running spend and the scores of the latest purchase.
 
     Latest goes by the sender's clock, so a late message adds to the totals without replacing a
-    newer purchase. A batch writes only its own customers; one in ``rewrite_every`` folds the
-    changes into the table's hash ``buckets``, whose number cannot be changed for a restart.
+    newer purchase. A batch writes only its own customers. Once such changes are ``fold_at`` times
+    the table, they are folded into its hash ``buckets``, whose number must stay across restarts.
     """
     latest = "max(struct(sent_at, topic_partition, topic_offset, quantity, unit_price))"
     customers = (
@@ -99,7 +99,7 @@ def start_customer_table(
     )
     table = mirror_table(rows, output)
     writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, ["customer_id"], "bucket", rewrite_every)
+        lambda changed, _: table.upsert(changed, ["customer_id"], "bucket", fold_at)
     )
     return start(messages.sparkSession, writer, progress_folder, interval)
 

@@ -34,7 +34,7 @@ class Store:
         return posixpath.join(self._root, name)
 
     def entries(self, folder: str) -> Iterator[tuple[str, int | None, int]]:
-        """Path, bytes and modification time in microseconds of each entry; folders have no bytes."""
+        """Each entry's path, bytes and time in microseconds. A folder has None for bytes."""
         for entry in self.system.get_file_info(fs.FileSelector(self.path(folder))):
             name = posixpath.join(folder, entry.base_name)
             if entry.is_file:
