@@ -152,7 +152,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     No row is lost: a payload that is empty, broken or no object gives eight nulls.
     """
-    return _decode(messages, "try_validate_utf8(string(payload))", {})
+    return _decode(messages, "string(payload)", {})
 
 
 def decode_landed(lines: DataFrame) -> DataFrame:
@@ -165,7 +165,8 @@ def decode_landed(lines: DataFrame) -> DataFrame:
 def _decode(rows: DataFrame, text: str, extras: dict[str, str]) -> DataFrame:
     kinds = {**{field.key: field.kind for field in FIELDS}, **extras}
     schema = ", ".join(f"{key}: {kind}" for key, kind in kinds.items())
-    return with_json_object(rows, text, f"struct<{schema}>", "_record").selectExpr(
+    parsed = with_json_object(rows, f"try_validate_utf8({text})", f"struct<{schema}>", "_record")
+    return parsed.selectExpr(
         "* EXCEPT (_record)",
         *(f"{_as_sent(field, text)} AS {field.name}" for field in FIELDS),
         *(f"_record.{name}" for name in extras),
@@ -182,9 +183,9 @@ def _as_sent(field: Field, text: str) -> str:
         return f"IF(abs({parsed}) = double('inf') AND {text} NOT RLIKE {proper}, NULL, {parsed})"
     if field.kind == "string":
         # The parser respells a bare fraction: the id 200031007.0 would become 2.00031007E8.
-        token = f"regexp_substr({text}, {literal(key + '-?[0-9]+[.eE][0-9eE+-]+')})"
-        number = f"regexp_substr({token}, '[0-9.eE+-]+$')"
-        may_be_number = f"ascii({parsed}) <= ascii('9') AND contains({parsed}, '.')"
-        respelled = f"string(try_cast({number} AS double)) = {parsed}"
-        return f"IF({may_be_number} AND {respelled}, {number}, {parsed})"
+        is_fraction = f"ascii({parsed}) <= ascii('9') AND contains({parsed}, '.')"
+        is_bare = f"""NOT contains({text}, concat('"', {parsed}, '"'))"""
+        token = f"regexp_extract({text}, {literal(key + '(-?[0-9][0-9.eE+-]+)')})"
+        is_same = f"string(try_cast({token} AS double)) = {parsed}"
+        return f"IF({is_fraction} AND {is_bare}, IF({is_same}, {token}, {parsed}), {parsed})"
     return parsed
