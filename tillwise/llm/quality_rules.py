@@ -10,7 +10,7 @@ test. Every row is judged on its own, so repeated rows and null ids stay as they
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -160,7 +160,7 @@ def text_signals(text: Column) -> Column:
     text = or_empty(text)
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
 
     def measure(all_words: Column, lines: Column) -> Column:
         counts = {
@@ -172,7 +172,7 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_punctuation": matches(r"\p{Punct}"),
             "n_capitals": matches(r"\p{Lu}"),
-            "n_letterless": F.size(F.filter(all_words, lambda word: ~word.rlike(r"\p{L}"))),
+            "n_letterless": matches(r"\s[^\s\p{L}]++(?!\S)"),
             "n_stop_words": F.size(F.filter(all_words, lambda word: word.isin(STOP_WORDS))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -229,21 +229,37 @@ def _most_likely_model(rules: Sequence[Rule], patterns: list, beliefs: list[floa
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """Sort a text's windows, so that equal ones are neighbours, and count the words they cover."""
+    """How many words lie in a window that recurs.
 
-    def window(word: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", word, all_words[start + 1], all_words[start + 2])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting makes equal windows neighbours. A first sort of numbers, each a window's hash above its
+    position, clears most windows. Only the rest are sorted again by their words, to be exact.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def recurs(one: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (one["phrase"] == before["phrase"]) | (one["phrase"] == after["phrase"])
+    def window_at(start: Column) -> list[Column]:
+        return [all_words[start], all_words[start + 1], all_words[start + 2]]
 
-        places = F.transform(
-            F.filter(ordered, recurs), lambda one: F.array(*(one["start"] + i for i in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window_at(start)).cast("long"), 32) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("phrase"), start.alias("start"))
 
     first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    suspects = _recurring(F.transform(first_words, packed), lambda number: F.shiftright(number, 32))
+    repeated = _recurring(F.transform(suspects, spelled), lambda window: window["phrase"])
+    places = F.transform(repeated, lambda window: F.array(*(window["start"] + i for i in range(3))))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they must sort, with another item."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def recurs(item: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(item) == key(before)) | (key(item) == key(after))
+
+        return F.filter(ordered, recurs)
+
+    return let(F.sort_array(items), with_equal_neighbour)
