@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.sql import columns, literal, with_columns
 from tillwise.functions.values import has_content
-from tillwise.session import local_frame
+from tillwise.session import adopt_settings, local_frame
 from tillwise.sources.files import Folder, batched_listing, follow_files, pack_small_files
 from tillwise.sources.listing import list_tree, read_split_lines
 from tillwise.tasks.stores import OVERLOOKED, SINK_LOG, OverlookedLines
@@ -49,6 +49,9 @@ def follow_lines(spark: SparkSession, folder: str, batch_bytes: int | None = Non
     """The rows of ``read_lines`` as files appear, but for ``with_line_serial`` to complete."""
     root = Folder(spark, folder)
     text = _located(follow_files(spark, batch_bytes).load(folder, "text", **_TEXT_OPTIONS), root)
+    # Without this, a stream that is to catch up and stop would end after one batch. Spark reads the
+    # setting once the stream is running, so it has to stay in the session.
+    adopt_settings(spark, {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"})
     spark.dataSource.register(OverlookedLines)
     reader = spark.readStream.format(OverlookedLines.name())
     return _non_blank(text).union(_non_blank(reader.load(folder=root.root, suffix=_SUFFIX)))
