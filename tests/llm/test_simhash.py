@@ -18,6 +18,8 @@ from tillwise.llm.simhash import (
     near_duplicate_groups,
 )
 
+ALL_BUT_ONE_SLICE = sum(1 << bit for bit in range(64) if bit % 3)
+
 
 def plain_fingerprint(text):
     words = split_words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
@@ -55,26 +57,34 @@ def test_fingerprints(spark):
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7])
-def test_tree_search_is_exact(monkeypatch, radius):
-    monkeypatch.setattr(vantage_trees, "_LEAF_POINTS", 4)
-    points = scattered_points(radius, 2500)
-    found = vantage_trees.link_close_points(points, radius)
-    assert found.tolist() == plain_groups(points, radius).tolist()
+@pytest.mark.parametrize("kept_bits", [2**64 - 1, ALL_BUT_ONE_SLICE])
+def test_tree_search_is_exact(monkeypatch, radius, kept_bits):
+    monkeypatch.setattr(vantage_trees, "_LEAF_POINTS", 8)
+    points = np.unique(scattered_points(radius, 2500) & np.uint64(kept_bits))
+    forest, groups = vantage_trees.ShardingForest(points[::8], radius, 60), np.arange(len(points))
+    shards, routed = map(np.concatenate, zip(*forest.route(points)))
+    for shard in np.unique(shards):
+        members = np.searchsorted(points, routed[shards == shard])
+        for pair in zip(members, members[forest.search(shard, points[members])]):
+            low, high = sorted(groups[list(pair)])
+            if low < high:
+                groups[groups == high] = low
+    assert groups.tolist() == plain_groups(points, radius).tolist()
 
 
 def test_shards_stay_small_when_no_vantage_point_can_split_a_crowd():
     rng = np.random.default_rng(0)
-    one_slice = np.uint64(sum(1 << bit for bit in range(0, 64, 3)))
-    points = np.unique(rng.integers(0, 2**64, 30_000, np.uint64) & ~one_slice)
+    points = np.unique(rng.integers(0, 2**64, 30_000, np.uint64) & np.uint64(ALL_BUT_ONE_SLICE))
     forest = vantage_trees.ShardingForest(rng.choice(points, 3000), 4, 300)
     assert np.bincount(np.concatenate([shards for shards, _ in forest.route(points)])).max() < 4500
 
 
-def test_links_across_many_shards_are_exact(spark):
+@pytest.mark.parametrize("shard_points", [200, 32])
+def test_links_across_many_shards_are_exact(spark, shard_points):
     points = scattered_points(9, 4000)
     signed = points.view(np.int64)
     table = frame(spark, [(value,) for value in signed.tolist()], schema="fingerprint long")
-    found = connected_components(hamming_links(table, 4, shard_points=200))
+    found = connected_components(hamming_links(table, 4, shard_points))
     expected = zip(signed.tolist(), signed[plain_groups(points, 4)].tolist())
     assert tuples(found) == [(node, root) for node, root in expected if node != root]
 

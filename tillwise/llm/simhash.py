@@ -22,13 +22,14 @@ from xxhash import xxh64_intdigest
 from tillwise.llm.batches import map_texts
 from tillwise.llm.columns import row_key, salt, unused_name
 from tillwise.llm.components import connected_components
-from tillwise.llm.vantage_trees import ShardingForest, link_close_points
+from tillwise.llm.vantage_trees import ShardingForest
 from tillwise.session import materialize
 
 HASH_SEED = 42
 # The upper levels are grown on about so many fingerprints, and never on more than one in eight.
 SAMPLE_POINTS = 2**19
-_SHARD_POINTS = (2**12, 2**21)
+_SHARD_POINTS = (2**12, 2**23)
+_BATCHES_ROUTED_AT_ONCE = 25
 _SHINGLES_AT_ONCE = 2**15
 
 
@@ -89,7 +90,7 @@ def hamming_links(
     """Links ``(fingerprint, linked)`` that connect exactly what pairs within the distance connect.
 
     ``points`` is a stored table of different ``fingerprint`` values. A shard holds about
-    ``shard_points`` of them at most: by default a share per core, and never over two million.
+    ``shard_points`` of them at most: by default a share per core, and never over 2**23.
     """
     if not 0 <= max_distance <= 64:
         raise ValueError("max_distance must be from 0 to 64")
@@ -102,13 +103,14 @@ def hamming_links(
     forest = ShardingForest(_unsigned(sample[0]), max_distance, max(1, shard_points // stride))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            shards, routed = map(np.concatenate, zip(*forest.route(_unsigned(batch[0]))))
+        filled = (_unsigned(batch[0]) for batch in batches if len(batch))
+        while gathered := list(islice(filled, _BATCHES_ROUTED_AT_ONCE)):
+            shards, routed = map(np.concatenate, zip(*forest.route(np.concatenate(gathered))))
             yield pa.record_batch({"shard": shards, "fingerprint": routed.view(np.int64)})
 
-    def search(shard: pa.Table) -> pa.Table:
-        prints = np.sort(shard["fingerprint"].to_numpy())
-        linked = prints[link_close_points(prints.view(np.uint64), max_distance)]
+    def search(rows: pa.Table) -> pa.Table:
+        prints = np.sort(rows["fingerprint"].to_numpy())
+        linked = prints[forest.search(rows["shard"][0].as_py(), prints.view(np.uint64))]
         moved = linked != prints
         return pa.table({"fingerprint": prints[moved], "linked": linked[moved]})
 

@@ -7,9 +7,12 @@ the boundary, every close pair stays together in one branch, and branches need n
 Over all 64 bits, distances crowd around 32 and an overlap of 4 would copy 38% of the points at
 every level. Hence a forest, in which each tree measures its own slice of the bits. Points that
 differ in 4 bits differ in at most 1 within one of three slices, and an overlap of 1 copies 17%.
+Even that adds up in very deep trees. These take five slices, in one of which a close pair does not
+differ at all, so that the overlap is needed only again below the shards, on the remaining bits.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +20,8 @@ import numpy as np
 
 _ALL_BITS = 2**64 - 1
 _LEAF_POINTS = 256
+# Up to so many leaves' worth of points, overlapping shards hold each point under twelve times.
+_OVERLAPPING_LEAVES = 100
 _VANTAGE_TRIALS = 3
 # A split must bring the pairs to compare down to this share, or it is not worth making.
 _USEFUL_SPLIT = 0.9
@@ -71,9 +76,12 @@ class ShardingForest:
     """
 
     def __init__(self, sample: np.ndarray, radius: int, leaf_points: int):
-        self.shard_count = 0
-        slices, overlap = _slice_bits(_ALL_BITS, radius)
-        self._trees = [self._grow(np.sort(sample), bits, overlap, leaf_points) for bits in slices]
+        self._radius, self.shard_count, self._trees, self._ends = radius, 0, [], []
+        is_deep = len(sample) > _OVERLAPPING_LEAVES * leaf_points
+        self._slices, self._overlap = _slice_bits(_ALL_BITS, radius, 0 if is_deep else 1)
+        for bits in self._slices:
+            self._trees.append(self._grow(np.sort(sample), bits, leaf_points))
+            self._ends.append(self.shard_count)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Arrays of shard numbers, each with the points that go to those shards."""
@@ -86,57 +94,52 @@ class ShardingForest:
                 branches = zip(node.below, node.split.branches(arrived))
                 pending += [(child, arrived[goes]) for child, goes in branches if goes.any()]
 
-    def _grow(self, sample: np.ndarray, bits: int, overlap: int, leaf_points: int) -> Fork | Leaf:
-        split = _best_split(sample, bits, overlap) if len(sample) > leaf_points else None
-        if split:
+    def search(self, shard: int, points: np.ndarray) -> np.ndarray:
+        """For each of a shard's points, the first position that the shard's tree links it to.
+
+        Pairs are merged as they are found and never listed, so near copies take no room.
+        """
+        parents = np.arange(len(points))
+        for members in self._lower_leaves(points, self._slices[bisect_right(self._ends, shard)]):
+            rows_at_once = max(1, _COMPARISONS_AT_ONCE // len(members))
+            for start in range(0, len(members), rows_at_once):
+                rows, columns = members[start : start + rows_at_once], members[start:]
+                close = np.bitwise_count(points[rows, None] ^ points[columns]) <= self._radius
+                if np.count_nonzero(close) > len(rows):
+                    roots = _roots(parents, columns)
+                    if (roots == roots[0]).all():
+                        break
+                    left, right = np.nonzero(close & (roots[: len(rows), None] != roots))
+                    _unite(parents, rows[left], columns[right])
+        return _roots(parents, np.arange(len(points)))
+
+    def _grow(self, sample: np.ndarray, bits: int, leaf_points: int) -> Fork | Leaf:
+        if len(sample) > leaf_points and (split := _best_split(sample, bits, self._overlap)):
             sides = (sample[goes] for goes in split.branches(sample))
-            return Fork(split, tuple(self._grow(s, bits, overlap, leaf_points) for s in sides))
+            return Fork(split, tuple(self._grow(side, bits, leaf_points) for side in sides))
         leaf = Leaf(self.shard_count, max(2, math.ceil(2 * len(sample) / leaf_points)))
         self.shard_count += math.comb(leaf.parts, 2)
         return leaf
 
-
-def link_close_points(points: np.ndarray, radius: int) -> np.ndarray:
-    """For each point, the first position that it reaches by steps of at most ``radius`` bits.
-
-    Pairs are merged as they are found and never listed, so a crowd of near copies takes no room.
-    """
-    parents = np.arange(len(points))
-    for members in _leaves(points, radius):
-        rows_at_once = max(1, _COMPARISONS_AT_ONCE // len(members))
-        for start in range(0, len(members), rows_at_once):
-            rows, columns = members[start : start + rows_at_once], members[start:]
-            close = np.bitwise_count(points[rows, None] ^ points[columns]) <= radius
-            if np.count_nonzero(close) > len(rows):
-                close &= _roots(parents, rows)[:, None] != _roots(parents, columns)
-                left, right = np.nonzero(close)
-                _unite(parents, rows[left], columns[right])
-    return _roots(parents, np.arange(len(points)))
-
-
-def _leaves(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Sets of positions, such that any two points within ``radius`` are together in one of them."""
-
-    def forest(members: np.ndarray, bits: int) -> list[tuple]:
-        slices, overlap = _slice_bits(bits, radius)
-        return [(members, one, overlap, bits & ~one) for one in slices]
-
-    pending = forest(np.arange(len(points)), _ALL_BITS)
-    while pending:
-        members, bits, overlap, unused_bits = pending.pop()
-        here = points[members]
-        if len(members) > _LEAF_POINTS and (split := _best_split(here, bits, overlap)):
-            pending += [(members[go], bits, overlap, unused_bits) for go in split.branches(here)]
-        elif len(members) > 32 * _LEAF_POINTS and unused_bits.bit_count() > 32:
-            # These points are alike in this slice, so a new forest goes on with the other bits.
-            pending += forest(members, unused_bits)
-        elif len(members) > 1:
-            yield members
-
-
-def _slice_bits(bits: int, radius: int) -> tuple[list[int], int]:
+    def _lower_leaves(self, points: np.ndarray, own_bits: int) -> Iterator[np.ndarray]:
+        """Grow a tree on below a shard, and give the positions in each of its leaves."""
+        pending = [(np.arange(len(points)), own_bits, self._overlap, _ALL_BITS & ~own_bits)]
+        while pending:
+            members, bits, overlap, unused = pending.pop()
+            here = points[members]
+            if len(members) > _LEAF_POINTS and (split := _best_split(here, bits, overlap)):
+                pending += [(members[goes], bits, overlap, unused) for goes in split.branches(here)]
+            elif len(members) > 32 * _LEAF_POINTS and unused.bit_count() > 32:
+                # These points are alike in this slice, so a new forest goes on with the other bits.
+                slices, overlap = _slice_bits(unused, self._radius)
+                pending += [(members, one, overlap, unused & ~one) for one in slices]
+            elif len(members) > 1:
+                yield members
+
+
+def _slice_bits(bits: int, radius: int, most_overlap: int = 1) -> tuple[list[int], int]:
     """Disjoint masks that cover ``bits``, and how close a close pair is in at least one."""
-    trees = radius // 2 + 1
+    trees = radius // (most_overlap + 1) + 1
     single_bits = [1 << position for position in range(64) if bits >> position & 1]
     return [sum(single_bits[tree::trees]) for tree in range(trees)], radius // trees
 
