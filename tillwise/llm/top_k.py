@@ -63,6 +63,8 @@ def top_k_search(
         raise ValueError("k, shard_rows and block_queries must be positive")
     blocks = max(1, math.ceil(queries.count() / block_queries))
     shards = max(1, math.ceil(candidates.count() / shard_rows))
+    # Left to itself, Spark would size tasks by their bytes, which say little about the work.
+    tasks = min(blocks * shards, 64 * queries.sparkSession.sparkContext.defaultParallelism)
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -70,10 +72,9 @@ def top_k_search(
 
     def into_tiles(rows: DataFrame, block: Column, shard: Column):
         placed = rows.select("vec_id", "vector", block.alias("block"), shard.alias("shard"))
-        tile = (F.col("block").cast("long") * shards + F.col("shard")).alias("tile")
-        # Left to itself, Spark would size tasks by their bytes, which say little about the work.
-        tasks = min(blocks * shards, 64 * rows.sparkSession.sparkContext.defaultParallelism)
-        return placed.select("vec_id", "vector", tile).repartition(tasks, "tile").groupBy("tile")
+        task = ((F.col("block").cast("long") * shards + F.col("shard")) % tasks).cast("int")
+        dealt = placed.withColumn("task", task).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "block", "shard")
 
     hits = (
         into_tiles(asked, _one_of(blocks), _each_of(shards))
