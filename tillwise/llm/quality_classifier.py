@@ -83,7 +83,9 @@ def fit_quality_classifier(
     center = unlabelled.mean(axis=0)
     positives, unlabelled = (_with_intercept(rows - center) for rows in (positives, unlabelled))
     prior = estimate_class_prior(positives, unlabelled)
-    *weights, bias = minimize_non_negative_risk(positives, unlabelled, prior).tolist()
+    # Too high a prior forces bad texts to be called good, while one a little too low does no harm.
+    cautious = max(prior - 0.5 / len(unlabelled) ** 0.5, prior / 2)
+    *weights, bias = minimize_non_negative_risk(positives, unlabelled, cautious).tolist()
     return QualityModel(np.array(weights), float(bias - center @ weights), prior)
 
 
