@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillwise.llm.columns import utf8
+from tillwise.session import adopt_settings
 
 BATCH_BYTES = 4 * 2**20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -21,8 +21,7 @@ def bound_batches(spark: SparkSession) -> None:
     Kernels need a multiple of their input, and Spark's default of 10,000 rows is a lot of text.
     The setting is read when a plan runs, so it has to stay in the session.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    adopt_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
 def arrow_function(kernel: Callable, result_type: str) -> Callable[..., Column]:
