@@ -10,6 +10,7 @@ import pytest
 from tests.llm.support import frame, prose, with_clutter
 from tests.support.frames import dicts, tuples
 from tillwise.llm.warc import read_archive, write_archive
+from tillwise.llm.warc_files import Record, digest, write_shard
 
 PAGES = "page_id long, url string, html string"
 CRAWL = [(n * 7 - 300, f"http://example.org/{n}", prose(n if n % 3 else 0)) for n in range(200)]
@@ -83,6 +84,26 @@ def test_only_committed_and_sound_files_are_read(spark, tmp_path):
         read_archive(spark, folder).count()
 
 
+def test_a_shard_may_be_attempted_again_after_its_task_was_lost(tmp_path):
+    def records(lost_at=None):
+        for page_id, url, html in CRAWL[:30]:
+            if page_id == lost_at:
+                raise ConnectionError("executor lost")
+            payload = html.encode()
+            yield Record(page_id, url, "response", None, len(payload), digest(payload), payload)
+
+    def attempt(folder, rows):
+        folder.mkdir(exist_ok=True)
+        return list(write_shard(f"file:{folder}", 0, rows, "2024-01-01T00:00:00Z", 5000))
+
+    with pytest.raises(ConnectionError):
+        attempt(tmp_path / "rough", records(lost_at=CRAWL[20][0]))
+    before = archive_bytes(tmp_path / "rough")
+    assert attempt(tmp_path / "rough", records()) == attempt(tmp_path / "smooth", records())
+    assert archive_bytes(tmp_path / "rough") == archive_bytes(tmp_path / "smooth")
+    assert before and before.items() < archive_bytes(tmp_path / "smooth").items()
+
+
 def test_empty_table(spark, tmp_path):
     assert write_archive(frame(spark, [], schema=PAGES), str(tmp_path)).isEmpty()
     assert read_archive(spark, str(tmp_path)).isEmpty()
