@@ -13,6 +13,7 @@ from tillwise.llm.quality_rules import (
     fit_vote_model,
     judge_quality,
     keep_good_documents,
+    text_signals,
 )
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -43,6 +44,14 @@ def test_counts_match_a_recount(spark):
     assert not any(row["kept"] for row in found if row["base_failed"])
 
 
+def test_windows_with_equal_hashes_are_told_apart(spark):
+    windows = spark.range(400_000).selectExpr("string(id) AS word", "hash('a', 'b', word) AS h")
+    clash = windows.groupBy("h").agg({"word": "collect_list"}).toDF("h", "words")
+    one, other = clash.where("size(words) = 2").first()["words"]
+    (row,) = dicts(judge_quality(documents(spark, [f"a b {one} a b {other}"])))
+    assert row["n_repeat_words"] == 0
+
+
 def test_junk_goes_but_one_failed_rule_is_forgiven(spark):
     with_table = prose(1000) + " 1984" * 2 + "".join(f" {n}" for n in range(1000, 1040))
     texts = [*map(prose, range(150)), with_table, *map(junk, range(30))]
@@ -73,13 +82,15 @@ def test_accuracies_are_recovered_without_labels(spark):
         assert found.on_good == true_accuracy and found.on_bad == true_accuracy
 
 
-def test_filter_keeps_columns_and_odd_rows_without_python_or_shuffle(spark):
+def test_filter_keeps_columns_and_odd_rows_without_python(spark):
     rows = [(1, prose(1), None, None)] * 2 + [(None, prose(2), "en", "a"), (3, None, None, None)]
     docs = with_clutter(frame(spark, rows), "signals kept n_words votes").checkpoint()
     kept = keep_good_documents(docs)
     assert tuples(kept) == tuples(docs.where("text IS NOT NULL"))
     assert [row["kept"] for row in dicts(judge_quality(docs), "doc_id")] == [True] * 3 + [False]
-    assert not any(node in plan_of(kept) for node in ("Python", "Arrow", "Exchange"))
+    assert not any(node in plan_of(kept) for node in ("Python", "Arrow", "regexp"))
+    measuring = plan_of(docs.select(text_signals(docs["text"])))
+    assert not any(node in measuring for node in ("Python", "Arrow", "Exchange"))
 
 
 def test_empty_table_and_too_many_rules(spark):

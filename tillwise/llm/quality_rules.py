@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.calibration import logistic, logistic_column
-from tillwise.llm.columns import WORD, let, or_empty, words
+from tillwise.llm.columns import WORD, let, or_empty, row_key, unused_name, words
 from tillwise.session import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -128,7 +128,7 @@ def judge_quality(
 
     The texts are read once; only their counts are stored. Other columns of ``docs`` are ignored.
     """
-    measured = materialize(docs.select("doc_id", text_signals(F.col("text")).alias("signals")))
+    measured = _measure(docs, F.col("doc_id"))
     model, signals = fit_vote_model(measured, rules), F.col("signals")
     return measured.select(
         "doc_id",
@@ -144,11 +144,12 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged.
 
-    Texts are measured once to fit and once to filter, which spares shuffling them for a join.
+    Measuring costs far more than a join, so the texts are measured once and the rejections joined.
     """
-    signals = text_signals(F.col("text"))
-    model = fit_vote_model(docs.select(signals.alias("signals")), rules)
-    return docs.where(let(signals, lambda measured: model.keeps(measured, threshold)))
+    key, identity = unused_name(docs, "key"), row_key(F.col("doc_id"), F.col("text"))
+    measured = _measure(docs, identity.alias(key))
+    rejected = measured.where(~fit_vote_model(measured, rules).keeps(F.col("signals"), threshold))
+    return docs.withColumn(key, identity).join(rejected.select(key), key, "left_anti").drop(key)
 
 
 def text_signals(text: Column) -> Column:
@@ -208,6 +209,10 @@ def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> VoteMo
     return model
 
 
+def _measure(docs: DataFrame, identity: Column) -> DataFrame:
+    return materialize(docs.select(identity, text_signals(F.col("text")).alias("signals")))
+
+
 def _most_likely_model(rules: Sequence[Rule], patterns: list, beliefs: list[float]) -> VoteModel:
     """The maximisation step, given the belief that each pattern's texts are good."""
     good = [(votes, count * belief) for (votes, count), belief in zip(patterns, beliefs)]
