@@ -5,7 +5,8 @@ perfect hash, a whole batch at once. The others are merged pair by pair, lowest
 heap over their linked bytes, which takes n log n steps however long a piece is.
 
 Encoding and decoding are column functions: they need no shuffle and touch no other column. Null
-and empty texts give no ids, and null or empty ids give no bytes. No token is special.
+and empty texts give no ids, and null or empty ids give no bytes. No token is special. Texts of any
+length are encoded whole, each row on its own, and an empty table gives an empty result.
 """
 
 import base64

@@ -8,7 +8,8 @@ set aside, so that scores can be read as probabilities (Guo et al., 2017).
 
 Prediction is a column function, so it needs no shuffle and touches no other column. A text that is
 null or has no letter is ``und`` with score 0, as is every text if there was nothing to learn from.
-Such texts and rows without a language are not trained on; equal rows are trained on once.
+Such texts and rows without a language are not trained on; equal rows are trained on once. Long
+texts count in full, ties go to the first language by name, and an empty table gives no rows.
 """
 
 import math

@@ -10,6 +10,8 @@ Only ids and sizes are shuffled, and the draw depends on the rows and the seed a
 
 A null source is a source like any other, and sorts last. Null and empty texts have size 0, and a
 source of size 0 gives nothing. Repeated rows and rows without an id are documents of their own.
+No text is ever cut, so one that outweighs the rest of its source can make that miss its target.
+Ties in size go by hash. Other columns are ignored or passed through, and no rows give no mix.
 """
 
 import math

@@ -9,6 +9,7 @@ Features describe the form of a whole text, in any language. They are computed i
 model is fitted on a sample of bounded size. Scoring is a column function, so it needs no shuffle
 and touches no other column. Null, empty and blank texts score 0. Null ids are never trained on, and
 repeated ids count once. If there is no positive to learn from, all other texts score 0.5.
+Equal texts score alike, long ones are read to their end, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
@@ -120,10 +121,11 @@ def estimate_class_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float
         return 0.5
     bins = np.linspace(0.05, 1, 96)
     landed = np.zeros(len(bins))
-    for half in (0, 1):
-        weights = _descend(_separation_gradient(positives[half::2], unlabelled[half::2]))
-        bars = np.quantile(positives[1 - half :: 2] @ weights, 1 - bins)
-        landed += ((unlabelled[1 - half :: 2] @ weights)[:, None] >= bars).sum(axis=0)
+    halves = list(zip(np.array_split(positives, 2), np.array_split(unlabelled, 2)))
+    for training, (other_positives, other_unlabelled) in zip(halves, reversed(halves)):
+        weights = _descend(_separation_gradient(*training))
+        bars = np.quantile(other_positives @ weights, 1 - bins)
+        landed += ((other_unlabelled @ weights)[:, None] >= bars).sum(axis=0)
     shares = landed / len(unlabelled)
     noise = len(positives) ** -0.5 + len(unlabelled) ** -0.5
     best = np.argmin((shares + noise) / bins)
@@ -174,12 +176,12 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
 
 
 def _sample_features(docs: DataFrame, ids: DataFrame, max_docs: int, seed: int) -> np.ndarray:
-    """A row of features for each sampled id that has words, in a repeatable order."""
+    """A row of features for each sampled id that has words, shuffled by a hash of the row."""
     sample = sample_texts(docs, ids.select("doc_id").distinct(), max_docs, seed)
     features = map_texts(F.col("text"), text_features, "array<float>").alias("features")
-    by_id = sample.select("doc_id", features).groupBy(F.xxhash64("doc_id").alias("lot"))
-    table = by_id.agg(F.min("features").alias("features")).toArrow().sort_by("lot")
-    return list_parts(table["features"])[0].reshape(-1, FEATURES)
+    once = sample.select("doc_id", features).groupBy("doc_id").agg(F.min("features").alias("row"))
+    table = once.select("row", F.xxhash64("row").alias("lot")).toArrow().sort_by("lot")
+    return list_parts(table["row"])[0].reshape(-1, FEATURES)
 
 
 def _with_intercept(rows: np.ndarray) -> np.ndarray:

@@ -7,6 +7,8 @@ task searches one shard through the lower levels, and the shards' links are join
 
 Null, empty and blank texts have the fingerprint 0, and link like any other. Repeated rows are
 copies. Rows without an id join groups too, but name none: a group of only those has a null id.
+Long texts are hashed whole, and a bit on which the shingles tie is 0. Other columns are ignored or
+passed through, whatever their names, and an empty table gives an empty result.
 """
 
 import math

@@ -57,7 +57,8 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part. Shorter vectors count as padded with
     zeros. A repeated query id is asked once, with its smallest vector; repeated candidates each
-    take a rank. Scores are exact, and stop at plus or minus 2**63 - 1.
+    take a rank. Scores are exact, and stop at plus or minus 2**63 - 1. With fewer than ``k``
+    candidates a query gets them all, so an empty side gives an empty result.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise ValueError("k, shard_rows and block_queries must be positive")

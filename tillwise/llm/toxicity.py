@@ -7,7 +7,8 @@ matched clauses translates into a probability.
 Scoring is a column function, so it needs no shuffle and touches no other column. Null and empty
 texts match nothing and get the lowest score. Labels with a null id or value are ignored, and an id
 that is labelled both ways counts as toxic. Without labels of both kinds, the seed insults are used
-and the score is not calibrated.
+and the score is not calibrated. Every clause of a text counts, however long it is, and equal texts
+score alike. A score equal to a threshold is toxic. An empty table gives an empty result.
 """
 
 import math
@@ -95,7 +96,8 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     """The words and stems that mark the texts of ``sample`` as ``toxic``, with their precision.
 
     An entry is counted once for each different word before it, not each time that it occurs. Copies
-    of a toxic text thus do not turn its innocent words into insults.
+    of a toxic text thus do not turn its innocent words into insults. The lexicon is chosen from the
+    ``MAX_CANDIDATES`` purest entries, which bounds the size of the model.
     """
     words = materialize(_word_contexts(sample))
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -139,11 +141,11 @@ def _strength(evidence: Column, size: Column, chance_rate: float) -> Column:
 def _word_contexts(sample: DataFrame) -> DataFrame:
     """Per word, its different contexts in ``toxic`` and in ``clean`` text.
 
-    ``documents`` has one of 64 bits for each document that brought a new toxic context.
+    ``documents`` has one of 64 bits for each text that brought a new toxic context.
     """
     split = map_texts(F.col("text"), lambda content: tokens(normalized(content)), "array<string>")
     contexts = (
-        sample.select("toxic", F.hash("doc_id").alias("document"), split.alias("words"))
+        sample.select("toxic", F.hash("text").alias("document"), split.alias("words"))
         .selectExpr("toxic", "document", "words", "array_prepend(words, '') AS before")
         .selectExpr("toxic", "document", "inline(arrays_zip(words, before)) AS (word, before)")
         .where("word IS NOT NULL")

@@ -8,7 +8,8 @@ probability of being blocked. All of it is Spark SQL functions, joins and aggreg
 
 A null URL, or one without ``://``, has an empty host and path; it fits no rule, and the models
 judge it as it is. Repeated URLs are counted once, and get the same verdict in each of their rows.
-Unless the rules both allow and block something, the models have no opinion and allow.
+Unless the rules both allow and block something, the models have no opinion and allow. Of two
+rules of equal length, one that blocks wins. Long URLs are scored whole, and no rows give no rows.
 """
 
 from collections.abc import Sequence

@@ -8,7 +8,8 @@ has committed its manifest, so lost or repeated tasks leave nothing that a reade
 
 Null html is an empty payload. A null or empty URL is written as ``about:blank``, and characters
 that no URI may hold are percent-encoded. Every row gives a record: a repeated row revisits its
-twin, and rows without an id come last. No rows give an archive without files.
+twin, and rows without an id come last. No rows give an archive without files. Long pages are
+written whole, and other columns are ignored.
 """
 
 import math
