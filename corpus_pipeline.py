@@ -1,7 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return rows with the columns of their input.
+All but the last return rows with the columns of their input, extra ones included.
+
+Texts of any length are processed whole, and an empty table passes through as one. Null and empty
+texts go in the first stage and repeated rows in the third. A null in any other column is kept: a
+null source is mixed as a source of its own. The operators' modules have the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
