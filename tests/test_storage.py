@@ -18,7 +18,8 @@ from tillwise.jobs import upkeep
 from tillwise.operators.records import POSITION
 from tillwise.plans.shared_sql import FILE_LINES
 from tillwise.sources import bundles, landed, tables
-from tillwise.sources.versioned import OutputTable, Versions
+from tillwise.sources.manifests import Versions
+from tillwise.sources.versioned import OutputTable
 from tillwise.streaming.landing import read_landed
 from tillwise.tasks.stores import Store
 
@@ -123,7 +124,7 @@ def test_upserts_are_laid_over_the_table_until_they_are_a_good_part_of_it(
 def test_expiry_removes_only_what_this_process_has_superseded(spark, tmp_path, monkeypatch, capsys):
     table, versions = OutputTable(spark, str(tmp_path)), Versions(spark, str(tmp_path))
     with monkeypatch.context() as other_process:
-        other_process.setattr("tillwise.sources.versioned._PUBLISHED", defaultdict(dict))
+        other_process.setattr("tillwise.sources.manifests._PUBLISHED", defaultdict(dict))
         OutputTable(spark, str(tmp_path)).replace_partitions(keyed(spark, (0, "theirs", "a")), "p")
     ((*_, theirs),) = versions.current_paths()
     table.replace_partitions(keyed(spark, (1, "old", "a"), (2, "stays", "b")), "p")

@@ -20,9 +20,9 @@ from tillwise.reports.models import bundle_table
 from tillwise.session import build_session, local_frame
 from tillwise.sources.bundles import load_bundle, save_bundle, served_bundle
 from tillwise.sources.landed import follow_lines
+from tillwise.sources.manifests import Versions
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS, TOPIC_MESSAGES
 from tillwise.sources.topics import MissingConnectorError, parse_topic
-from tillwise.sources.versioned import Versions
 from tillwise.streaming import centers, landing, live, scoring, totals
 from tillwise.streaming.sinks import DEFAULT_INTERVAL
 

@@ -14,8 +14,8 @@ from tillwise.plans import shared_sql as sql
 from tillwise.reports import storage, traffic
 from tillwise.session import local_frame, scratch_folder
 from tillwise.sources.bundles import load_bundle, save_bundle, served_bundle
+from tillwise.sources.manifests import Versions
 from tillwise.sources.tables import LANDED_LINES, SCORE_REQUESTS
-from tillwise.sources.versioned import Versions
 
 _EARLIER_RUNS = (MID_YEAR.replace(month=5), MID_YEAR.replace(month=9))
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import local_frame
-from tillwise.sources.versioned import Versions
+from tillwise.sources.manifests import Versions
 
 CENSUS_COLUMNS = """output_name string, current_records bigint, stored_records bigint,
     distinct_lines bigint"""

@@ -12,8 +12,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.bundle import FEATURES, Bundle, Metrics, Model, Scaler, UnusableBundleError
+from tillwise.sources.manifests import Versions
 from tillwise.sources.tables import MODEL_CENTERS, MODEL_SCORES, SCALER_STATS
-from tillwise.sources.versioned import Versions
 
 # A bundle becomes constants in every scoring plan, so a larger one is refused.
 MAX_BUNDLE_ROWS = 2_000

@@ -1,13 +1,5 @@
-"""Outputs that are replaced by adding a version, never by overwriting files.
+"""Parquet tables that jobs replace or update all at once, by publishing a new manifest."""
 
-A job writes into a fresh folder under ``data/`` and then publishes a numbered manifest under
-``versions/``. Readers follow the newest manifest, so they see all of a run or none of it, and a
-run that dies half way leaves the earlier output as it was.
-"""
-
-import json
-import uuid
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -17,98 +9,13 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.sql import columns, literal
 from tillwise.session import WIDE_ROW_SETTINGS, default_settings, local_frame
-from tillwise.sources.files import Folder, batched_listing
-
-# By output folder: the data paths that this process has written and published, with their names.
-_PUBLISHED: dict[str, dict[str, str]] = defaultdict(dict)
+from tillwise.sources.files import batched_listing
+from tillwise.sources.manifests import Versions
 
 # Readers lay at most so many batches of changes over a table.
 _MAX_OVERLAYS = 30
 
 
-class Versions:
-    """The numbered manifests of one output folder.
-
-    A stream publishes a version with every batch. With ``keep``, this object removes what it has
-    itself written once that many newer versions exist. The files of earlier runs always stay.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
-        self.folder = Folder(spark, root)
-        self._keep = keep
-        self._own_manifests: dict[str, str] = {}
-        self._own_folders: set[str] = set()
-
-    def new_data_folder(self) -> str:
-        """An unused relative path for the next version's files."""
-        name = f"data/write=w{uuid.uuid4().hex}"
-        self._own_folders.add(name)
-        return name
-
-    def latest(self) -> dict | None:
-        """The newest manifest, with its number under 'version'; None before the first."""
-        names = self.folder.names("versions")
-        return json.loads(self.folder.read_text(f"versions/{names[-1]}")) if names else None
-
-    def publish(self, content: Mapping, after: dict | None) -> dict:
-        """Publish the manifest that follows ``after``; fails if another writer was quicker."""
-        manifest = {**content, "version": after["version"] + 1 if after else 1}
-        draft, name = f"versions/_{uuid.uuid4().hex}", f"versions/{manifest['version']:010d}.json"
-        text = json.dumps(manifest, indent=1)
-        self.folder.write_text(draft, text)
-        self.folder.publish(draft, name)
-        for path, label in _data_paths(manifest).items():
-            if path.startswith(tuple(self._own_folders)):
-                _PUBLISHED[self.folder.root][path] = label
-        if self._keep:
-            self._own_manifests[name] = text
-            self._discard_superseded()
-        return manifest
-
-    def current_paths(self) -> list[tuple[str, str, str]]:
-        """Name, file format and full path of each piece of the newest version, for plain readers.
-
-        Pieces named 'changes' hold newer rows for the keys that they share with the others.
-        """
-        return [
-            (name, "json" if path.endswith(".json") else "parquet", self.folder.path(path))
-            for path, name in _data_paths(self.latest() or {}).items()
-        ]
-
-    def superseded_paths(self) -> list[str]:
-        """The full paths that still exist, and that only earlier versions refer to."""
-        texts = (self.folder.read_text(f"versions/{n}") for n in self.folder.names("versions"))
-        *earlier, current = [_data_paths(json.loads(text)) for text in texts] or [{}]
-        unused = sorted(set().union(*earlier) - current.keys())
-        return [self.folder.path(path) for path in unused if self.folder.exists(path)]
-
-    def expire(self) -> Counter[str]:
-        """Remove the superseded data that this process wrote; count the files removed, by name.
-
-        The current version is never touched, so an interrupted expiry does no harm. What other
-        processes wrote is left to their owner, who can list it with ``superseded_paths``.
-        """
-        own, removed = _PUBLISHED[self.folder.root], Counter()
-        for path in set(own) - _data_paths(self.latest() or {}).keys():
-            if self.folder.exists(path):
-                removed[own[path]] += self.folder.tree_size(path)[0]
-                self.folder.discard(path)
-            del own[path]
-        return removed
-
-    def _discard_superseded(self) -> None:
-        for name in list(self._own_manifests)[: -self._keep]:
-            self.folder.discard(name)
-            del self._own_manifests[name]
-        for name in list(self._own_folders):
-            if not any(name in text for text in self._own_manifests.values()):
-                self.folder.discard(name)
-                self._own_folders.remove(name)
-                own = _PUBLISHED[self.folder.root]
-                for path in [path for path in own if path.startswith(name)]:
-                    del own[path]
-
-
 class OutputTable:
     """A Parquet table that is written in ``Versions``, by one job at a time and in one way."""
 
@@ -260,11 +167,5 @@ class OutputTable:
         self._versions.publish({"schema": schema.jsonValue(), "paths": paths, **extra}, current)
 
 
-def _data_paths(manifest: Mapping) -> dict[str, str]:
-    """The relative paths that a manifest refers to, each with the name of its part or partition."""
-    named = {path: name.removeprefix("part=") for name, path in manifest.get("paths", {}).items()}
-    return named | dict.fromkeys(manifest.get("changes", []), "changes")
-
-
 def _quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]

@@ -22,7 +22,7 @@ from tillwise.operators.kmeans import Clustering
 from tillwise.operators.refinement import Measurement, measure
 from tillwise.operators.scoring import purchases
 from tillwise.session import local_frame
-from tillwise.sources.versioned import Versions
+from tillwise.sources.manifests import Versions
 from tillwise.streaming.sinks import DEFAULT_INTERVAL, KEPT_VERSIONS, start
 
 log = logging.getLogger(__name__)
