@@ -79,8 +79,10 @@ def test_shards_stay_small_when_no_vantage_point_can_split_a_crowd():
     assert np.bincount(np.concatenate([shards for shards, _ in forest.route(points)])).max() < 4500
 
 
+@pytest.mark.parametrize("deep_from", [0, 10_000])
 @pytest.mark.parametrize("shard_points", [200, 32])
-def test_links_across_many_shards_are_exact(spark, shard_points):
+def test_links_across_many_shards_are_exact(spark, monkeypatch, shard_points, deep_from):
+    monkeypatch.setattr("tillwise.llm.simhash.DEEP_FOREST_POINTS", deep_from)
     points = scattered_points(9, 4000)
     signed = points.view(np.int64)
     table = frame(spark, [(value,) for value in signed.tolist()], schema="fingerprint long")

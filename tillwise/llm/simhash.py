@@ -30,6 +30,8 @@ from tillwise.session import materialize
 HASH_SEED = 42
 # The upper levels are grown on about so many fingerprints, and never on more than one in eight.
 SAMPLE_POINTS = 2**19
+# With more fingerprints than this, the overlaps of all levels would cost more than hashing did.
+DEEP_FOREST_POINTS = 2**24
 _SHARD_POINTS = (2**12, 2**23)
 _BATCHES_ROUTED_AT_ONCE = 25
 _SHINGLES_AT_ONCE = 2**15
@@ -102,7 +104,8 @@ def hamming_links(
     shard_points = shard_points or int(np.clip(per_core, *_SHARD_POINTS))
     stride = max(8, shard_points // 256, math.ceil(count / SAMPLE_POINTS))
     sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0).toArrow()
-    forest = ShardingForest(_unsigned(sample[0]), max_distance, max(1, shard_points // stride))
+    leaf_points, is_deep = max(1, shard_points // stride), count > DEEP_FOREST_POINTS
+    forest = ShardingForest(_unsigned(sample[0]), max_distance, leaf_points, is_deep)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = (_unsigned(batch[0]) for batch in batches if len(batch))

@@ -20,8 +20,6 @@ import numpy as np
 
 _ALL_BITS = 2**64 - 1
 _LEAF_POINTS = 256
-# Up to so many leaves' worth of points, overlapping shards hold each point under twelve times.
-_OVERLAPPING_LEAVES = 100
 _VANTAGE_TRIALS = 3
 # A split must bring the pairs to compare down to this share, or it is not worth making.
 _USEFUL_SPLIT = 0.9
@@ -75,9 +73,8 @@ class ShardingForest:
     The sample decides only how even the shards are. Any two points within ``radius`` share a shard.
     """
 
-    def __init__(self, sample: np.ndarray, radius: int, leaf_points: int):
+    def __init__(self, sample: np.ndarray, radius: int, leaf_points: int, is_deep: bool = False):
         self._radius, self.shard_count, self._trees, self._ends = radius, 0, [], []
-        is_deep = len(sample) > _OVERLAPPING_LEAVES * leaf_points
         self._slices, self._overlap = _slice_bits(_ALL_BITS, radius, 0 if is_deep else 1)
         for bits in self._slices:
             self._trees.append(self._grow(np.sort(sample), bits, leaf_points))
