@@ -104,10 +104,12 @@ def score_urls(urls: DataFrame, example_of: Column) -> DataFrame:
 
     ``example_of`` gives the verdict whose model a URL trains, or null for neither.
     """
-    # Windows carry a digest of their URL, so that a long one is not copied for each character.
+    # Nothing after the explode may read the URL, or a long one would be read for each character.
     keyed = urls.withColumn("digest", F.unhex(F.sha2("url", 224)))
-    windows = keyed.withColumn("window", F.explode(_windows(F.col("url"))))
-    by_verdict = (F.count_if(example_of == verdict).alias(verdict) for verdict in VERDICTS)
+    windows = keyed.withColumn("trains", example_of).select(
+        "digest", "trains", F.explode(_windows(F.col("url"))).alias("window")
+    )
+    by_verdict = (F.count_if(F.col("trains") == verdict).alias(verdict) for verdict in VERDICTS)
     counts = windows.groupBy("window").agg(*by_verdict)
     # Whole billionths add up to the same sum in any order, so reruns agree at the threshold.
     ratios = _log_ratios(materialize(counts)).select(
