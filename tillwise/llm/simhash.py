@@ -110,8 +110,8 @@ def hamming_links(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = (_unsigned(batch[0]) for batch in batches if len(batch))
         while gathered := list(islice(filled, _BATCHES_ROUTED_AT_ONCE)):
-            shards, routed = map(np.concatenate, zip(*forest.route(np.concatenate(gathered))))
-            yield pa.record_batch({"shard": shards, "fingerprint": routed.view(np.int64)})
+            for shards, routed in forest.route(np.concatenate(gathered)):
+                yield pa.record_batch({"shard": shards, "fingerprint": routed.view(np.int64)})
 
     def search(rows: pa.Table) -> pa.Table:
         prints = np.sort(rows["fingerprint"].to_numpy())

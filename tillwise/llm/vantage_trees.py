@@ -81,15 +81,17 @@ class ShardingForest:
             self._ends.append(self.shard_count)
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Arrays of shard numbers, each with the points that go to those shards."""
-        pending = [(tree, points) for tree in self._trees]
-        while pending:
-            node, arrived = pending.pop()
-            if isinstance(node, Leaf):
-                yield from ((shards, arrived) for shards in node.shards(arrived))
-            else:
-                branches = zip(node.below, node.split.branches(arrived))
-                pending += [(child, arrived[goes]) for child, goes in branches if goes.any()]
+        """Arrays of shard numbers and of the points that go there, each about as long as given."""
+        held, count = [], 0
+        for leaf, arrived in self._descend(points):
+            for shards in leaf.shards(arrived):
+                held.append((shards, arrived))
+                count += len(arrived)
+                if count >= len(points):
+                    yield tuple(map(np.concatenate, zip(*held)))
+                    held, count = [], 0
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
 
     def search(self, shard: int, points: np.ndarray) -> np.ndarray:
         """For each of a shard's points, the first position that the shard's tree links it to.
@@ -110,6 +112,16 @@ class ShardingForest:
                     _unite(parents, rows[left], columns[right])
         return _roots(parents, np.arange(len(points)))
 
+    def _descend(self, points: np.ndarray) -> Iterator[tuple[Leaf, np.ndarray]]:
+        pending = [(tree, points) for tree in self._trees]
+        while pending:
+            node, arrived = pending.pop()
+            if isinstance(node, Leaf):
+                yield node, arrived
+            else:
+                branches = zip(node.below, node.split.branches(arrived))
+                pending += [(child, arrived[goes]) for child, goes in branches if goes.any()]
+
     def _grow(self, sample: np.ndarray, bits: int, leaf_points: int) -> Fork | Leaf:
         if len(sample) > leaf_points and (split := _best_split(sample, bits, self._overlap)):
             sides = (sample[goes] for goes in split.branches(sample))
