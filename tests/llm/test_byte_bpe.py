@@ -8,7 +8,14 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, values, with_clutter
-from tillwise.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode, merge_bytes, pack_ids
+from tillwise.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    Vocabulary,
+    decode,
+    encode,
+    merge_bytes,
+    pack_and_decode,
+)
 from tillwise.llm.perfect_hash import PerfectHash
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -76,5 +83,6 @@ def test_odd_ids(spark):
     lists = frame(spark, rows, 1, "doc_id long, ids array<int>")
     decoded = values(lists, decode(F.col("ids"), Vocabulary(SINGLE_BYTES)))
     assert decoded == [b"", b"", b"hi", None, None, None]
-    packed = values(lists.where("doc_id < 3"), pack_ids(F.col("ids")))
-    assert packed == [b"", b"", b"h\0\0\0i\0\0\0"]
+    both = pack_and_decode(F.col("ids"), Vocabulary(SINGLE_BYTES))
+    forms = [tuple(row.values()) for row in values(lists.where("doc_id < 3"), both)]
+    assert forms == [(b"", b""), (b"", b""), (b"h\0\0\0i\0\0\0", b"hi")]

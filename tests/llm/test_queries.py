@@ -2,13 +2,14 @@
 
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, frame, junk, prose, with_clutter
-from tests.support.frames import assert_same_rows, dicts, run_sql, tuples
+from tests.support.frames import assert_same_rows, dicts, plan_of, run_sql, tuples
 from tillwise.llm import queries
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -51,6 +52,18 @@ def test_languages_of_held_out_documents(spark, sample_tables):
     assert np.mean([row["lang_pred"] == row["lang"] for row in rows]) >= 0.95
 
 
+def test_token_digests_come_from_one_python_step(spark, tmp_path, rank_files):
+    documents(spark, [None, "Hello world"]).write.parquet(queries.DOCUMENTS.path(tmp_path))
+    cases = enumerate([([], b""), ([15496, 995], b"Hello world")])
+    expected = [
+        (n, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text).hexdigest())
+        for n, (ids, text) in cases
+    ]
+    found = queries.token_round_trip(spark, str(tmp_path))
+    assert plan_of(found).split("\n\n")[0].count("ArrowEvalPython") == 1
+    assert tuples(found) == expected
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, tmp_path):
     documents(spark, [None, "A", "c"]).write.parquet(queries.DOCUMENTS.path(tmp_path))
     hashes = spark.sql("SELECT 0, xxhash64('a'), xxhash64('c')").first()

@@ -117,24 +117,25 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that each array of ids stands for; null if it holds a null or unknown id."""
     tokens = vocabulary.tokens_by_id()
 
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        values, offsets = list_parts(lists)
-        known = (values >= 0) & (values < len(tokens))
-        spelled = tokens.take(pa.array(np.where(known, values, 0).astype(np.int32), mask=~known))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_spell(lists, tokens) for lists in batches)
 
     return arrow_function(decode_ids, "binary")(ids)
 
 
-def pack_ids(ids: Column) -> Column:
-    """Each array of ids as little-endian unsigned 32-bit integers, for training loaders."""
+def pack_and_decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of the ids ``packed`` as little-endian unsigned 32-bit integers, and ``decoded``.
 
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = list_parts(lists)
-        packed = values.astype("<u4")
-        return pa.array([packed[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+    Applied straight to ``encode``, it runs in the same Python worker, and needs no second one.
+    """
+    tokens = vocabulary.tokens_by_id()
 
-    return arrow_function(pack, "binary")(ids)
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            forms = [_pack(lists), _spell(lists, tokens)]
+            yield pa.StructArray.from_arrays(forms, ["packed", "decoded"])
+
+    return arrow_function(both, "struct<packed: binary, decoded: binary>")(ids)
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
@@ -162,3 +163,16 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
         if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
             heappush(heap, (rank, start, after[end]))
     return tuple([ranks[piece[start:end]] for start, end in enumerate(after) if end])
+
+
+def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    values, offsets = list_parts(lists)
+    known = (values >= 0) & (values < len(tokens))
+    spelled = tokens.take(pa.array(np.where(known, values, 0).astype(np.int32), mask=~known))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
+
+
+def _pack(lists: pa.Array) -> pa.Array:
+    values, offsets = list_parts(lists)
+    packed = values.astype("<u4")
+    return pa.array([packed[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())

@@ -61,13 +61,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     vocabulary = byte_bpe.Vocabulary.load()
-    ids = byte_bpe.encode(F.col("text"), vocabulary).alias("ids")
-    encoded = DOCUMENTS.load(spark, data_dir, spread=True).select("doc_id", ids)
+    forms = byte_bpe.pack_and_decode(byte_bpe.encode(F.col("text"), vocabulary), vocabulary)
+    encoded = DOCUMENTS.load(spark, data_dir, spread=True).select("doc_id", forms.alias("ids"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.pack_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.length("ids.packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids.packed", 256).alias("ids_sha256"),
+        F.sha2("ids.decoded", 256).alias("decoded_sha256"),
     )
 
 
