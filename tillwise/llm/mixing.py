@@ -23,11 +23,12 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import cube
 from tillwise.llm.columns import row_key, unused_name, words
+from tillwise.llm.hot_keys import HotKeys
 from tillwise.session import local_frame, materialize
 
 MAX_SOURCES = 100_000
@@ -93,18 +94,18 @@ def mix_documents(
     docs: DataFrame, recipe: Recipe, size: Column | None = None, block: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
     """The mix itself: each row, with its columns unchanged, as often as ``plan_mix`` says."""
-    key, drawn, copies = (unused_name(docs, name) for name in ("key", "drawn", "copies"))
+    key, drawn, turn = (unused_name(docs, name) for name in ("key", "drawn", "turn"))
     totals = F.struct(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     by_key = _draw(docs, recipe, size, block).groupBy(F.col("key").alias(key))
+    draws = materialize(by_key.agg(totals.alias(drawn)))
+    copies, rows = F.col(drawn)["copies"], F.col(drawn)["rows"]
     # Rows with one key are alike, so they take turns at the copies that were drawn for them all.
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    share = F.floor((F.col(drawn)["copies"] + turn - 1) / F.col(drawn)["rows"])
+    share = F.floor((copies + F.col(turn)) / rows).cast("int")
     return (
-        docs.withColumn(key, _document_key())
-        .join(by_key.agg(totals.alias(drawn)), key)
-        .withColumn(copies, share.cast("int"))
-        .withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies)))
-        .drop(key, drawn, copies)
+        HotKeys.of_counts(draws.withColumn("count", rows), key)
+        .join_in_turns(docs.withColumn(key, _document_key()), draws, turn)
+        .withColumn(turn, F.explode(F.array_repeat(F.lit(0), share)))
+        .drop(key, drawn, turn)
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.calibration import logistic, logistic_column
 from tillwise.llm.columns import WORD, let, or_empty, row_key, unused_name, words
+from tillwise.llm.hot_keys import HotKeys
 from tillwise.session import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -149,7 +150,8 @@ def keep_good_documents(
     key, identity = unused_name(docs, "key"), row_key(F.col("doc_id"), F.col("text"))
     measured = _measure(docs, identity.alias(key))
     rejected = measured.where(~fit_vote_model(measured, rules).keeps(F.col("signals"), threshold))
-    return docs.withColumn(key, identity).join(rejected.select(key), key, "left_anti").drop(key)
+    keyed, hot = docs.withColumn(key, identity), HotKeys.of_rows(measured, key)
+    return hot.join(keyed, rejected.select(key).distinct(), "left_anti").drop(key)
 
 
 def text_signals(text: Column) -> Column:

@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from tillwise.llm.batches import map_texts
 from tillwise.llm.columns import row_key, salt, unused_name
 from tillwise.llm.components import connected_components
+from tillwise.llm.hot_keys import HotKeys
 from tillwise.llm.vantage_trees import ShardingForest
 from tillwise.session import materialize
 
@@ -81,10 +82,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """One row of each group, with its columns unchanged: the one with the smallest id."""
-    *_, groups = _group(docs, shingle_words, max_distance)
+    prints, _, groups = _group(docs, shingle_words, max_distance)
     key = unused_name(docs, "key")
     keepers = groups.select(F.col("keeper").alias(key))
-    kept = docs.withColumn(key, _document_key()).join(keepers, key, "left_semi")
+    hot = HotKeys.of_rows(prints.select(F.col("key").alias(key)), key)
+    kept = hot.join(docs.withColumn(key, _document_key()), keepers, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
 
 
