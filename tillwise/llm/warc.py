@@ -8,8 +8,9 @@ has committed its manifest, so lost or repeated tasks leave nothing that a reade
 
 Null html is an empty payload. A null or empty URL is written as ``about:blank``, and characters
 that no URI may hold are percent-encoded. Every row gives a record: a repeated row revisits its
-twin, and rows without an id come last. No rows give an archive without files. Long pages are
-written whole, and other columns are ignored.
+twin, and rows without an id come last. Rows with one id, or with none, are ordered by payload
+digest and may fill several shards. No rows give an archive without files. Long pages are written
+whole, and other columns are ignored.
 """
 
 import math
@@ -20,7 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,7 +77,7 @@ def write_archive(
     # The notes on copies take the same shuffle as the pages, and each sorts just before its page.
     notes = _revisit_notes(index.where(F.col("bytes") >= min_revisit_bytes))
     ordered = _into_ranges(
-        rows.unionByName(notes, allowMissingColumns=True), _range_bounds(index, shard_bytes)
+        rows.unionByName(notes, allowMissingColumns=True), *_plan_ranges(index, shard_bytes)
     ).sortWithinPartitions("shard", F.asc_nulls_last("page_id"), "content", "url")
 
     root, schema = target.root, to_arrow_schema(StructType.fromDDL(MANIFEST_SCHEMA))
@@ -146,29 +147,36 @@ def _revisit_notes(index: DataFrame) -> DataFrame:
     return copies.select("page_id", "content", "refers_to")
 
 
-def _range_bounds(index: DataFrame, shard_bytes: int | None) -> list[float]:
-    """The ids at which shards begin, from a sample by hash in which pages weigh by their bytes.
+def _plan_ranges(index: DataFrame, shard_bytes: int | None) -> tuple[Column, list[float]]:
+    """Each row's place in the archive, and the places at which shards begin.
 
-    Spark's own range partitioner samples at random, so its shards would differ from run to run.
+    These come from a sample by hash in which pages weigh by their bytes. Spark's own range
+    partitioner samples at random, so its shards would differ from run to run.
     """
-    weight = F.col("bytes").cast("long") + _HEADER_BYTES
+    weight = F.sum(F.col("bytes").cast("long") + _HEADER_BYTES)
+    total, last_id = index.agg(weight, F.max("page_id")).first()
     if shard_bytes is None:
-        total = index.agg(F.sum(weight)).first()[0] or 0
-        shard_bytes = int(np.clip(total // _SHARDS, *_SHARD_BYTES))
-    stride = max(1, shard_bytes // _SAMPLES_PER_SHARD)
-    tickets = F.floor((weight + F.pmod(F.xxhash64("page_id"), F.lit(stride))) / stride)
-    drawn = index.select("page_id", tickets.alias("tickets")).where("tickets > 0").dropna()
-    ids, counts = (column.to_numpy() for column in drawn.toArrow().sort_by("page_id").columns)
+        shard_bytes = int(np.clip((total or 0) // _SHARDS, *_SHARD_BYTES))
+    place, stride = _place(last_id or 0), max(1, shard_bytes // _SAMPLES_PER_SHARD)
+    tickets = F.floor((F.col("weight") + F.pmod(F.xxhash64("place"), F.lit(stride))) / stride)
+    weighed = index.groupBy(place.alias("place")).agg(weight.alias("weight"))
+    drawn = weighed.select("place", tickets.alias("tickets")).where("tickets > 0")
+    places, counts = (column.to_numpy() for column in drawn.toArrow().sort_by("place").columns)
     cuts = np.arange(_SAMPLES_PER_SHARD, counts.sum(), _SAMPLES_PER_SHARD)
-    return np.unique(ids[np.searchsorted(counts.cumsum(), cuts, "right")].astype(float)).tolist()
+    return place, np.unique(places[np.searchsorted(counts.cumsum(), cuts, "right")]).tolist()
 
 
-def _into_ranges(rows: DataFrame, bounds: list[float]) -> DataFrame:
+def _place(last_id: int) -> Column:
+    """A number that never falls along the sort order: the id, plus the digest as a fraction."""
+    fraction = F.conv(F.hex(F.substring("content", 1, 4)), 16, 10).cast("double") / 2**32
+    return F.coalesce(F.col("page_id").cast("double"), F.lit(last_id + 1.0)) + fraction
+
+
+def _into_ranges(rows: DataFrame, place: Column, bounds: list[float]) -> DataFrame:
     """``rows`` with the number of their range as ``shard``, and one partition for each."""
     if not bounds:
         return rows.withColumn("shard", F.lit(0)).repartition(1)
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="place", outputCol="shard")
-    place = F.coalesce(F.col("page_id").cast("double"), F.lit(bounds[-1]))
     placed = rows.withColumn("place", place)
     numbered = ranges.transform(placed).withColumn("shard", F.col("shard").cast("int"))
     return numbered.drop("place").repartitionById(len(bounds) + 1, "shard")
