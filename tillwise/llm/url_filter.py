@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.calibration import Sigmoid, fit_sigmoid
 from tillwise.llm.columns import or_empty, salt
-from tillwise.operators.joins import lookup
+from tillwise.llm.hot_keys import HotKeys
+from tillwise.operators import joins
 from tillwise.session import materialize
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -110,16 +111,23 @@ def score_urls(urls: DataFrame, example_of: Column) -> DataFrame:
         "digest", "trains", F.explode(_windows(F.col("url"))).alias("window")
     )
     by_verdict = (F.count_if(F.col("trains") == verdict).alias(verdict) for verdict in VERDICTS)
-    counts = windows.groupBy("window").agg(*by_verdict)
+    counts = materialize(windows.groupBy("window").agg(F.count("*").alias("count"), *by_verdict))
     # Whole billionths add up to the same sum in any order, so reruns agree at the threshold.
-    ratios = _log_ratios(materialize(counts)).select(
+    ratios = _log_ratios(counts).select(
         "window", F.round(F.col("log_ratio") * 1e9).cast("long").alias("billionths")
     )
     mean = (F.sum("billionths") / F.count("*") / 1e9).alias("log_ratio")
-    weighed = lookup(windows.select("digest", "window"), ratios, ["window"])
+    weighed = _with_ratios(windows.select("digest", "window"), materialize(ratios), counts)
     return keyed.join(weighed.groupBy("digest").agg(mean), "digest").drop("digest")
 
 
+def _with_ratios(windows: DataFrame, ratios: DataFrame, counts: DataFrame) -> DataFrame:
+    """Broadcast the ratios if they are few, else only those of hot windows such as "http"."""
+    if joins.size_in_bytes(ratios) <= joins.BROADCAST_BYTES:
+        return windows.join(F.broadcast(ratios), "window")
+    return HotKeys.of_counts(counts, "window").join(windows, ratios)
+
+
 def _with_rule(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add ``host``, ``path``, and the winning ``rule`` with its verdict, ``ruled``."""
     host, path = F.col("host"), F.col("path")
@@ -173,5 +181,6 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
         return estimate
 
     steps = grams.select("gram", *map(witten_bell, VERDICTS))
-    chains = lookup(by_order.select("window", "order", "gram"), steps, ["gram"]).groupBy("window")
-    return chains.agg(F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio"))
+    chains = joins.lookup(by_order.select("window", "order", "gram"), steps, ["gram"])
+    log_ratio = F.log(probability(BLOCK) / probability(ALLOW))
+    return chains.groupBy("window").agg(log_ratio.alias("log_ratio"))
