@@ -79,7 +79,7 @@ def top_k_search(
 
     hits = (
         into_tiles(asked, _one_of(blocks), _each_of(shards))
-        .cogroup(into_tiles(_usable(candidates), _each_of(blocks), _one_of(shards)))
+        .cogroup(into_tiles(_contenders(candidates, k), _each_of(blocks), _one_of(shards)))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -95,8 +95,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """Of identical rows only ``k`` can take a rank, so no more of them need to fill a shard."""
+    counted = _usable(candidates).groupBy("vec_id", "vector").count()
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    return counted.select("vec_id", F.explode(copies).alias("vector"))
+
+
 def _one_of(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(parts))
+    return F.pmod(F.hash("vec_id", "vector"), F.lit(parts))
 
 
 def _each_of(parts: int) -> Column:
