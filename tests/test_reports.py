@@ -3,10 +3,10 @@
 Under ``shop.BUNDLE`` a price of 20 or more means cluster 0, and a small cheap purchase cluster 1.
 """
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from tests.support import shop
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, dicts, plan_of
 from tillwise.reports import customers, sales, traffic
 from tillwise.sources.tables import LANDED_LINES, TOPIC_MESSAGES
 
@@ -121,3 +121,20 @@ def test_backtest_counts_only_later_purchases_of_earlier_customers(spark):
         customers.retention_backtest(lines, shop.BUNDLE, shop.moment(5)),
         [(0, "Low", 2, 0.85, 0.5, (0.15**2 + 0.85**2) / 2, -20.0)],
     )
+
+
+def test_the_latest_line_goes_by_time_then_id_and_takes_no_sort(spark):
+    late = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    early = late - timedelta(microseconds=1)
+    rows = [
+        shop.line(2**63 - 1, early, country="Chile", quantity=1, unit_price=900.0),
+        shop.line(-(2**63), late, country="Peru", quantity=1, unit_price=900.0),
+        shop.line(1 - 2**63, late, country=None, quantity=1, unit_price=1.0),
+    ]
+    lines = shop.frame(spark, LANDED_LINES, rows)
+    profiles = customers.customer_profiles(lines, shop.BUNDLE)
+    assert_same_rows(profiles.select("last_seen", "latest_churn_risk"), [(late, "High")])
+    (call,) = dicts(customers.retention_worklist(lines, shop.BUNDLE))
+    assert (call["country"], call["revenue"]) == (None, 1801.0)
+    backtest = customers.retention_backtest(lines, shop.BUNDLE, late)
+    assert "Sort" not in plan_of(profiles) + plan_of(backtest)

@@ -22,8 +22,16 @@ from tillwise.operators.scoring import (
 )
 from tillwise.session import local_frame, materialize
 
-# Aggregate: the line that landed last. It is scored after aggregating, once per customer.
-_LATEST_LINE = "max(struct(processed_time, line_id, quantity, unit_price{more}))"
+# The order of landing as one number. Spark would sort all lines to find the largest struct.
+_LANDING_PLACE = f"CAST(unix_micros(processed_time) AS decimal(18, 0)) * {2**64} + line_id"
+# Aggregates: the line that landed last. They can be applied again to their own results, and the
+# line is scored afterwards, once per customer.
+_LATEST_LINE = {
+    "landing_place": "max(landing_place)",
+    "processed_time": "max(processed_time)",
+    "quantity": "max_by(quantity, landing_place)",
+    "unit_price": "max_by(unit_price, landing_place)",
+}
 
 
 def value_by_cluster_and_tier(lines: DataFrame, bundle: Bundle) -> DataFrame:
@@ -102,16 +110,15 @@ def customer_profiles(lines: DataFrame, bundle: Bundle) -> DataFrame:
     """Per customer: spend, usual cluster, best value tier and the churn risk of the latest line."""
     numbers = list(bundle.best.centers)
     votes = {f"votes_{i}": f"count_if(customer_cluster = {n})" for i, n in enumerate(numbers)}
-    known = purchases(lines).where("customer_id != ''")
     invoices = (
-        with_lifetime_value(with_cluster(known, bundle))
+        with_lifetime_value(with_cluster(_placed_purchases(lines), bundle))
         .groupBy("customer_id", "invoice_no")
         .agg(
             *columns(
                 lines="count(*)",
                 spend=money.subtotal("purchase_value"),
                 clv="max(clv)",
-                latest=_LATEST_LINE.format(more=""),
+                **_LATEST_LINE,
                 **votes,
             )
         )
@@ -122,7 +129,7 @@ def customer_profiles(lines: DataFrame, bundle: Bundle) -> DataFrame:
             invoice_count=f"count({identifier('invoice_no')})",
             revenue=money.grand_total("spend"),
             clv="max(clv)",
-            latest="max(latest)",
+            **_LATEST_LINE,
             votes=f"array({', '.join(f'sum({name})' for name in votes)})",
         )
     )
@@ -143,12 +150,14 @@ def customer_profiles(lines: DataFrame, bundle: Bundle) -> DataFrame:
 
 def retention_worklist(lines: DataFrame, bundle: Bundle) -> DataFrame:
     """Customers whose latest line signals high churn risk, ranked by revenue in their country."""
-    latest = _LATEST_LINE.format(more=", country")
+    # Choosing among texts takes a sort. That costs less than summing up per country first.
+    latest = "max(struct(processed_time, line_id, quantity, unit_price, country))"
     customers = (
         purchases(lines)
         .where("customer_id != ''")
         .groupBy("customer_id")
         .agg(*columns(revenue=money.total("purchase_value"), latest=latest))
+        .select("*", "latest.*")
     )
     at_risk = _with_latest_scores(customers, bundle).where("churn_risk = 'High'")
     details = ("revenue", "last_seen", "customer_cluster")
@@ -227,20 +236,19 @@ def retention_backtest(lines: DataFrame, bundle: Bundle, cutoff: datetime) -> Da
     Customers are scored on their latest line before the cutoff, and grouped by its cluster and
     churn risk. One counts as retained if a purchase of positive value has landed since.
     """
-    latest = _LATEST_LINE.format(more="")
-    known = purchases(lines).where("customer_id != ''")
-    split = known.withColumn("is_early", F.col("processed_time") < cutoff)
+    latest = {name: f"{value} FILTER (WHERE is_early)" for name, value in _LATEST_LINE.items()}
+    split = _placed_purchases(lines).withColumn("is_early", F.col("processed_time") < cutoff)
     customers = (
         with_columns(split, later_value="IF(is_early, 0, purchase_value)")
         .groupBy("customer_id")
         .agg(
             *columns(
-                latest=f"{latest} FILTER (WHERE is_early)",
+                **latest,
                 is_retained="max(later_value) > 0",
                 later_spend=money.subtotal("later_value"),
             )
         )
-        .where("latest IS NOT NULL")
+        .where("landing_place IS NOT NULL")
     )
     return (
         _with_latest_scores(customers, bundle)
@@ -257,6 +265,10 @@ def retention_backtest(lines: DataFrame, bundle: Bundle, cutoff: datetime) -> Da
     )
 
 
+def _placed_purchases(lines: DataFrame) -> DataFrame:
+    """The purchases of known customers, each with its ``landing_place``."""
+    return with_columns(purchases(lines).where("customer_id != ''"), landing_place=_LANDING_PLACE)
+
+
 def _with_latest_scores(customers: DataFrame, bundle: Bundle) -> DataFrame:
-    latest = as_purchases(customers.select("*", "latest.*"))
-    return with_retention(with_cluster(latest, bundle))
+    return with_retention(with_cluster(as_purchases(customers), bundle))
