@@ -71,6 +71,24 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def shuffled_rows(frame):
+    """Run a DataFrame, and count the rows that the exchanges of its plan wrote."""
+
+    def below(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        children = step.children()
+        earlier = sum(below(children.apply(index)) for index in range(children.size()))
+        if step.nodeName() != "Exchange":
+            return earlier
+        return earlier + step.metrics().apply("shuffleRecordsWritten").value()
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def _key(value):
     if value is None:
         return (0,)

@@ -6,9 +6,11 @@ from collections import defaultdict
 from datetime import datetime
 
 from tests.support import shop
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, shuffled_rows
 from tillwise.jobs import merchandising
+from tillwise.operators.baskets import basket_offers, basket_rules
 from tillwise.reports.customers import cohort_values
+from tillwise.session import materialize
 from tillwise.sources.tables import LANDED_LINES
 
 
@@ -76,6 +78,25 @@ def test_rules_and_offers_of_five_baskets(spark, tmp_path, at_both_sizes):
     assert_same_rows(table.read("offers"), offers)
 
 
+def test_neither_pairs_nor_suggestions_are_shuffled(spark):
+    products = [f"p{number:02}" for number in range(60)]
+    sold = [{"invoice_no": n, "stock_code": p, "customer_id": ""} for n in "123" for p in products]
+    sold += [{"invoice_no": "", "stock_code": p, "customer_id": f"has {p}"} for p in products]
+    lines = lines_of(spark, *sold)
+    rules = basket_rules(lines)
+    assert shuffled_rows(rules) <= 2 * len(sold)
+    assert_same_rows(rules, [(a, b, 3, 1.0, 1.0) for a in products for b in products if a != b])
+
+    offers = basket_offers(lines, materialize(rules))
+    assert shuffled_rows(offers) <= 2 * len(products)
+    expected = [
+        (f"has {owned}", rank, offered, owned, 3, 1.0, 1.0)
+        for owned in products
+        for rank, offered in enumerate([p for p in products if p != owned][:5], 1)
+    ]
+    assert_same_rows(offers, expected)
+
+
 def test_a_cohort_has_rows_for_months_in_which_only_others_bought(spark):
     def bought(customer, month, quantity):
         date = f"{month}-15 12:00:00"

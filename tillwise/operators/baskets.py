@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.sql import columns, literal
-from tillwise.operators.joins import join_by_size, size_in_bytes
-from tillwise.operators.ordering import top_rows
+from tillwise.functions.sql import columns, literal, with_columns
+from tillwise.operators.joins import join_by_size, partition_by_size, size_in_bytes
+from tillwise.operators.ordering import top_rows, with_rank
 from tillwise.session import materialize
 
 _IS_SALE = "quantity > 0 AND stock_code != ''"
@@ -19,30 +19,27 @@ def basket_rules(lines: DataFrame, min_baskets: int = 3, min_confidence: float =
     both, which must be ``min_confidence`` of those that hold the first. Its ``lift`` compares that
     confidence with the second product's share of all baskets.
 
-    Products that are too rare for any rule are left out before pairing. Each pair is formed once
-    and counted before it is shuffled, and adaptive execution splits the join of a huge basket.
+    Products that are too rare for any rule are left out before pairing.
     """
     sold = lines.where(f"{_IS_SALE} AND invoice_no != ''")
     items = materialize(sold.select("invoice_no", "stock_code").distinct())
-    baskets = items.select("invoice_no").distinct().count()
+    item_count, baskets = items.selectExpr("count(*)", "count(DISTINCT invoice_no)").first()
     products = items.groupBy("stock_code").agg(*columns(held_by="count(*)"))
-    common = materialize(products.where(f"held_by >= {min_baskets}"))
+    frequent = products.where(f"held_by >= {min_baskets}")
+    rarest_first = with_rank(frequent, [], ["held_by", "stock_code"], "product")
+    common = materialize(with_columns(rarest_first, product="int(product)"))
     common_bytes = size_in_bytes(common)
 
-    def with_count(rows: DataFrame, product: str, name: str) -> DataFrame:
-        return join_by_size(rows, common.toDF(product, name), [product], common_bytes)
+    def with_product(rows: DataFrame, number: str, code: str, held_by: str) -> DataFrame:
+        return join_by_size(rows, common.toDF(code, held_by, number), [number], common_bytes)
 
-    kept = with_count(items, "stock_code", "held_by").select("invoice_no", "stock_code")
     pairs = (
-        kept.toDF("invoice_no", "one")
-        .join(kept.toDF("invoice_no", "other"), "invoice_no")
-        .where("one < other")
-        .groupBy("one", "other")
-        .agg(*columns(pair_baskets="count(*)"))
+        _pair_counts(join_by_size(items, common, ["stock_code"], common_bytes), item_count)
         .where(f"pair_baskets >= {min_baskets}")
-        .selectExpr("stack(2, one, other, other, one) AS (because_of, stock_code)", "pair_baskets")
+        .selectExpr("stack(2, one, other, other, one) AS (first, second)", "pair_baskets")
     )
-    counted = with_count(with_count(pairs, "because_of", "with_first"), "stock_code", "with_second")
+    reasoned = with_product(pairs, "first", "because_of", "with_first")
+    counted = with_product(reasoned, "second", "stock_code", "with_second")
     confidence = "pair_baskets / with_first"
     return counted.where(f"{confidence} >= {literal(float(min_confidence))}").select(
         "because_of",
@@ -56,18 +53,47 @@ def basket_offers(lines: DataFrame, rules: DataFrame, count: int = 5) -> DataFra
     """Each customer's ``count`` most confident suggestions among the products they do not own.
 
     ``rules`` is a stored table of ``basket_rules``. Each offer comes with its most confident rule.
+
+    A customer's products are brought together before they meet the rules. While those can be
+    broadcast, suggestions are made, merged and ranked in one task, and none of them is shuffled.
     """
+    # A lower number is both the better rule for one product and the better offer among products.
+    best_first = [F.desc("rule_confidence"), "stock_code", "because_of"]
+    numbered = materialize(with_rank(rules, [], best_first, "rule_no"))
+    # A product also points to itself, ahead of all rules, which marks it as owned.
+    itself = numbered.selectExpr("stock_code AS because_of", "stock_code", "0L AS rule_no")
+    links = materialize(numbered.select(*itself.columns).union(itself.distinct()))
+
     bought = lines.where(f"{_IS_SALE} AND customer_id != ''")
-    owned = materialize(bought.select("customer_id", "stock_code").distinct())
-    best = f"min(struct(-rule_confidence, because_of, {', '.join(_FIGURES)}))"
-    reasons = owned.toDF("customer_id", "because_of")
+    owned = bought.selectExpr("customer_id", "stock_code AS because_of").distinct()
+    by_customer = partition_by_size(owned, "customer_id", bought.count())
     candidates = (
-        join_by_size(reasons, rules, ["because_of"], size_in_bytes(rules))
+        join_by_size(by_customer, links, ["because_of"], size_in_bytes(links))
         .groupBy("customer_id", "stock_code")
-        .agg(*columns(best=best))
-        .join(owned, ["customer_id", "stock_code"], "left_anti")
-        .select("customer_id", "stock_code", "best.*")
+        .agg(*columns(rule_no="min(rule_no)"))
+        .where("rule_no > 0")
+        .drop("stock_code")
+    )
+    ranked = top_rows(candidates, ["customer_id"], ["rule_no"], count, "offer_rank")
+    offers = join_by_size(ranked, numbered, ["rule_no"], size_in_bytes(numbered))
+    return offers.select("customer_id", "offer_rank", "stock_code", "because_of", *_FIGURES)
+
+
+def _pair_counts(items: DataFrame, item_count: int) -> DataFrame:
+    """How many baskets hold the product numbered ``one`` with an ``other`` of a higher number.
+
+    Each product is sent the rest of its baskets as lists of numbers, so pairs exist only in the
+    task that counts them. Best sellers have the highest numbers, and so get the shortest lists.
+    """
+    rests = (
+        items.groupBy("invoice_no")
+        .agg(*columns(basket="sort_array(collect_list(product))"))
+        .selectExpr("basket", "posexplode(slice(basket, 1, size(basket) - 1)) AS (place, one)")
+        .selectExpr("one", "slice(basket, place + 2, size(basket)) AS rest")
+    )
+    return (
+        partition_by_size(rests, "one", item_count)
+        .selectExpr("one", "explode(rest) AS other")
+        .groupBy("one", "other")
+        .agg(*columns(pair_baskets="count(*)"))
     )
-    order = [F.desc("rule_confidence"), "stock_code"]
-    ranked = top_rows(candidates, ["customer_id"], order, count, "offer_rank")
-    return ranked.select("customer_id", "offer_rank", "stock_code", "because_of", *_FIGURES)

@@ -1,5 +1,6 @@
 """Attach per-key figures to many rows, where null is a key like any other."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,14 @@ from pyspark.sql import functions as F
 from tillwise.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
+# About so many narrow rows are given to one task to sort or to group.
+TASK_ROWS = 1_000_000
+
+
+def partition_by_size(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """``rows`` dealt out by ``key`` among all cores, in more tasks as ``row_count`` grows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / TASK_ROWS)), key)
 
 
 def size_in_bytes(table: DataFrame) -> int:
