@@ -42,6 +42,8 @@ IS_BLANK = f"({' AND '.join(f'{name} IS NULL' for name in FIELD_NAMES)})"
 # 32 bytes that two records share exactly if all their fields are equal. Adding 0 turns -0.0 to 0.0.
 _COMPARED = struct(**{f.name: f.name if f.kind == "string" else f"{f.name} + 0" for f in FIELDS})
 FINGERPRINT = f"unhex(sha2(to_json({_COMPARED}), 256))"
+# Far cheaper, and 8 bytes. Equal records share it, but so may others. Null for a blank record.
+RECORD_HASH = f"IF({IS_BLANK}, NULL, xxhash64({_COMPARED}))"
 
 
 def drop_incomplete(raw: DataFrame) -> DataFrame:

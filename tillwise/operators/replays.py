@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.sql import columns, with_columns
 from tillwise.operators.joins import lookup
-from tillwise.operators.records import FINGERPRINT, IS_BLANK
+from tillwise.operators.records import FINGERPRINT, RECORD_HASH
+from tillwise.operators.sieve import sift
 
 
 def mark_replays(lines: DataFrame) -> DataFrame:
@@ -13,12 +14,20 @@ def mark_replays(lines: DataFrame) -> DataFrame:
     Of the lines with equal fields, those of the earliest batch are real and all later ones are
     replays. Blank lines are never copies of each other, and bypass the work.
 
-    Replayed records are found on fingerprints alone, which are counted before they are shuffled, so
-    one record may repeat any number of times. The lines themselves then meet a single join.
+    Only a line whose hash landed at different times can have replays. Those suspects are told apart
+    by their fingerprints and meet a single join; no other line is shuffled. Hashes and fingerprints
+    are merged before they are shuffled, so one record may repeat any number of times.
     """
-    filled = with_columns(lines.where(f"NOT {IS_BLANK}"), _fingerprint=FINGERPRINT)
+    recurring = (
+        lines.groupBy(*columns(record=RECORD_HASH))
+        .agg(*columns(recurs="min(processed_time) < max(processed_time)"))
+        .where("recurs")
+        .select("record")
+    )
+    suspects, others = sift(lines, RECORD_HASH, recurring)
+    suspects = with_columns(suspects, _fingerprint=FINGERPRINT)
     replayed = (
-        filled.groupBy("_fingerprint", "processed_time")
+        suspects.groupBy("_fingerprint", "processed_time")
         .agg(*columns(copies="count(*)"))
         .groupBy("_fingerprint")
         .agg(
@@ -30,9 +39,9 @@ def mark_replays(lines: DataFrame) -> DataFrame:
         .where("_replays > 0")
     )
     names = [f"`{name}`" for name in lines.columns]
-    marked = lookup(filled, replayed, ["_fingerprint"], "left").selectExpr(
+    marked = lookup(suspects, replayed, ["_fingerprint"], "left").selectExpr(
         *names,
         "(processed_time > _first_landed) IS TRUE AS is_replay",
         "coalesce(_replays, 0) AS replay_count",
     )
-    return marked.union(lines.where(IS_BLANK).selectExpr(*names, "false", "0L"))
+    return marked.union(others.selectExpr(*names, "false", "0L"))
