@@ -9,6 +9,7 @@ from tests.support import shop
 from tests.support.frames import assert_same_rows, shuffled_rows
 from tillwise.jobs import merchandising
 from tillwise.operators.baskets import basket_offers, basket_rules
+from tillwise.operators.returns import match_returns
 from tillwise.reports.customers import cohort_values
 from tillwise.session import materialize
 from tillwise.sources.tables import LANDED_LINES
@@ -62,6 +63,24 @@ def test_returns_take_the_oldest_units_left(spark, tmp_path, at_both_sizes):
     assert_same_rows(table.read("sales").select("line_id", "units_left"), left.items())
 
 
+def test_sales_without_returns_are_neither_stored_nor_shuffled(spark, settings, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tillwise.operators.returns.materialize", store)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sold = [{"customer_id": str(number), "quantity": 3} for number in range(400)]
+    matches, sales = match_returns(lines_of(spark, *sold, {"customer_id": "7", "quantity": -2}))
+    assert max(rows.count() for rows in stored) < 20
+    assert shuffled_rows(sales) < 20
+    assert_same_rows(matches.select("return_line_id", "sale_line_id", "units"), [(400, 7, 2)])
+    left = [(number, 1 if number == 7 else 3) for number in range(400)]
+    assert_same_rows(sales.select("line_id", "units_left"), left)
+
+
 def test_rules_and_offers_of_five_baskets(spark, tmp_path, at_both_sizes):
     baskets = {"1": "ABB", "2": "ABC", "3": "ABC", "4": "AC", "5": "D", "": "BC"}
     sold = [

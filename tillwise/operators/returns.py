@@ -8,14 +8,16 @@ gives the overlaps, so returns are never paired with all sales.
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.sql import columns, with_columns
+from tillwise.functions.sql import columns, with_columns, with_costly_columns
 from tillwise.functions.times import sale_time, utc_day
 from tillwise.operators.ordering import with_preceding
 from tillwise.operators.replays import mark_replays
 from tillwise.operators.scoring import purchases
+from tillwise.operators.sieve import sift
 from tillwise.session import materialize
 
 _ACCOUNT = ("customer_id", "stock_code")
+_ACCOUNT_HASH = f"xxhash64({', '.join(_ACCOUNT)})"
 
 
 def match_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -24,8 +26,16 @@ def match_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     There is a match for each return and sale that share units, and one without a sale for units
     that no earlier sale covers. Replays are left out, and so are lines without a value, a customer,
     a product or a proper date.
+
+    Lines are sorted only where their customer has returned their product, and sales are joined only
+    where units were taken from them. All other sales pass straight through.
     """
-    trades = materialize(_trades(lines))
+    # Copies agree in all that is tested here, so filtering first does not change which are replays.
+    usable = purchases(lines).where("customer_id != '' AND stock_code != '' AND quantity != 0")
+    real = mark_replays(usable).where("NOT is_replay")
+    with_returns = usable.where("quantity < 0").selectExpr(_ACCOUNT_HASH).distinct()
+    involved, _ = sift(real, _ACCOUNT_HASH, with_returns)
+    trades = materialize(_trades(involved).drop("invoice_no", "country", "processed_time"))
     longest = trades.groupBy(*_ACCOUNT).count().selectExpr("coalesce(max(count), 0)").first()[0]
     stretches = materialize(_with_stretch(trades, longest))
     covered = materialize(_overlaps(stretches, longest))
@@ -35,24 +45,23 @@ def match_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     matches = covered.unionByName(uncovered.where("units > 0"), allowMissingColumns=True)
 
     taken = covered.groupBy(*columns(line_id="sale_line_id")).agg(*columns(taken="sum(units)"))
-    sales = trades.where("quantity > 0").join(taken, "line_id", "left")
-    return matches, sales.selectExpr(*trades.columns, "quantity - coalesce(taken, 0) AS units_left")
+    drawn_on = covered.selectExpr("xxhash64(sale_line_id)")
+    reduced, whole = map(_trades, sift(real.where("quantity > 0"), "xxhash64(line_id)", drawn_on))
+    sales = reduced.join(taken, "line_id", "left").unionByName(whole, allowMissingColumns=True)
+    return matches, sales.selectExpr(*whole.columns, "quantity - coalesce(taken, 0) AS units_left")
 
 
 def _trades(lines: DataFrame) -> DataFrame:
-    # Copies agree in all that is tested here, so filtering first does not change which are replays.
-    sold_at = sale_time("invoice_date")
-    usable = purchases(lines).where(
-        f"customer_id != '' AND stock_code != '' AND quantity != 0 AND {sold_at} IS NOT NULL"
-    )
+    """The lines with a proper date. Dates are slow to read, so this comes after any sifting."""
     return (
-        mark_replays(usable)
-        .where("NOT is_replay")
+        with_costly_columns(lines, sold_at=sale_time("invoice_date"))
+        .where("sold_at IS NOT NULL")
         .select(
             "line_id",
             "invoice_no",
             *_ACCOUNT,
-            *columns(sold_at=sold_at, quantity="bigint(quantity)"),
+            "sold_at",
+            *columns(quantity="bigint(quantity)"),
             "unit_price",
             "country",
             "processed_time",
