@@ -1,5 +1,6 @@
 """Reading workbooks, shaping records and sending them to a topic."""
 
+import hashlib
 import json
 from datetime import datetime
 
@@ -199,6 +200,25 @@ def test_a_failed_send_is_retried_without_duplicates(spark, tmp_path, outages, m
     assert sent(spark, topic) == [shop.RECORD] and len(list((tmp_path / "topic").iterdir())) == 1
 
 
+def test_workbooks_stay_in_the_worker_that_reads_them(spark, tmp_path, monkeypatch):
+    frame_type, handed_over = type(spark.range(0)), set()
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(rows, work, schema):
+        result = map_in_arrow(rows, work, schema)
+        handed_over.update(kind for _, kind in rows.dtypes + result.dtypes)
+        return result
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    content, topic = workbook([HEADERS, SALE]), FolderTopic(str(tmp_path / "topic"))
+    folder = shop.write_files(tmp_path / "in", {"a.xlsx": content})
+    ledger = sync_workbooks(spark, folder, str(tmp_path / "ledger"), topic).read()
+    digest = hashlib.sha256(content).hexdigest()
+    assert tuples(ledger.select("sha256", "message_count")) == [(digest, 1)]
+    assert publish_workbooks(spark, folder, topic) == 1
+    assert "string" in handed_over and "binary" not in handed_over
+
+
 def test_syncing_sends_each_different_workbook_once(spark, tmp_path, outages):
     topic = FolderTopic(str(tmp_path / "topic"), retries=1, retry_backoff_ms=0)
     six, twos = workbook([HEADERS, SALE]), workbook([HEADERS, *[sale(Quantity=2)] * 2])

@@ -15,10 +15,10 @@ from tillwise.operators import records, sheets
 from tillwise.operators.joins import lookup
 from tillwise.session import local_frame, materialize
 from tillwise.sources.files import Folder
-from tillwise.sources.listing import read_contents
+from tillwise.sources.listing import read_digests
 from tillwise.sources.topics import Topic
 from tillwise.sources.versioned import OutputTable
-from tillwise.sources.workbooks import list_workbooks, read_workbooks, sheet_cells
+from tillwise.sources.workbooks import list_workbooks, sheet_cells
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def publish_workbooks(
     Absent headers are reported. An unreadable workbook fails the job, naming the file. A folder
     then receives nothing, while Kafka keeps what it has got by then.
     """
-    rows = sheets.typed_rows(sheet_cells(read_workbooks(spark, folder)), aliases)
+    root = Folder(spark, folder)
+    rows = sheets.typed_rows(sheet_cells(list_workbooks(spark, root), root=root), aliases)
 
     def attempt() -> int:
         absent = Observation()
@@ -67,12 +68,12 @@ def sync_workbooks(
     root, ledger = Folder(spark, folder), OutputTable(spark, ledger_folder)
     known = ledger.read() if ledger.version else local_frame(spark, [], _LEDGER_KEYS)
     unseen = list_workbooks(spark, root).join(known, "file_path", "left_anti")
-    digests = read_contents(unseen, root).selectExpr("file_path", "sha2(content, 256) AS sha256")
-    found = unseen.join(digests, "file_path").selectExpr("*", f"{ledger.version + 1} AS run_no")
+    digested = unseen.join(read_digests(unseen, root), "file_path")
+    found = digested.selectExpr("*", f"{ledger.version + 1} AS run_no")
     entries = _with_original(materialize(found), known)
 
     # The rows are stored, so that the ledger counts exactly what is sent, even after a retry.
-    cells = sheet_cells(read_contents(entries.where("copy_of IS NULL"), root))
+    cells = sheet_cells(entries.where("copy_of IS NULL"), root=root)
     kept = sheets.sheet_records(cells, aliases)
     if not kept.isEmpty():
         topic.with_retries(lambda: _send(kept, topic))

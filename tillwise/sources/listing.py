@@ -4,8 +4,9 @@ Spark's file index leaves out empty files and names that start with ``_`` or ``.
 them all, and is a table like any other, so no list of names has to fit on one machine.
 """
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import islice
 
@@ -26,6 +27,8 @@ _OPENING_BYTES = 2**14
 _TASK_BYTES = 2**25
 _BATCH_BYTES = 2**22
 
+Contents = Iterator[tuple[str, bytes]]
+
 
 def list_tree(spark: SparkSession, root: Folder, pattern: str) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of each file whose path matches."""
@@ -57,23 +60,57 @@ def list_tree(spark: SparkSession, root: Folder, pattern: str) -> DataFrame:
     )
 
 
-def read_contents(files: DataFrame, root: Folder) -> DataFrame:
-    """``file_path`` and whole ``content`` of listed files."""
+def map_contents(
+    files: DataFrame,
+    root: Folder,
+    work: Callable[[Contents], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """What ``work`` makes of the path and content of listed files.
+
+    Each file is read by the worker that uses it, when its turn comes. Contents pass through no
+    batch of rows, so a task's memory does not depend on how many files it is given.
+    """
     uri = root.root
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, held, size = Store(uri), [], 0
-        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
-            held.append({"file_path": name, "content": store.read(name)})
-            size += len(name) + len(held[-1]["content"])
+        store = Store(uri)
+        names = (name for batch in batches for name in batch["file_path"].to_pylist())
+        return work((name, store.read(name)) for name in names)
+
+    dealt = files.select("file_path").repartition(_tasks_for(files), "file_path")
+    return dealt.mapInArrow(read, schema)
+
+
+def read_contents(files: DataFrame, root: Folder) -> DataFrame:
+    """``file_path`` and whole ``content`` of listed files."""
+
+    def gather(contents: Contents) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for name, content in contents:
+            held.append({"file_path": name, "content": content})
+            size += len(name) + len(content)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held)
                 held, size = [], 0
         if held:
             yield pa.RecordBatch.from_pylist(held)
 
-    dealt = files.select("file_path").repartition(_tasks_for(files), "file_path")
-    return dealt.mapInArrow(read, "file_path string, content binary")
+    return map_contents(files, root, gather, "file_path string, content binary")
+
+
+def read_digests(files: DataFrame, root: Folder) -> DataFrame:
+    """``file_path`` and ``sha256``, in hexadecimal, of listed files."""
+
+    def digest(contents: Contents) -> Iterator[pa.RecordBatch]:
+        rows = (
+            {"file_path": name, "sha256": hashlib.sha256(content).hexdigest()}
+            for name, content in contents
+        )
+        while chunk := list(islice(rows, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)
+
+    return map_contents(files, root, digest, "file_path string, sha256 string")
 
 
 def read_split_lines(files: DataFrame, root: Folder) -> DataFrame:

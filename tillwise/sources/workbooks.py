@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.sources.files import Folder
-from tillwise.sources.listing import list_tree, read_contents
+from tillwise.sources.listing import Contents, list_tree, map_contents, read_contents
 from tillwise.tasks.xlsx import READ_ERRORS, first_sheet
 
 _WORKBOOK_NAMES = r"(?i)\.xls[xm]\z"
@@ -29,31 +29,41 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return read_contents(list_workbooks(spark, root), root)
 
 
-def sheet_cells(workbooks: DataFrame, tolerate_damage: bool = False) -> DataFrame:
+def sheet_cells(
+    workbooks: DataFrame, tolerate_damage: bool = False, root: Folder | None = None
+) -> DataFrame:
     """The header row and every non-empty row of each workbook's first sheet.
 
     ``headers``, ``texts`` and ``numbers`` are aligned by column. An unreadable workbook fails the
     job, naming the file; with ``tolerate_damage`` it ends in a row that is not ``readable``.
+
+    ``workbooks`` holds each file's ``content``, or else is a listing of the folder ``root``. A
+    listing takes less memory, as each task then reads and unpacks one file at a time.
     """
     schema = StructType.fromDDL(_CELLS)
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                try:
-                    epoch_shift, headers, rows = first_sheet(content.as_py())
-                    yield path, 1, True, epoch_shift, headers, [], []
-                    for row_no, texts, numbers in rows:
-                        yield path, row_no, True, epoch_shift, headers, texts, numbers
-                except READ_ERRORS as error:
-                    if not tolerate_damage:
-                        raise ValueError(f"Unreadable workbook {path}: {error!r}") from error
-                    yield path, 0, False, 0, [], [], []
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
+    def rows_of(contents: Contents) -> Iterator[tuple]:
+        for path, content in contents:
+            try:
+                epoch_shift, headers, rows = first_sheet(content)
+                yield path, 1, True, epoch_shift, headers, [], []
+                for row_no, texts, numbers in rows:
+                    yield path, row_no, True, epoch_shift, headers, texts, numbers
+            except READ_ERRORS as error:
+                if not tolerate_damage:
+                    raise ValueError(f"Unreadable workbook {path}: {error!r}") from error
+                yield path, 0, False, 0, [], [], []
+
+    def unpack(contents: Contents) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(contents)
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    return workbooks.select("file_path", "content").mapInArrow(unpack, schema)
+    def unpack_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in zip(batch["file_path"], batch["content"]))
+        return unpack((path.as_py(), content.as_py()) for path, content in files)
+
+    if root is not None:
+        return map_contents(workbooks, root, unpack, _CELLS)
+    return workbooks.select("file_path", "content").mapInArrow(unpack_table, schema)
