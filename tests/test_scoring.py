@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import shop
@@ -156,6 +157,28 @@ def test_scored_and_quarantined_lines_are_the_whole_input_after_a_rerun(spark, t
     assert_same_rows(table.read("quarantine"), [bad])
 
 
+def test_scoring_takes_few_files_in_each_task(spark, tmp_path):
+    folder, output = tmp_path / "lines", str(tmp_path / "scored")
+    for number in range(24):
+        shop.write_table(folder / f"{number}.parquet", LANDED_LINES, [shop.line(number)])
+    lines = LANDED_LINES.read(spark, str(folder))
+    scored = score.score_lines(lines, shop.BUNDLE, output).read("scored")
+    assert tuples(scored.select("line_id")) == [(number,) for number in range(24)]
+    assert max(pq.read_metadata(file).num_rows for file in scored.inputFiles()) <= 2
+
+
+def test_scored_files_have_statistics_on_lines_but_not_on_responses(spark, tmp_path):
+    lines = [shop.line(1, quantity=1, unit_price=1.0), shop.line(2, quantity=1, unit_price=5000.0)]
+    table = score.score_lines(shop.frame(spark, LANDED_LINES, lines), shop.BUNDLE, str(tmp_path))
+    group = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0)
+    chunks = map(group.column, range(group.num_columns))
+    noted = [chunk.path_in_schema for chunk in chunks if chunk.is_stats_set]
+    scored = table.read("scored")
+    assert noted == scored.drop(*scoring.RESPONSES).columns
+    best = scored.where("recommendation.customer_type = 'VIP Customer'")
+    assert tuples(best.select("line_id")) == [(2,)]
+
+
 def test_repeating_a_merge_changes_nothing(spark, odd_tables, tmp_path):
     lines = LANDED_LINES.load(spark, odd_tables)
     score.merge_scores(lines, shop.BUNDLE, str(tmp_path), "model_1")

@@ -9,8 +9,13 @@ from tillwise.functions.times import utc_month
 from tillwise.operators import scoring
 from tillwise.operators.requests import validate
 from tillwise.operators.scoring import Service
+from tillwise.session import default_settings
 from tillwise.sources.versioned import OutputTable
 
+# A stored line takes about ten bytes, so a split of the usual size holds ten million of them.
+# Small splits keep all cores busy, even if a filter on time leaves rows in only a few of the files.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 def screen_requests(requests: DataFrame, output: str) -> OutputTable:
     """Split requests into the parts 'accepted', with their values, and 'quarantine'."""
@@ -35,11 +40,14 @@ def answer_in_full(requests: DataFrame, bundle: Bundle, output: str) -> OutputTa
 def score_lines(lines: DataFrame, bundle: Bundle, output: str) -> OutputTable:
     """Write lines with all three responses as the part 'scored'; the rest as 'quarantine'."""
     table = OutputTable(lines.sparkSession, output)
-    table.replace_parts(
-        scoring.with_responses(scoring.as_purchases(lines), bundle),
-        f"IF({scoring.IS_SCORABLE}, 'scored', 'quarantine')",
-        {"scored": [*lines.columns, *scoring.RESPONSES], "quarantine": lines.columns},
-    )
+    with default_settings(lines.sparkSession, _SMALL_SPLITS):
+        table.replace_parts(
+            scoring.with_responses(scoring.as_purchases(lines), bundle),
+            f"IF({scoring.IS_SCORABLE}, 'scored', 'quarantine')",
+            {"scored": [*lines.columns, *scoring.RESPONSES], "quarantine": lines.columns},
+            # Every file has the same few labels, so statistics on responses would only cost time.
+            statistics_for=lines.columns,
+        )
     return table
 
 

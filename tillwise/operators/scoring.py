@@ -163,10 +163,12 @@ def with_responses(rows: DataFrame, bundle: Bundle, *services: Service) -> DataF
     """Purchases with each service's full response nested under its name; by default all three."""
     services = services or SERVICES
     scored = with_cluster(rows, bundle)
-    for service in services:
-        scored = service.apply(scored)
+    # Each step copies what earlier steps added. So the service with the most steps goes first, and
+    # a response is packed at once: a struct is copied as one block, loose labels one by one.
+    for service in sorted(services, key=lambda service: service != LIFETIME_VALUE):
+        scored = with_columns(service.apply(scored), **{f"_{service.name}": service.response})
     inputs = (f"`{name}`" for name in rows.columns)
-    return scored.selectExpr(*inputs, *(f"{s.response} AS {s.name}" for s in services))
+    return scored.selectExpr(*inputs, *(f"_{s.name} AS {s.name}" for s in services))
 
 
 def flatten(rows: DataFrame) -> DataFrame:

@@ -51,11 +51,16 @@ class OutputTable:
         self._publish(rows.schema, paths, self._versions.latest())
 
     def replace_parts(
-        self, rows: DataFrame, route: str, parts: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        route: str,
+        parts: Mapping[str, Sequence[str]],
+        statistics_for: Sequence[str] | None = None,
     ) -> None:
         """Split ``rows`` into several tables in one pass, and replace them all together.
 
         ``route`` is SQL for the name of a row's table, and ``parts`` lists each table's columns.
+        With ``statistics_for``, Parquet notes the least and greatest values of those columns only.
         """
         shown = {}
         for name in dict.fromkeys(name for names in parts.values() for name in names):
@@ -66,7 +71,7 @@ class OutputTable:
         # With a file open for each part, tasks need not sort their rows by part first.
         writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(parts) + 1)}
         with default_settings(routed.sparkSession, writers):
-            paths = self._write(routed, "part")
+            paths = self._write(routed, "part", **_statistics_options(statistics_for))
         layout = {part: list(names) for part, names in parts.items()}
         self._publish(routed.schema, paths, self._versions.latest(), parts=layout)
 
@@ -155,10 +160,10 @@ class OutputTable:
             written = self._write(rows.hint("rebalance", partition_by), partition_by)
         self._publish(rows.schema, {**(current["paths"] if current else {}), **written}, current)
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition_by: str | None, **options: str) -> dict[str, str]:
         name = self._versions.new_data_folder()
         with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
-            rows.write.parquet(self._folder.path(name), partitionBy=partition_by)
+            rows.write.options(**options).parquet(self._folder.path(name), partitionBy=partition_by)
         if partition_by is None:
             return {"all": name}
         return {partition: f"{name}/{partition}" for partition in self._folder.names(name)}
@@ -167,5 +172,13 @@ class OutputTable:
         self._versions.publish({"schema": schema.jsonValue(), "paths": paths, **extra}, current)
 
 
+def _statistics_options(names: Sequence[str] | None) -> dict[str, str]:
+    if names is None:
+        return {}
+    switch = "parquet.column.statistics.enabled"
+    kept = {f"{switch}#{name}": "true" for name in names}
+    return {switch: "false", "parquet.size.statistics.enabled": "false", **kept}
+
+
 def _quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]
