@@ -196,6 +196,16 @@ def test_a_merge_keeps_the_lines_that_it_is_not_given(spark, tmp_path):
     assert tuples(found) == [(1, 1, False), (2, 2, True), (3, 1, False), (4, 2, False)]
 
 
+def test_a_merge_gives_each_task_a_bounded_share_of_the_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.joins.TASK_ROWS", 100)
+    lines = shop.frame(spark, LANDED_LINES, [shop.line(number) for number in range(800)])
+    score.merge_scores(lines.where("line_id < 400"), shop.BUNDLE, str(tmp_path))
+    merged = score.merge_scores(lines, shop.BUNDLE, str(tmp_path)).read()
+    expected = [(number, 1 if number < 400 else 2) for number in range(800)]
+    assert tuples(merged.select("line_id", "table_version")) == expected
+    assert max(pq.read_metadata(file).num_rows for file in merged.inputFiles()) <= 100
+
+
 def test_marking_replays_shuffles_the_lines_once(spark, odd_tables, as_if_large):
     steps = plan_of(mark_replays(LANDED_LINES.load(spark, odd_tables))).split("\n\n")[0]
     counted = ("Scan parquet", "Scan ExistingRDD", "Join", "Exchange")

@@ -7,6 +7,7 @@ from tillwise.bundle import FEATURES, Bundle
 from tillwise.functions.sql import columns, literal, struct
 from tillwise.functions.times import utc_month
 from tillwise.operators import scoring
+from tillwise.operators.joins import partition_by_size
 from tillwise.operators.requests import validate
 from tillwise.operators.scoring import Service
 from tillwise.session import default_settings
@@ -59,6 +60,7 @@ def merge_scores(
     New lines are inserted, and lines whose scores changed are updated and keep their
     ``previous_cluster`` and ``previous_clv``. ``table_version`` says when a line was last written.
     It takes one join and one write of the months in ``lines``. A repeated merge changes nothing.
+    The join has more tasks as the table grows, so that each sorts a bounded number of rows.
     """
     table = OutputTable(lines.sparkSession, output)
     version = table.version
@@ -77,16 +79,19 @@ def merge_scores(
         return table
 
     # The calendar bounds how many months there can be.
-    months = [row[0] for row in lines.selectExpr(month).distinct().collect()]
-    stored = table.read().where(F.col("landed_month").isin(months))
-    paired = scores.join(stored.selectExpr("line_id", "struct(*) AS old"), "line_id", "full")
+    months = dict(lines.groupBy(F.expr(month)).count().collect())
+    stored = table.read().where(F.col("landed_month").isin(list(months)))
+    row_count = sum(months.values()) + stored.count()
+    old = partition_by_size(stored.selectExpr("line_id", "struct(*) AS old"), "line_id", row_count)
+    paired = partition_by_size(scores, "line_id", row_count).join(old, "line_id", "full")
     stays = """table_version IS NULL
         OR (old.customer_cluster <=> customer_cluster AND old.estimated_clv <=> estimated_clv)"""
     new = struct(
         *scores.columns, previous_cluster="old.customer_cluster", previous_clv="old.estimated_clv"
     )
     merged = paired.selectExpr(f"IF({stays}, old, {new}) AS line").select("line.*")
-    table.revise_partitions(merged, "landed_month", f"table_version > {version}")
+    with default_settings(lines.sparkSession, _SMALL_SPLITS):
+        table.revise_partitions(merged, "landed_month", f"table_version > {version}")
     return table
 
 
